@@ -9,7 +9,7 @@ than a single-partition window (see :func:`number_listings`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autotrove.functions.casts import (
@@ -19,6 +19,7 @@ from autotrove.functions.casts import (
     to_timestamp_seconds,
 )
 from autotrove.functions.labels import band, blank_to_null, relabel
+from autotrove.operators.sequence import with_sequence_numbers
 from autotrove.rules import DEFAULT_RULES, Rules
 from autotrove.schemas import CLEAN_LISTING_COLUMNS
 from autotrove.session import scratch_path
@@ -42,10 +43,6 @@ ID_ORDER = (
 
 UNNUMBERED_COLUMNS = tuple(c for c in CLEAN_LISTING_COLUMNS if c != "listing_id")
 
-# Bits of monotonically_increasing_id that hold the row position within a partition.
-_POSITION_BITS = 33
-
-
 def typed_listing_columns(raw: DataFrame) -> list[Column]:
     """Safe casts of the eleven typed columns and trimmed text of the ten others."""
     r = raw
@@ -163,53 +160,23 @@ def clean_listing_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return derive_listing_features(filter_valid_listings(type_raw_listings(raw), rules), rules)
 
 
-def _offsets_join(staged: DataFrame, offsets: DataFrame, partitions: int, broadcast_limit: int) -> DataFrame:
-    # One offset row per sorted partition: the row count is known, so the
-    # broadcast is bounded; beyond the limit a shuffle join takes over.
-    if partitions <= broadcast_limit:
-        offsets = F.broadcast(offsets)
-    return staged.join(offsets, "_part", "inner")
-
-
 def number_listings(
     spark: SparkSession,
     clean: DataFrame,
     staging_path: str | None = None,
-    broadcast_limit: int = 200_000,
 ) -> DataFrame:
     """Add a gap-free ``listing_id`` 1..N in :data:`ID_ORDER` without a one-task window.
 
-    1. A distributed range sort orders the rows; verbatim copies get a
-       per-row tiebreaker so even a huge group of identical rows spreads over
-       several sort partitions.
-    2. Each row's partition and position come from
-       ``monotonically_increasing_id`` evaluated right after the sort, and the
-       ordered rows are written once to a staging folder (this cuts the lineage,
-       so the sort is neither repeated nor resampled).
-    3. Per-partition row counts (one small row per partition) give cumulative
-       offsets, joined back; the id is offset + position + 1.
+    See :func:`autotrove.operators.sequence.with_sequence_numbers`; verbatim
+    copies tie on every column, so a per-row tiebreaker lets even a huge group
+    of identical rows spread over several sort partitions.
     """
     tiebreak = F.monotonically_increasing_id().alias("_copy")
     order = [F.col(c).asc_nulls_first() for c in ID_ORDER] + [F.col("_copy")]
-    ordered = (
-        clean.select(*UNNUMBERED_COLUMNS, tiebreak)
-        .orderBy(*order)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .drop("_copy")
-    )
-    path = staging_path or scratch_path(spark, "listing-order")
-    ordered.write.mode("overwrite").parquet(path)
-    staged = spark.read.parquet(path).withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
-    counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    partitions = counts.count()
-    numbered = _offsets_join(staged, offsets, partitions, broadcast_limit)
-    local = F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    return numbered.select(
-        (F.col("_offset") + local + F.lit(1)).cast("bigint").alias("listing_id"),
-        *UNNUMBERED_COLUMNS,
+    staged = with_sequence_numbers(
+        spark, clean.select(*UNNUMBERED_COLUMNS, tiebreak), order, staging_path or scratch_path(spark, "listing-order")
     )
+    return staged.select((F.col("_seq") + F.lit(1)).alias("listing_id"), *UNNUMBERED_COLUMNS)
 
 
 def clean_listings(spark: SparkSession, raw: DataFrame, rules: Rules = DEFAULT_RULES,

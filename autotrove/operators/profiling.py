@@ -94,6 +94,11 @@ def profile_numeric(raw: DataFrame) -> DataFrame:
     return raw.agg(_total(), *numeric_profile_measures())
 
 
+def approx_distinct_listing_names(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of distinct raw titles (relative standard deviation ``rsd``)."""
+    return raw.agg(F.approx_count_distinct(F.col("name"), rsd).alias("approx_distinct_listing_names"))
+
+
 def profile_invalid_price(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return raw.agg(_total(), invalid_price(rules))
 

@@ -70,6 +70,16 @@ def median_price(clean: DataFrame) -> DataFrame:
     return med.where(F.col("m").isNotNull()).select((F.col("m") / F.lit(100.0)).alias("median_price"))
 
 
+def approx_median_price(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """A listed price whose rank is within N / accuracy of the middle; no row on empty input.
+
+    ``percentile_approx`` keeps a bounded sketch per task and merges sketches,
+    so memory stays constant however many listings there are.
+    """
+    med = clean.agg(F.percentile_approx(F.col(PRICE), 0.5, accuracy).alias("m"))
+    return med.where(F.col("m").isNotNull()).select(F.col("m").cast("decimal(18,2)").alias("approx_median_price"))
+
+
 def top_brands(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     grouped = grouped_measures(clean.where(F.col("brand").isNotNull()), "brand")
     return grouped.orderBy(F.desc("total_listings"), F.asc("brand")).limit(rules.top_k)

@@ -13,7 +13,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from autotrove.operators import benchmarks, cleaning, profiling, quality, reports
+from autotrove.operators import (
+    benchmarks,
+    cleaning,
+    geo,
+    imputation,
+    outliers,
+    profiling,
+    quality,
+    reports,
+    sightings,
+)
 from autotrove.plans.refresh import (
     CLEAN_TABLE,
     OPPORTUNITIES_TABLE,
@@ -21,9 +31,16 @@ from autotrove.plans.refresh import (
     refresh_listing_tables,
 )
 from autotrove.rules import DEFAULT_RULES
+from autotrove.plans.star_schema import MODEL_DIMENSION, write_star_schema
 from autotrove.session import scratch_path
 from autotrove.sources import tables
-from autotrove.sources.listings import LISTINGS_TABLE, raw_listings_in, table_path
+from autotrove.sources.listings import (
+    LISTINGS_TABLE,
+    postal_areas_in,
+    raw_listings_in,
+    sightings_in,
+    table_path,
+)
 
 
 # --- building blocks ------------------------------------------------------------
@@ -264,3 +281,87 @@ def peer_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_peer_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmarks.approx_peer_quartiles(clean_rows(spark, data_dir))
+
+
+def price_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.price_outlier_trimming(clean_rows(spark, data_dir))
+
+
+def approx_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_median_price(clean_rows(spark, data_dir))
+
+
+def approx_distinct_listing_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_distinct_listing_names(raw_listings_in(spark, data_dir))
+
+
+def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return imputation.category_imputation(numbered_clean(spark, data_dir))
+
+
+# --- dashboard model ----------------------------------------------------------------------
+
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = write_star_schema(spark, numbered_opportunities(spark, data_dir), scratch_path(spark, "star-schema"))
+    return stored[MODEL_DIMENSION]
+
+
+# --- locations ----------------------------------------------------------------------------
+
+def geo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.geo_activity(clean_rows(spark, data_dir))
+
+
+def postal_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.postal_code_coverage(clean_rows(spark, data_dir), postal_areas_in(spark, data_dir))
+
+
+def state_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_rows(spark, data_dir)
+    peers = benchmarks.peer_price_percentiles(clean)
+    joined = benchmarks.join_benchmarks(clean, peers, DEFAULT_RULES.peer_keys)
+    flagged = joined.withColumn(
+        "underpriced_flag", benchmarks.underpriced_flag(joined.price, joined.model_price_p25))
+    return geo.state_supply(flagged, postal_areas_in(spark, data_dir))
+
+
+def coordinate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.coordinate_backfill(numbered_clean(spark, data_dir), postal_areas_in(spark, data_dir))
+
+
+def geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.geo_clusters(clean_rows(spark, data_dir))
+
+
+# --- sighting feed ------------------------------------------------------------------------
+
+def sighting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.first_deliveries(sightings_in(spark, data_dir))
+
+
+def sightings_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.sightings_per_hour(sightings_in(spark, data_dir))
+
+
+def ad_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.ad_state_upsert(sightings_in(spark, data_dir))
+
+
+def ad_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.ad_price_changes(spark, sightings_in(spark, data_dir))
+
+
+def ad_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.ad_durations(sightings_in(spark, data_dir))
+
+
+def ad_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.ad_sessions(sightings_in(spark, data_dir))
+
+
+def price_drop_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.price_drop_ads(sightings_in(spark, data_dir))
+
+
+def approx_distinct_ads_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.approx_distinct_ads_per_day(sightings_in(spark, data_dir))
