@@ -57,6 +57,7 @@ def to_timestamp_seconds(c: Column) -> Column:
     """
     s = strip_spaces(c)
     whole = F.substring(s, 1, 19).try_cast("timestamp_ntz")
-    rounds_up = F.substring(F.regexp_extract(s, r"[.]([0-9]+)$", 1), 1, 1) >= F.lit("5")
+    # The validated layout puts the first fraction digit, if any, at position 21.
+    rounds_up = F.substring(s, 21, 1) >= F.lit("5")
     rounded = F.when(rounds_up, whole + F.expr("INTERVAL 1 SECOND")).otherwise(whole)
     return F.when(s.rlike(TIMESTAMP_TEXT), rounded)

@@ -217,7 +217,7 @@ def _sql_timestamp(col: str) -> str:
         f"CASE WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
         f"( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?)?$') THEN "
         f"TRY_CAST(substr({t}, 1, 19) AS TIMESTAMP) + CASE WHEN "
-        f"substr(regexp_extract({t}, '[.]([0-9]+)$', 1), 1, 1) >= '5' "
+        f"substr({t}, 21, 1) >= '5' "
         f"THEN INTERVAL 1 SECOND ELSE INTERVAL 0 SECOND END END"
     )
 

@@ -22,6 +22,20 @@ SIGHTINGS_TABLE = "listing_sightings"
 POSTAL_AREAS_TABLE = "postal_areas"
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has task slots.
+
+    A large file stored as a single row group is read by one task, and every
+    per-row expression after it then runs on one core.  Only in that case the
+    rows are redistributed round-robin; a normal multi-file input already has
+    at least as many splits as slots and is returned unchanged (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -49,12 +63,12 @@ def read_raw_listings(spark: SparkSession, source: str, fmt: str = "parquet") ->
         df = spark.read.schema(RAW_LISTING_SCHEMA).parquet(source)
     else:
         raise ValueError(f"unknown raw listing format: {fmt}")
-    return df.select(*RAW_LISTING_COLUMNS)
+    return spread_narrow_scan(df.select(*RAW_LISTING_COLUMNS))
 
 
 def read_sightings(spark: SparkSession, source: str) -> DataFrame:
     """Read the crawler's sighting feed with its declared schema."""
-    return _conform(spark.read.parquet(source), SIGHTING_SCHEMA)
+    return spread_narrow_scan(_conform(spark.read.parquet(source), SIGHTING_SCHEMA))
 
 
 def read_postal_areas(spark: SparkSession, source: str) -> DataFrame:
