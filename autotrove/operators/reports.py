@@ -404,3 +404,17 @@ FROM (
   FROM opps GROUP BY brand) b
 WHERE brand IS NOT NULL""",
 }
+
+# Running brand totals kept by the streaming job; equal to this batch grouping.
+STREAMING_BRAND_COUNTS_SQL = f"""SELECT brand, count(*) AS total_listings, {_avg('price')} AS average_price
+FROM clean GROUP BY brand"""
+
+# The flagged listings as alerted by the streaming job (no id).
+UNDERPRICED_ALERTS_SQL = f"""SELECT c.date_crawled, c.name, c.brand, c.model, c.registration_year, c.kilometer,
+  c.damage_status, c.price, p.model_price_p25, p.model_price_median,
+  (CAST(p.model_price_median AS DOUBLE) - CAST(c.price AS DOUBLE))
+    / NULLIF(CAST(p.model_price_median AS DOUBLE), 0) * 100.0 AS discount_to_median_percent
+FROM clean c JOIN peers p
+  ON c.brand = p.brand AND c.model = p.model AND c.registration_year = p.registration_year
+WHERE c.registration_year >= 2003 AND c.damage_status = 'No Damage' AND c.kilometer < 150000
+  AND c.price < p.model_price_p25"""

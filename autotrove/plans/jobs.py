@@ -34,6 +34,7 @@ from autotrove.rules import DEFAULT_RULES
 from autotrove.plans.star_schema import MODEL_DIMENSION, write_star_schema
 from autotrove.session import scratch_path
 from autotrove.sources import tables
+from autotrove.streaming import listings as stream_listings
 from autotrove.sources.listings import (
     LISTINGS_TABLE,
     postal_areas_in,
@@ -365,3 +366,32 @@ def price_drop_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_ads_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.approx_distinct_ads_per_day(sightings_in(spark, data_dir))
+
+
+# --- streaming jobs, run to completion over the stored feed ----------------------------------
+
+def streaming_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = scratch_path(spark, "stream-clean")
+    query = stream_listings.start_clean_listing_stream(
+        spark, table_path(data_dir, LISTINGS_TABLE), f"{work}/sink", f"{work}/checkpoint")
+    stream_listings.run_to_completion(query)
+    return spark.read.parquet(f"{work}/sink")
+
+
+def streaming_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = scratch_path(spark, "stream-brands")
+    query = stream_listings.start_brand_count_stream(
+        spark, table_path(data_dir, LISTINGS_TABLE), f"{work}/table", f"{work}/checkpoint")
+    stream_listings.run_to_completion(query)
+    return stream_listings.read_brand_counts(spark, f"{work}/table")
+
+
+def streaming_underpriced_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = scratch_path(spark, "stream-alerts")
+    peers = tables.materialize_table(
+        spark, benchmarks.peer_price_percentiles(clean_rows(spark, data_dir)), f"{work}/peers", PEERS_TABLE)
+    query = stream_listings.start_underpriced_alert_stream(
+        spark, table_path(data_dir, LISTINGS_TABLE), peers, f"{work}/alerts", f"{work}/checkpoint",
+        peer_rows=peers.count())
+    stream_listings.run_to_completion(query)
+    return spark.read.parquet(f"{work}/alerts")

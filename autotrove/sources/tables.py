@@ -128,3 +128,43 @@ def clustered_write(spark: SparkSession, df: DataFrame, target: str, split_by: S
     write_version(spark, target, {table: laid_out}, partition_by={table: list(split_by)})
     stored = read_current(spark, target, table)
     return stored.select(*df.columns)
+
+
+# --- append-only tables written by streaming micro-batches -------------------------------
+# Each micro-batch becomes one version named after its batch id.  A replay of
+# a batch whose version is already committed is skipped, so a restarted
+# stream neither loses nor repeats rows.
+
+def _batch_prefix(batch_id: int) -> str:
+    return f"{batch_id:020d}-"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    fs, commits = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
+    if not fs.exists(commits):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(commits)]
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
+def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    prefix = _batch_prefix(batch_id)
+    return any(v.startswith(prefix) for v in committed_versions(spark, root))
+
+
+def commit_batch(spark: SparkSession, root: str, batch_id: int,
+                 tables: Mapping[str, DataFrame]) -> str:
+    """Write the tables of one micro-batch and commit them under the batch id."""
+    version = f"{_batch_prefix(batch_id)}{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(version_path(root, version, name))
+    commit_version(spark, root, version)
+    return version
+
+
+def read_appended(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
+    """Union of one table over every committed micro-batch (empty before the first)."""
+    paths = [version_path(root, v, table) for v in committed_versions(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
