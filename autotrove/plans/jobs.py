@@ -18,6 +18,7 @@ from autotrove.operators import (
     cleaning,
     geo,
     imputation,
+    learning,
     outliers,
     profiling,
     quality,
@@ -395,3 +396,18 @@ def streaming_underpriced_alerts(spark: SparkSession, data_dir: str) -> DataFram
         peer_rows=peers.count())
     stream_listings.run_to_completion(query)
     return spark.read.parquet(f"{work}/alerts")
+
+
+# --- learned models ------------------------------------------------------------------------
+
+def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.price_model(numbered_clean(spark, data_dir))
+
+
+def slow_mover_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.slow_mover_classifier(numbered_clean(spark, data_dir))
+
+
+def model_underpriced_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = numbered_clean(spark, data_dir)
+    return learning.model_underpriced_flag(clean, learning.price_model(clean))

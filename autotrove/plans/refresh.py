@@ -51,9 +51,14 @@ def refresh_listing_tables(
 
     Returns one row per written table with its stored row count.
     """
+    return refresh_from_raw(spark, read_raw_listings(spark, raw_source, raw_format), output_root, rules)
+
+
+def refresh_from_raw(spark: SparkSession, raw: DataFrame, output_root: str,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """As :func:`refresh_listing_tables`, from raw listing rows already read."""
     version = new_version()
     root = output_root.rstrip("/")
-    raw = read_raw_listings(spark, raw_source, raw_format)
 
     clean_path = version_path(root, version, CLEAN_TABLE)
     number_listings(
