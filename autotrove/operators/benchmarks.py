@@ -323,3 +323,12 @@ PEER_PERCENTILES_ROLLUP_SQL = (
     "SELECT 'brand', brand, CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER), model_price_p25, "
     "model_price_median, model_price_p75, peer_group_size FROM (" + peer_quartiles_sql(("brand",)) + ") c"
 )
+
+# Single scoring steps over the ``opps`` relation of ``with_opportunities``.
+SCORING_STEP_SQL = {
+    "attach_peer_benchmarks": """SELECT listing_id, brand, model, registration_year, price, model_price_p25,
+  model_price_median, model_price_p75, peer_group_size FROM opps""",
+    "underpriced_flag": "SELECT listing_id, underpriced_flag FROM opps",
+    "discount_to_median": "SELECT listing_id, price, model_price_median, discount_to_median_percent FROM opps",
+    "brand_model_key": "SELECT listing_id, brand, model, brand_model_key FROM opps",
+}

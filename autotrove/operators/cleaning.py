@@ -238,8 +238,8 @@ def _sql_band(col: str, edges, top) -> str:
     return f"CASE {whens} ELSE {lit(top)} END"
 
 
-def _clean_rows_sql(rules: Rules = DEFAULT_RULES) -> str:
-    typed = f"""
+def _typed_sql() -> str:
+    return f"""
     SELECT
       {_sql_timestamp('dateCrawled')} AS date_crawled,
       {_sql_timestamp('dateCreated')} AS date_created,
@@ -263,6 +263,10 @@ def _clean_rows_sql(rules: Rules = DEFAULT_RULES) -> str:
       {_sql_double('Lattitude')} AS latitude,
       {_sql_double('Longitude')} AS longitude
     FROM car_listings"""
+
+
+def _clean_rows_sql(rules: Rules = DEFAULT_RULES) -> str:
+    typed = _typed_sql()
     days = "date_diff('day', CAST(date_created AS DATE), CAST(last_seen AS DATE))"
     r = rules
     mileage_edges = [(e, label) for e, label, _ in r.mileage_bands]
@@ -294,6 +298,9 @@ def _clean_rows_sql(rules: Rules = DEFAULT_RULES) -> str:
       AND date_created IS NOT NULL AND last_seen IS NOT NULL AND {days} >= 0"""
 
 
+# Every raw row with its typed and trimmed columns (before any filter).
+TYPED_SQL = _typed_sql()
+
 # Clean listing rows without ids.
 CLEAN_ROWS_SQL = _clean_rows_sql()
 
@@ -307,3 +314,111 @@ FROM ({CLEAN_ROWS_SQL}) rows"""
 def with_clean(select_sql: str, numbered: bool = False) -> str:
     """Prefix a query with a ``clean`` relation built by the reference SQL."""
     return f"WITH clean AS ({CLEAN_LISTINGS_SQL if numbered else CLEAN_ROWS_SQL})\n{select_sql}"
+
+
+# --- single cleaning steps, each usable on its own ------------------------------------
+
+TYPED_CAST_COLUMNS = (
+    "date_crawled", "date_created", "last_seen", "price", "registration_year", "registration_month",
+    "power_ps", "kilometer", "postal_code", "latitude", "longitude",
+)
+TRIMMED_TEXT_COLUMNS = (
+    ("name", "name"), ("seller", "seller"), ("offer_type", "offer_type"), ("abtest", "abtest"),
+    ("vehicle_type", "vehicle_type"), ("gearbox_raw", "gearbox"), ("model", "model"), ("brand", "brand"),
+    ("fuel_type_raw", "fuel_type"), ("damage_status_raw", "damage_status"),
+)
+
+
+def safe_cast_columns(raw: DataFrame) -> DataFrame:
+    """The eleven typed columns of every raw row; a failed cast is NULL."""
+    return type_raw_listings(raw).select(*TYPED_CAST_COLUMNS)
+
+
+def trimmed_text_columns(raw: DataFrame) -> DataFrame:
+    """The ten text columns of every raw row, trimmed, with blanks as NULL."""
+    return type_raw_listings(raw).select(*[F.col(src).alias(dst) for src, dst in TRIMMED_TEXT_COLUMNS])
+
+
+def filter_valid_ranges(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Typed rows whose price, registration year and power lie in their ranges."""
+    return typed.where(
+        typed.price.between(*rules.price_range)
+        & typed.registration_year.between(*rules.year_range)
+        & typed.power_ps.between(*rules.power_range)
+    )
+
+
+def filter_valid_dates(typed: DataFrame) -> DataFrame:
+    """Typed rows with both listing dates and a last sighting not before creation day."""
+    return typed.where(
+        typed.date_created.isNotNull() & typed.last_seen.isNotNull()
+        & (listing_days(typed.date_created, typed.last_seen) >= 0)
+    )
+
+
+def standardized_labels(typed: DataFrame, raw_column: str, codes, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each row's trimmed code next to its standard label."""
+    return typed.select(F.col(raw_column), relabel(F.col(raw_column), codes, rules.unknown_label).alias(
+        raw_column.removesuffix("_raw")))
+
+
+def _sql_step(select: str, where: str = "") -> str:
+    return f"SELECT {select} FROM ({TYPED_SQL}) typed" + (f" WHERE {where}" if where else "")
+
+
+_DAYS_SQL = "CAST(date_diff('day', CAST(date_created AS DATE), CAST(last_seen AS DATE)) AS INTEGER)"
+_RULES = DEFAULT_RULES
+_TYPED_NAMES = ", ".join(TYPED_COLUMNS)
+
+CLEANING_STEP_SQL = {
+    "safe_cast_columns": _sql_step(", ".join(TYPED_CAST_COLUMNS)),
+    "blank_to_null": _sql_step(", ".join(f"{src} AS {dst}" for src, dst in TRIMMED_TEXT_COLUMNS)),
+    "filter_valid_ranges": _sql_step(
+        _TYPED_NAMES,
+        f"price BETWEEN {_RULES.price_range[0]} AND {_RULES.price_range[1]} "
+        f"AND registration_year BETWEEN {_RULES.year_range[0]} AND {_RULES.year_range[1]} "
+        f"AND power_ps BETWEEN {_RULES.power_range[0]} AND {_RULES.power_range[1]}"),
+    "filter_valid_dates": _sql_step(
+        _TYPED_NAMES, f"date_created IS NOT NULL AND last_seen IS NOT NULL AND {_DAYS_SQL} >= 0"),
+    "standardize_gearbox": _sql_step(
+        f"gearbox_raw, {_sql_relabel('gearbox_raw', _RULES.gearbox_labels, _RULES.unknown_label)} AS gearbox"),
+    "standardize_fuel_type": _sql_step(
+        f"fuel_type_raw, {_sql_relabel('fuel_type_raw', _RULES.fuel_labels, _RULES.unknown_label)} AS fuel_type"),
+    "standardize_damage_status": _sql_step(
+        f"damage_status_raw, "
+        f"{_sql_relabel('damage_status_raw', _RULES.damage_labels, _RULES.unknown_label)} AS damage_status"),
+    "listing_days": _sql_step(
+        f"date_created, last_seen, {_DAYS_SQL} AS listing_days",
+        "date_created IS NOT NULL AND last_seen IS NOT NULL"),
+    "vehicle_age": _sql_step(
+        f"registration_year, {_RULES.reference_year} - registration_year AS vehicle_age",
+        "registration_year IS NOT NULL"),
+    "mileage_band": _sql_step(
+        f"kilometer, "
+        f"{_sql_band('kilometer', [(e, lab) for e, lab, _ in _RULES.mileage_bands], _RULES.top_mileage_band[0])}"
+        f" AS mileage_band, "
+        f"{_sql_band('kilometer', [(e, k) for e, _, k in _RULES.mileage_bands], _RULES.top_mileage_band[1])}"
+        f" AS mileage_band_sort"),
+    "power_band": _sql_step(
+        f"power_ps, {_sql_band('power_ps', _RULES.power_bands, _RULES.top_power_band)} AS power_band",
+        "power_ps IS NOT NULL"),
+}
+
+
+def _segments_sql() -> dict[str, str]:
+    r = _RULES
+    return {
+        "inventory_speed_segment": f"""SELECT listing_days, CASE WHEN listing_days < {r.fast_days} THEN 'Fast Moving'
+  WHEN listing_days <= {r.normal_max_days} THEN 'Normal' ELSE 'Slow Moving' END AS inventory_speed_segment
+FROM clean""",
+        "inventory_risk_segment": f"""SELECT listing_days, kilometer,
+  CASE WHEN listing_days > {r.slow_days} AND kilometer >= {r.high_mileage_km} THEN 'High Risk'
+       WHEN listing_days > {r.slow_days} THEN 'Slow Moving Risk'
+       WHEN kilometer >= {r.high_mileage_km} THEN 'High Mileage Risk' ELSE 'Normal' END AS inventory_risk_segment
+FROM clean""",
+        "assign_listing_id": "SELECT listing_id, date_crawled, name, price, registration_year, postal_code FROM clean",
+    }
+
+
+# Steps over the clean relation (prefix with ``with_clean``; the id step needs the numbered one).
+CLEAN_STEP_SQL = _segments_sql()

@@ -12,6 +12,7 @@ numbering sort runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from autotrove.operators import (
     benchmarks,
@@ -411,3 +412,91 @@ def slow_mover_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_underpriced_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = numbered_clean(spark, data_dir)
     return learning.model_underpriced_flag(clean, learning.price_model(clean))
+
+
+# --- single steps of the cleaning and scoring ------------------------------------------------
+
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.type_raw_listings(raw_listings_in(spark, data_dir))
+
+
+def safe_cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.safe_cast_columns(raw_listings_in(spark, data_dir))
+
+
+def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.trimmed_text_columns(raw_listings_in(spark, data_dir))
+
+
+def filter_valid_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.filter_valid_ranges(_typed(spark, data_dir))
+
+
+def filter_valid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.filter_valid_dates(_typed(spark, data_dir))
+
+
+def standardize_gearbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.standardized_labels(_typed(spark, data_dir), "gearbox_raw", DEFAULT_RULES.gearbox_labels)
+
+
+def standardize_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.standardized_labels(_typed(spark, data_dir), "fuel_type_raw", DEFAULT_RULES.fuel_labels)
+
+
+def standardize_damage_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.standardized_labels(_typed(spark, data_dir), "damage_status_raw", DEFAULT_RULES.damage_labels)
+
+
+def assign_listing_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return numbered_clean(spark, data_dir).select(
+        "listing_id", "date_crawled", "name", "price", "registration_year", "postal_code")
+
+
+def listing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = _typed(spark, data_dir).where("date_created IS NOT NULL AND last_seen IS NOT NULL")
+    return typed.select("date_created", "last_seen",
+                        cleaning.listing_days(typed.date_created, typed.last_seen).alias("listing_days"))
+
+
+def vehicle_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = _typed(spark, data_dir).where("registration_year IS NOT NULL")
+    return typed.select("registration_year",
+                        (F.lit(DEFAULT_RULES.reference_year) - typed.registration_year).alias("vehicle_age"))
+
+
+def mileage_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = _typed(spark, data_dir)
+    return typed.select("kilometer", cleaning.mileage_band(typed.kilometer).alias("mileage_band"),
+                        cleaning.mileage_band_sort(typed.kilometer).alias("mileage_band_sort"))
+
+
+def power_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = _typed(spark, data_dir).where("power_ps IS NOT NULL")
+    return typed.select("power_ps", cleaning.power_band(typed.power_ps).alias("power_band"))
+
+
+def inventory_speed_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_rows(spark, data_dir).select("listing_days", "inventory_speed_segment")
+
+
+def inventory_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_rows(spark, data_dir).select("listing_days", "kilometer", "inventory_risk_segment")
+
+
+def attach_peer_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return numbered_opportunities(spark, data_dir).select(
+        "listing_id", "brand", "model", "registration_year", "price", *benchmarks.BENCHMARK_COLUMNS)
+
+
+def underpriced_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return numbered_opportunities(spark, data_dir).select("listing_id", "underpriced_flag")
+
+
+def discount_to_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return numbered_opportunities(spark, data_dir).select(
+        "listing_id", "price", "model_price_median", "discount_to_median_percent")
+
+
+def brand_model_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return numbered_opportunities(spark, data_dir).select("listing_id", "brand", "model", "brand_model_key")
