@@ -155,9 +155,15 @@ def clean_listing_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """All clean-table columns except ``listing_id``; lazy, one codegen stage.
 
     Reports that do not need the id read this, so Catalyst prunes unused
-    columns down to the Parquet scan.
+    columns down to the Parquet scan.  The checks run on the typed columns
+    computed once by the projection: the task-id column keeps Catalyst from
+    rewriting the filter in terms of the raw text (which would parse every
+    value again for each bound).  Casts of text cannot be pushed into the
+    Parquet reader anyway.
     """
-    return derive_listing_features(filter_valid_listings(type_raw_listings(raw), rules), rules)
+    typed = raw.select(*typed_listing_columns(raw), F.spark_partition_id().alias("_task"))
+    valid = typed.where(validity_condition(typed, rules) & (F.col("_task") >= 0)).drop("_task")
+    return derive_listing_features(valid, rules)
 
 
 def number_listings(
