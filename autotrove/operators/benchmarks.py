@@ -90,7 +90,7 @@ def brand_model_key(brand: Column, model: Column) -> Column:
 
 
 def join_benchmarks(listings: DataFrame, peers: DataFrame, keys: Sequence[str],
-                    peer_rows: int | None = None, broadcast_limit: int = 2_000_000) -> DataFrame:
+                    peer_rows: int | None = None, broadcast_limit: int = 500_000) -> DataFrame:
     """Many-to-one left join of listings to their peer benchmarks.
 
     When the caller knows the benchmark table's row count (for instance after

@@ -8,7 +8,7 @@ import pytest
 from autotrove.operators import benchmarks, cleaning, reports
 from rawrows import raw_frame, raw_row
 
-# i, brand, model, year, price, km, power, gearbox, damage, days
+# Made-up listings for the test: i, brand, model, year, price, km, power, gearbox, damage, days
 LISTINGS = [
     (1, "volkswagen", "golf", 2010, 4000, 90000, 105, "manuell", "nein", 3),
     (2, "volkswagen", "golf", 2010, 6000, 150000, 105, "manuell", "ja", 31),

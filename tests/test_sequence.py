@@ -27,7 +27,7 @@ def test_previous_row_within_group_only(spark, tmp_path):
 
 
 def test_ids_are_gap_free_when_one_row_is_repeated_a_thousand_times(spark, tmp_path):
-    # A third-heavy key: many verbatim copies of one listing plus distinct ones.
+    # Made-up listings: many verbatim copies of one listing plus distinct ones.
     hot = raw_row(dateCrawled=None, dateCreated="2016-03-01 00:00:00", lastSeen="2016-03-02 00:00:00",
                   brand="vw", model="golf", yearOfRegistration="2010", price="5000", powerPS="100",
                   name="same listing")
