@@ -37,8 +37,10 @@ from autotrove.plans.star_schema import MODEL_DIMENSION, write_star_schema
 from autotrove.session import scratch_path
 from autotrove.sources import tables
 from autotrove.streaming import listings as stream_listings
+from autotrove.streaming import sightings as stream_sightings
 from autotrove.sources.listings import (
     LISTINGS_TABLE,
+    SIGHTINGS_TABLE,
     postal_areas_in,
     raw_listings_in,
     sightings_in,
@@ -338,16 +340,29 @@ def geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- sighting feed ------------------------------------------------------------------------
 
+def _sighting_stream(spark: SparkSession, data_dir: str, label: str, **tables_wanted) -> str:
+    """Run the sighting stream over the stored feed to completion; returns its state folder."""
+    work = scratch_path(spark, label)
+    query = stream_sightings.start_sighting_stream(
+        spark, table_path(data_dir, SIGHTINGS_TABLE), f"{work}/state", f"{work}/checkpoint", **tables_wanted)
+    stream_listings.run_to_completion(query)
+    return f"{work}/state"
+
+
 def sighting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sightings.first_deliveries(sightings_in(spark, data_dir))
+    """The feed read as a stream, keeping the first delivery of each sighting."""
+    return stream_sightings.read_deduplicated(spark, _sighting_stream(spark, data_dir, "sighting-dedup"))
 
 
 def sightings_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sightings.sightings_per_hour(sightings_in(spark, data_dir))
+    """Hourly sightings and distinct ads kept by a stream; late rows update their own hour."""
+    root = _sighting_stream(spark, data_dir, "sightings-per-hour", with_hours=True)
+    return stream_sightings.read_hourly(spark, root)
 
 
 def ad_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sightings.ad_state_upsert(sightings_in(spark, data_dir))
+    """The ad table upserted from the feed read as a stream."""
+    return stream_sightings.read_ad_table(spark, _sighting_stream(spark, data_dir, "ad-state", with_ads=True))
 
 
 def ad_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,7 +374,9 @@ def ad_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sightings.ad_sessions(sightings_in(spark, data_dir))
+    """Listing periods per ad kept by a stream; late deliveries can merge periods."""
+    root = _sighting_stream(spark, data_dir, "ad-sessions", with_sessions=True)
+    return stream_sightings.read_sessions(spark, root)
 
 
 def price_drop_ads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,19 @@ table as the batch job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from autotrove.operators.sightings import first_deliveries, normalized_status, parse_price
+from autotrove.operators.sightings import (
+    ad_sessions,
+    first_deliveries,
+    normalized_status,
+    parse_price,
+    sightings_per_hour,
+)
 from autotrove.schemas import SIGHTING_SCHEMA
 from autotrove.sources.tables import (
     batch_committed,
@@ -35,6 +43,8 @@ from autotrove.streaming.sources import read_sighting_stream
 
 SIGHTINGS_TABLE = "sightings"
 ADS_TABLE = "ads"
+HOURS_TABLE = "hours"
+SESSIONS_TABLE = "sessions"
 
 def _latest(value: Column) -> Column:
     return F.max(F.when(value.isNotNull(), F.struct("seen_at", "sighting_id", value.alias("v"))))
@@ -79,27 +89,66 @@ def _merge_ads(current: DataFrame | None, parts: DataFrame) -> DataFrame:
     )
 
 
-def _current_ads(spark: SparkSession, root: str) -> DataFrame | None:
+def _current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     versions = committed_versions(spark, root)
     if not versions:
         return None
-    return spark.read.parquet(version_path(root, versions[-1], ADS_TABLE))
+    return spark.read.parquet(version_path(root, versions[-1], table))
+
+
+def _current_ads(spark: SparkSession, root: str) -> DataFrame | None:
+    return _current(spark, root, ADS_TABLE)
+
+
+def _replace_touched(current: DataFrame | None, recomputed: DataFrame, touched: DataFrame,
+                     keys: list[str]) -> DataFrame:
+    """Keep the rows of untouched keys and take the recomputed rows for touched ones."""
+    if current is None:
+        return recomputed
+    return current.join(touched, keys, "left_anti").unionByName(recomputed)
+
+
+def _hour_of(seen_at: Column) -> Column:
+    return F.window(seen_at, "1 hour").start
 
 
 def start_sighting_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
-                          with_ads: bool = False, horizon_hours: int = 48,
-                          available_now: bool = True, interval: str = "1 minute",
+                          with_ads: bool = False, with_hours: bool = False, with_sessions: bool = False,
+                          horizon_hours: int = 48, available_now: bool = True, interval: str = "1 minute",
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """De-duplicate the feed into ``root``; with ``with_ads`` also upsert the ad table."""
+    """De-duplicate the feed into ``root`` and keep the requested tables current.
+
+    ``with_ads`` merges the per-ad state; ``with_hours`` keeps sightings and
+    distinct ads per hour of ``seen_at``; ``with_sessions`` keeps the listing
+    periods of each ad.  Hours and sessions are recomputed only for the hours
+    and ads the batch touches, from the stored unique sightings of those keys,
+    so late deliveries (any lateness) update or merge them exactly.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if batch_committed(session, root, batch_id):
             return
         new = _new_sightings(batch, root, horizon_hours)
+        new_path = version_path(root, f"staging-{batch_id:020d}-{uuid.uuid4().hex[:12]}", SIGHTINGS_TABLE)
+        new.write.mode("errorifexists").parquet(new_path)
+        new = session.read.parquet(new_path)
         tables = {SIGHTINGS_TABLE: new}
         if with_ads:
             tables[ADS_TABLE] = _merge_ads(_current_ads(session, root), _ad_parts(new))
+        if with_hours or with_sessions:
+            unique = read_appended(session, root, SIGHTINGS_TABLE, SIGHTING_SCHEMA).unionByName(new)
+        if with_hours:
+            touched = new.select(_hour_of(F.col("seen_at")).alias("window_start")).distinct()
+            in_touched = unique.withColumn("window_start", _hour_of(F.col("seen_at"))).join(
+                F.broadcast(touched), "window_start", "left_semi").drop("window_start")
+            tables[HOURS_TABLE] = _replace_touched(
+                _current(session, root, HOURS_TABLE), sightings_per_hour(in_touched), touched, ["window_start"])
+        if with_sessions:
+            touched = new.select("ad_ref").distinct()
+            in_touched = unique.join(touched, "ad_ref", "left_semi")
+            tables[SESSIONS_TABLE] = _replace_touched(
+                _current(session, root, SESSIONS_TABLE), ad_sessions(in_touched), touched, ["ad_ref"])
         commit_batch(session, root, batch_id, tables)
 
     stream = read_sighting_stream(spark, source, max_files_per_trigger)
@@ -123,3 +172,17 @@ def read_ad_table(spark: SparkSession, root: str) -> DataFrame:
         F.col("status_key.v").alias("latest_status"),
         (F.col("status_key.v") == F.lit("removed")).alias("is_removed"),
     )
+
+
+def read_hourly(spark: SparkSession, root: str) -> DataFrame:
+    hours = _current(spark, root, HOURS_TABLE)
+    if hours is None:
+        raise FileNotFoundError(f"no committed hourly table under {root}")
+    return hours.select("window_start", "sightings", "distinct_ads")
+
+
+def read_sessions(spark: SparkSession, root: str) -> DataFrame:
+    sessions = _current(spark, root, SESSIONS_TABLE)
+    if sessions is None:
+        raise FileNotFoundError(f"no committed session table under {root}")
+    return sessions.select("ad_ref", "session_start", "session_end", "sightings")

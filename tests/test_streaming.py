@@ -77,11 +77,10 @@ def test_sighting_stream_dedups_and_upserts_ads_like_the_batch_jobs(spark, odd_d
     root, ckpt = os.path.join(out_dir, "state"), os.path.join(out_dir, "ckpt")
     half = max(1, parts // 2)
     _publish(paths, half)
-    stream_listings.run_to_completion(stream_sightings.start_sighting_stream(
-        spark, src, root, ckpt, with_ads=True, max_files_per_trigger=1))
+    wanted = dict(with_ads=True, with_hours=True, with_sessions=True, max_files_per_trigger=1)
+    stream_listings.run_to_completion(stream_sightings.start_sighting_stream(spark, src, root, ckpt, **wanted))
     _publish(paths, parts)
-    stream_listings.run_to_completion(stream_sightings.start_sighting_stream(
-        spark, src, root, ckpt, with_ads=True, max_files_per_trigger=1))
+    stream_listings.run_to_completion(stream_sightings.start_sighting_stream(spark, src, root, ckpt, **wanted))
 
     batch_feed = read_sightings(spark, source)
     cols = list(sightings.SIGHTING_COLUMNS)
@@ -90,3 +89,9 @@ def test_sighting_stream_dedups_and_upserts_ads_like_the_batch_jobs(spark, odd_d
     ad_cols = ["ad_ref", "first_seen", "last_seen", "sighting_count", "latest_price", "latest_status", "is_removed"]
     assert _rows(stream_sightings.read_ad_table(spark, root), ad_cols) == _rows(
         sightings.ad_state_upsert(batch_feed), ad_cols)
+    hour_cols = ["window_start", "sightings", "distinct_ads"]
+    assert _rows(stream_sightings.read_hourly(spark, root), hour_cols) == _rows(
+        sightings.sightings_per_hour(batch_feed), hour_cols)
+    session_cols = ["ad_ref", "session_start", "session_end", "sightings"]
+    assert _rows(stream_sightings.read_sessions(spark, root), session_cols) == _rows(
+        sightings.ad_sessions(batch_feed), session_cols)
