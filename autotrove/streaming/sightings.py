@@ -141,7 +141,7 @@ def start_sighting_stream(spark: SparkSession, source: str, root: str, checkpoin
         if with_hours:
             touched = new.select(_hour_of(F.col("seen_at")).alias("window_start")).distinct()
             in_touched = unique.withColumn("window_start", _hour_of(F.col("seen_at"))).join(
-                F.broadcast(touched), "window_start", "left_semi").drop("window_start")
+                touched, "window_start", "left_semi").drop("window_start")
             tables[HOURS_TABLE] = _replace_touched(
                 _current(session, root, HOURS_TABLE), sightings_per_hour(in_touched), touched, ["window_start"])
         if with_sessions:
