@@ -94,10 +94,6 @@ def validity_condition(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> Column
     )
 
 
-def filter_valid_listings(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return typed.where(validity_condition(typed, rules))
-
-
 def mileage_band(km: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return band(km, [(edge, label) for edge, label, _ in rules.mileage_bands], rules.top_mileage_band[0])
 

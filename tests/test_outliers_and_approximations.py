@@ -1,8 +1,6 @@
 """Iterative fence trimming against a brute-force loop, and the error bounds of the sketches."""
 
 import numpy as np
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from autotrove.operators import benchmarks, outliers, profiling, reports, sightings
