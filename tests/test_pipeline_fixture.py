@@ -120,3 +120,14 @@ def test_flag_needs_strictly_lower_price_than_rounded_p25(spark, tmp_path):
         Decimal("100.01"), Decimal("100.02"), Decimal("100.02"))
     flags = [r.underpriced_flag for r in benchmarks.procurement_opportunity_list(clean).collect()]
     assert flags == ["Normal", "Normal"]
+
+
+def test_raw_profiles_on_no_rows(spark):
+    from autotrove.operators import profiling
+
+    empty = raw_frame(spark, [])
+    row = profiling.raw_quality_profile(empty).first()
+    assert row.total_rows == 0 and row.distinct_listing_names == 0
+    assert row.invalid_price_count is None and row.missing_brand is None and row.negative_duration is None
+    numeric = profiling.profile_numeric(empty).first()
+    assert numeric.total_rows == 0 and numeric.min_price is None and numeric.avg_price is None

@@ -67,3 +67,13 @@ def test_csv_input_reads_declared_text_columns(spark, odd_dir, out_dir):
     assert csv.count() == parquet.count()
     got = csv.where(F.col("price") == "2147483647").count()
     assert got == parquet.where(F.col("price") == "2147483647").count()
+
+
+def test_catalog_table_is_replaced_by_repointing_its_location(spark, out_dir):
+    name = "autotrove_test_listings"
+    first = tables.materialize_catalog_table(spark, spark.range(3), name, out_dir)
+    assert first.count() == 3
+    second = tables.materialize_catalog_table(spark, spark.range(7), name, out_dir)
+    assert second.count() == 7
+    assert spark.read.table(name).count() == 7
+    spark.sql(f"DROP TABLE {name}")
