@@ -70,3 +70,29 @@ def with_previous(numbered: DataFrame, group: Sequence[str], carry: Sequence[str
         *[F.when(same, F.col(f"_prev_{c}")).alias(f"prev_{c}") for c in carry],
     )
     return out
+
+
+# Largest block-offset table (one row per block of the sequence) that is broadcast.
+BROADCAST_BLOCKS_LIMIT = 200_000
+
+
+def with_running_count(numbered: DataFrame, flag: str, block_rows: int = 1 << 20) -> DataFrame:
+    """Add ``_running``: how many rows up to and including this one (in ``_seq`` order) have ``flag``.
+
+    A blocked prefix sum: the sequence is cut into blocks of ``block_rows``
+    consecutive numbers, each block counts its flags (one small row per block),
+    the block offsets come from those counts, and the running count inside a
+    block is a window over that block alone.  No window ever holds more than
+    ``block_rows`` rows, however the flags or groups are distributed.
+    """
+    marks = F.col(flag).cast("long")
+    blocked = numbered.withColumn("_block", F.floor(F.col("_seq") / F.lit(block_rows)))
+    per_block = blocked.groupBy("_block").agg(F.sum(marks).alias("_marks"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select("_block", F.coalesce(F.sum("_marks").over(before), F.lit(0)).alias("_block_offset"))
+    if per_block.count() <= BROADCAST_BLOCKS_LIMIT:
+        offsets = F.broadcast(offsets)
+    within = Window.partitionBy("_block").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    joined = blocked.join(offsets, "_block", "inner")
+    running = (F.col("_block_offset") + F.sum(marks).over(within)).alias("_running")
+    return joined.select(*numbered.columns, running)

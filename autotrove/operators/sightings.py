@@ -4,8 +4,9 @@ Every job starts from one row per ``sighting_id`` (repeated deliveries carry
 the same content; the earliest delivery is kept).  Per-ad results are
 aggregates that combine map-side (min, max, count, max of an ordered struct),
 so an ad with a huge number of sightings never lands whole in one task.
-Consecutive-sighting comparisons use sequence numbers from a distributed sort
-and an equi-join on the previous position instead of a per-ad window.
+Consecutive-sighting comparisons and listing periods use sequence numbers from
+a distributed sort, an equi-join on the previous position and a blocked prefix
+sum instead of per-ad windows.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from autotrove.functions.casts import strip_spaces
 from autotrove.operators.cleaning import inventory_speed_segment
-from autotrove.operators.sequence import with_previous, with_sequence_numbers
+from autotrove.operators.sequence import with_previous, with_running_count, with_sequence_numbers
 from autotrove.rules import DEFAULT_RULES, Rules
 from autotrove.session import scratch_path
 
@@ -117,19 +118,30 @@ def ad_price_changes(spark: SparkSession, sightings: DataFrame, staging_path: st
                           F.col("price").alias("new_price"), change.cast("double").alias("change_percent"))
 
 
-def ad_sessions(sightings: DataFrame, gap: str = "7 days") -> DataFrame:
-    """Listing periods per ad: sightings closer than ``gap`` to the previous one share a session.
+def ad_sessions(spark: SparkSession, sightings: DataFrame, gap_hours: int = 168,
+                staging_path: str | None = None) -> DataFrame:
+    """Listing periods per ad: a sighting at least ``gap_hours`` after the previous one starts a new period.
 
-    ``session_window`` merges sessions partially inside each task before the
-    shuffle on ad_ref, so the shuffle carries sessions rather than sightings.
+    The sightings are numbered in (ad, seen_at, sighting_id) order by a
+    distributed sort, each is paired with its predecessor by an equi-join on
+    the previous number, and period starts are counted with a blocked prefix
+    sum.  The running count identifies each period, which is then aggregated
+    with map-side combining, so an ad with a huge number of sightings is
+    spread over many tasks like any other.
     """
-    unique = first_deliveries(sightings)
-    sessions = unique.groupBy("ad_ref", F.session_window("seen_at", gap).alias("s")).agg(
+    unique = first_deliveries(sightings).select("ad_ref", "seen_at", "sighting_id")
+    numbered = with_sequence_numbers(spark, unique, ["ad_ref", "seen_at", "sighting_id"],
+                                     staging_path or scratch_path(spark, "sighting-order"))
+    paired = with_previous(numbered, ["ad_ref"], ["seen_at"])
+    gap = F.expr(f"INTERVAL {int(gap_hours)} HOURS")
+    starts = paired.withColumn(
+        "_start", F.col("prev_seen_at").isNull() | (F.col("seen_at") >= F.col("prev_seen_at") + gap))
+    periods = with_running_count(starts, "_start").groupBy("ad_ref", "_running").agg(
         F.min("seen_at").alias("session_start"),
         F.max("seen_at").alias("session_end"),
         F.count(F.lit(1)).alias("sightings"),
     )
-    return sessions.select("ad_ref", "session_start", "session_end", "sightings")
+    return periods.select("ad_ref", "session_start", "session_end", "sightings")
 
 
 def approx_distinct_ads_per_day(sightings: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -148,7 +148,8 @@ def start_sighting_stream(spark: SparkSession, source: str, root: str, checkpoin
             touched = new.select("ad_ref").distinct()
             in_touched = unique.join(touched, "ad_ref", "left_semi")
             tables[SESSIONS_TABLE] = _replace_touched(
-                _current(session, root, SESSIONS_TABLE), ad_sessions(in_touched), touched, ["ad_ref"])
+                _current(session, root, SESSIONS_TABLE),
+                ad_sessions(session, in_touched, staging_path=f"{new_path}-order"), touched, ["ad_ref"])
         commit_batch(session, root, batch_id, tables)
 
     stream = read_sighting_stream(spark, source, max_files_per_trigger)

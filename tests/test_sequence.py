@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from autotrove.operators import cleaning
-from autotrove.operators.sequence import with_previous, with_sequence_numbers
+from autotrove.operators.sequence import with_previous, with_running_count, with_sequence_numbers
 from rawrows import raw_frame, raw_row
 
 
@@ -41,3 +41,49 @@ def test_ids_are_gap_free_when_one_row_is_repeated_a_thousand_times(spark, tmp_p
     # NULL crawl time sorts first, so the copies take ids 1..1000.
     hot_ids = [r.listing_id for r in clean.where(F.col("name") == "same listing").collect()]
     assert sorted(hot_ids) == list(range(1, 1001))
+
+
+def test_running_count_across_many_small_blocks(spark, tmp_path):
+    rows = [(i, i % 3 == 0 or i % 7 == 0) for i in range(200)]
+    df = spark.createDataFrame(rows, "v int, flag boolean").repartition(4)
+    numbered = with_sequence_numbers(spark, df, ["v"], str(tmp_path / "s"))
+    got = {r.v: r._running for r in with_running_count(numbered, "flag", block_rows=7).collect()}
+    running, want = 0, {}
+    for v, flag in rows:
+        running += flag
+        want[v] = running
+    assert got == want
+
+
+def test_sessions_of_a_hot_ad_spanning_blocks(spark, tmp_path):
+    import datetime as dt
+
+    from autotrove.operators import sightings as sighting_ops
+
+    # Made-up sightings: one ad seen 300 times with two week-long gaps, plus a small ad.
+    t0 = dt.datetime(2016, 3, 5)
+    times = [t0 + dt.timedelta(hours=h) for h in range(100)]
+    times += [t0 + dt.timedelta(days=12, hours=h) for h in range(100)]
+    times += [t0 + dt.timedelta(days=30, hours=h) for h in range(100)]
+    rows = [(i, "ad-hot", t, t, "100", "active", 200) for i, t in enumerate(times)]
+    rows += [(1000, "ad-small", t0, t0, None, None, None), (1001, "ad-small", t0 + dt.timedelta(days=7), t0, None,
+                                                            None, None)]
+    df = spark.createDataFrame(rows, "sighting_id bigint, ad_ref string, seen_at timestamp_ntz, "
+                                     "received_at timestamp_ntz, price_text string, status string, "
+                                     "http_status int").repartition(6)
+    unique = sighting_ops.first_deliveries(df).select("ad_ref", "seen_at", "sighting_id")
+    numbered = with_sequence_numbers(spark, unique, ["ad_ref", "seen_at", "sighting_id"], str(tmp_path / "s"))
+    paired = with_previous(numbered, ["ad_ref"], ["seen_at"])
+    starts = paired.withColumn("_start", F.col("prev_seen_at").isNull()
+                               | (F.col("seen_at") >= F.col("prev_seen_at") + F.expr("INTERVAL 168 HOURS")))
+    periods = with_running_count(starts, "_start", block_rows=16).groupBy("ad_ref", "_running").agg(
+        F.min("seen_at").alias("a"), F.max("seen_at").alias("b"), F.count(F.lit(1)).alias("n"))
+    got = sorted((r.ad_ref, r.a, r.b, r.n) for r in periods.collect())
+    want = sorted([
+        ("ad-hot", times[0], times[99], 100), ("ad-hot", times[100], times[199], 100),
+        ("ad-hot", times[200], times[299], 100),
+        ("ad-small", t0, t0, 1), ("ad-small", t0 + dt.timedelta(days=7), t0 + dt.timedelta(days=7), 1),
+    ])
+    assert got == want
+    assert sorted(map(tuple, sighting_ops.ad_sessions(spark, df, staging_path=str(tmp_path / "t")).collect())) \
+        == sorted(want)

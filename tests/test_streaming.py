@@ -94,4 +94,4 @@ def test_sighting_stream_dedups_and_upserts_ads_like_the_batch_jobs(spark, odd_d
         sightings.sightings_per_hour(batch_feed), hour_cols)
     session_cols = ["ad_ref", "session_start", "session_end", "sightings"]
     assert _rows(stream_sightings.read_sessions(spark, root), session_cols) == _rows(
-        sightings.ad_sessions(batch_feed), session_cols)
+        sightings.ad_sessions(spark, batch_feed), session_cols)
