@@ -96,3 +96,29 @@ def with_running_count(numbered: DataFrame, flag: str, block_rows: int = 1 << 20
     joined = blocked.join(offsets, "_block", "inner")
     running = (F.col("_block_offset") + F.sum(marks).over(within)).alias("_running")
     return joined.select(*numbered.columns, running)
+
+
+# A group with more rows than this is processed by the sequence-number path.
+HOT_GROUP_ROWS = 5_000_000
+BROADCAST_HOT_KEYS_LIMIT = 100_000
+
+
+def split_hot_groups(df: DataFrame, keys: Sequence[str], threshold: int = HOT_GROUP_ROWS
+                     ) -> tuple[DataFrame, DataFrame | None]:
+    """Split rows into (ordinary groups, hot groups); hot is None when no group exceeds ``threshold``.
+
+    One map-side-combined count per group finds the hot keys.  There are at
+    most ``rows / threshold`` of them, so the key list is small by
+    construction; it is broadcast when under the limit.
+    """
+    keys = list(keys)
+    hot_keys = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > threshold).select(*keys)
+    )
+    n_hot = hot_keys.count()
+    if n_hot == 0:
+        return df, None
+    if n_hot <= BROADCAST_HOT_KEYS_LIMIT:
+        hot_keys = F.broadcast(hot_keys)
+    return df.join(hot_keys, keys, "left_anti"), df.join(hot_keys, keys, "left_semi")

@@ -4,19 +4,26 @@ Every job starts from one row per ``sighting_id`` (repeated deliveries carry
 the same content; the earliest delivery is kept).  Per-ad results are
 aggregates that combine map-side (min, max, count, max of an ordered struct),
 so an ad with a huge number of sightings never lands whole in one task.
-Consecutive-sighting comparisons and listing periods use sequence numbers from
-a distributed sort, an equi-join on the previous position and a blocked prefix
-sum instead of per-ad windows.
+Consecutive-sighting comparisons and listing periods use per-ad windows for
+ordinary ads; ads above a row threshold (found by one count per ad, so their
+number is bounded) take a path of sequence numbers from a distributed sort,
+an equi-join on the previous position and a blocked prefix sum.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from autotrove.functions.casts import strip_spaces
 from autotrove.operators.cleaning import inventory_speed_segment
-from autotrove.operators.sequence import with_previous, with_running_count, with_sequence_numbers
+from autotrove.operators.sequence import (
+    HOT_GROUP_ROWS,
+    split_hot_groups,
+    with_previous,
+    with_running_count,
+    with_sequence_numbers,
+)
 from autotrove.rules import DEFAULT_RULES, Rules
 from autotrove.session import scratch_path
 
@@ -102,36 +109,39 @@ def price_drop_ads(sightings: DataFrame) -> DataFrame:
     return dropped.select("ad_ref", "first_price", "last_price", drop.cast("double").alias("drop_percent"))
 
 
-def ad_price_changes(spark: SparkSession, sightings: DataFrame, staging_path: str | None = None) -> DataFrame:
-    """Every change of price between consecutive priced sightings of an ad."""
-    priced = (
-        first_deliveries(sightings)
-        .select("sighting_id", "ad_ref", "seen_at", parse_price(F.col("price_text")).alias("price"))
-        .where(F.col("price").isNotNull())
-    )
-    numbered = with_sequence_numbers(spark, priced, ["ad_ref", "seen_at", "sighting_id"],
-                                     staging_path or scratch_path(spark, "priced-sightings"))
-    paired = with_previous(numbered, ["ad_ref"], ["price"])
+def _price_change_rows(paired: DataFrame) -> DataFrame:
     changed = paired.where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
     change = F.try_divide((F.col("price") - F.col("prev_price")) * F.lit(100), F.col("prev_price"))
     return changed.select("sighting_id", "ad_ref", "seen_at", F.col("prev_price").alias("previous_price"),
                           F.col("price").alias("new_price"), change.cast("double").alias("change_percent"))
 
 
-def ad_sessions(spark: SparkSession, sightings: DataFrame, gap_hours: int = 168,
-                staging_path: str | None = None) -> DataFrame:
-    """Listing periods per ad: a sighting at least ``gap_hours`` after the previous one starts a new period.
+def ad_price_changes(spark: SparkSession, sightings: DataFrame, staging_path: str | None = None,
+                     hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Every change of price between consecutive priced sightings of an ad.
 
-    The sightings are numbered in (ad, seen_at, sighting_id) order by a
-    distributed sort, each is paired with its predecessor by an equi-join on
-    the previous number, and period starts are counted with a blocked prefix
-    sum.  The running count identifies each period, which is then aggregated
-    with map-side combining, so an ad with a huge number of sightings is
-    spread over many tasks like any other.
+    Ordinary ads take their previous price from a window over the ad; ads with
+    more than ``hot_rows`` priced sightings are numbered by a distributed sort
+    and paired with an equi-join on the previous number instead, so no task
+    holds a whole hot ad.
     """
-    unique = first_deliveries(sightings).select("ad_ref", "seen_at", "sighting_id")
-    numbered = with_sequence_numbers(spark, unique, ["ad_ref", "seen_at", "sighting_id"],
-                                     staging_path or scratch_path(spark, "sighting-order"))
+    priced = (
+        first_deliveries(sightings)
+        .select("sighting_id", "ad_ref", "seen_at", parse_price(F.col("price_text")).alias("price"))
+        .where(F.col("price").isNotNull())
+    )
+    ordinary, hot = split_hot_groups(priced, ["ad_ref"], hot_rows)
+    by_ad = Window.partitionBy("ad_ref").orderBy("seen_at", "sighting_id")
+    changes = _price_change_rows(ordinary.withColumn("prev_price", F.lag("price").over(by_ad)))
+    if hot is not None:
+        numbered = with_sequence_numbers(spark, hot, ["ad_ref", "seen_at", "sighting_id"],
+                                         staging_path or scratch_path(spark, "priced-sightings"))
+        changes = changes.unionByName(_price_change_rows(with_previous(numbered, ["ad_ref"], ["price"])))
+    return changes
+
+
+def _sessions_of_hot_ads(spark: SparkSession, unique: DataFrame, gap_hours: int, staging_path: str) -> DataFrame:
+    numbered = with_sequence_numbers(spark, unique, ["ad_ref", "seen_at", "sighting_id"], staging_path)
     paired = with_previous(numbered, ["ad_ref"], ["seen_at"])
     gap = F.expr(f"INTERVAL {int(gap_hours)} HOURS")
     starts = paired.withColumn(
@@ -144,6 +154,34 @@ def ad_sessions(spark: SparkSession, sightings: DataFrame, gap_hours: int = 168,
     return periods.select("ad_ref", "session_start", "session_end", "sightings")
 
 
+def ad_sessions(spark: SparkSession, sightings: DataFrame, gap_hours: int = 168,
+                staging_path: str | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Listing periods per ad: a sighting at least ``gap_hours`` after the previous one starts a new period.
+
+    Ordinary ads use one window per ad (previous sighting, then a running count
+    of period starts).  Ads with more than ``hot_rows`` sightings are
+    numbered by a distributed sort, paired with their predecessor by an
+    equi-join, and their period starts counted with a blocked prefix sum, so
+    no window holds more than a fixed block of rows.
+    """
+    unique = first_deliveries(sightings).select("ad_ref", "seen_at", "sighting_id")
+    ordinary, hot = split_hot_groups(unique, ["ad_ref"], hot_rows)
+    by_ad = Window.partitionBy("ad_ref").orderBy("seen_at", "sighting_id")
+    gap = F.expr(f"INTERVAL {int(gap_hours)} HOURS")
+    prev = F.lag("seen_at").over(by_ad)
+    marked = ordinary.withColumn("_start", (prev.isNull() | (F.col("seen_at") >= prev + gap)).cast("int"))
+    numbered = marked.withColumn("_period", F.sum("_start").over(by_ad.rowsBetween(Window.unboundedPreceding, 0)))
+    windows = numbered.groupBy("ad_ref", "_period").agg(
+        F.min("seen_at").alias("session_start"),
+        F.max("seen_at").alias("session_end"),
+        F.count(F.lit(1)).alias("sightings"),
+    ).select("ad_ref", "session_start", "session_end", "sightings")
+    if hot is None:
+        return windows
+    return windows.unionByName(
+        _sessions_of_hot_ads(spark, hot, gap_hours, staging_path or scratch_path(spark, "sighting-order")))
+
+
 def approx_distinct_ads_per_day(sightings: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ distinct ad count per day of ``seen_at``; repeats do not matter."""
     return sightings.groupBy(F.to_date("seen_at").alias("seen_date")).agg(

@@ -87,3 +87,20 @@ def test_sessions_of_a_hot_ad_spanning_blocks(spark, tmp_path):
     assert got == want
     assert sorted(map(tuple, sighting_ops.ad_sessions(spark, df, staging_path=str(tmp_path / "t")).collect())) \
         == sorted(want)
+
+
+def test_hot_and_ordinary_paths_give_the_same_sessions_and_price_changes(spark, odd_dir, tmp_path):
+    import os
+
+    from autotrove.operators import sightings as sighting_ops
+    from autotrove.sources.listings import read_sightings
+
+    feed = read_sightings(spark, os.path.join(odd_dir, "listing_sightings.parquet"))
+    for name, run in (
+        ("sessions", lambda hot, path: sighting_ops.ad_sessions(spark, feed, staging_path=path, hot_rows=hot)),
+        ("changes", lambda hot, path: sighting_ops.ad_price_changes(spark, feed, staging_path=path, hot_rows=hot)),
+    ):
+        ordinary = sorted(map(tuple, run(10**9, str(tmp_path / f"{name}-a")).collect()))
+        # A threshold of 20 sends every busy ad through the sequence-number path.
+        mixed = sorted(map(tuple, run(20, str(tmp_path / f"{name}-b")).collect()))
+        assert ordinary == mixed, name
