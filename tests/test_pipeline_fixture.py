@@ -131,3 +131,22 @@ def test_raw_profiles_on_no_rows(spark):
     assert row.invalid_price_count is None and row.missing_brand is None and row.negative_duration is None
     numeric = profiling.profile_numeric(empty).first()
     assert numeric.total_rows == 0 and numeric.min_price is None and numeric.avg_price is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from autotrove.plans import jobs
+
+    def snapshot():
+        daily = sorted(map(tuple, jobs.daily_listing_supply(spark, sf001).collect()))
+        clean = sorted(map(tuple, jobs.clean_rows(spark, sf001).select(
+            "date_crawled", "date_created", "last_seen", "listing_days").collect()))
+        return daily, clean
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
