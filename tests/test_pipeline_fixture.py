@@ -136,9 +136,11 @@ def test_raw_profiles_on_no_rows(spark):
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     from autotrove.plans import jobs
 
+    from collections import Counter
+
     def snapshot():
-        daily = sorted(map(tuple, jobs.daily_listing_supply(spark, sf001).collect()))
-        clean = sorted(map(tuple, jobs.clean_rows(spark, sf001).select(
+        daily = Counter(map(tuple, jobs.daily_listing_supply(spark, sf001).collect()))
+        clean = Counter(map(tuple, jobs.clean_rows(spark, sf001).select(
             "date_crawled", "date_created", "last_seen", "listing_days").collect()))
         return daily, clean
 
