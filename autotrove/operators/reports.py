@@ -271,27 +271,37 @@ def pricing_matrix(opportunities: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def brand_scorecard(opportunities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Share, price level, exact median, liquidity and opportunities per brand."""
-    per_brand = opportunities.groupBy("brand").agg(
-        F.count(F.lit(1)).alias("total_listings"),
-        mean(F.col(PRICE)).alias("average_price"),
-        mean(F.col(DAYS)).alias("average_listing_days"),
-        count_where(_is_underpriced(rules)).alias("underpriced_count"),
-        count_where(F.col("inventory_speed_segment") == "Slow Moving").alias("_slow"),
+    """Share, price level, exact median, liquidity and opportunities per brand.
+
+    One pass: the listings are first counted per (brand, price in cents) with
+    their day sums and flag counts; every brand measure, the exact median
+    included, is then computed from those rows.  Sums of whole cents divided
+    by 100 equal the exact price sums, so the means are the exact means.
+    """
+    per_price = opportunities.groupBy("brand", cents(F.col(PRICE)).alias("c")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col(DAYS)).alias("days"),
+        F.count(F.when(_is_underpriced(rules), 1)).alias("under"),
+        F.count(F.when(F.col("inventory_speed_segment") == "Slow Moving", 1)).alias("slow"),
     )
-    shared = with_share(per_brand).where(F.col("brand").isNotNull())
-    counts = (
-        opportunities.where(F.col("brand").isNotNull())
-        .groupBy("brand", cents(F.col(PRICE)).alias("c"))
-        .agg(F.count(F.lit(1)).alias("w"))
+    per_brand = per_price.groupBy("brand").agg(
+        F.sum("n").alias("total_listings"),
+        F.sum(F.col("c").cast("decimal(38,0)") * F.col("n")).alias("_cents"),
+        F.sum("days").alias("_days"),
+        F.sum("under").alias("underpriced_count"),
+        F.sum("slow").alias("_slow"),
+        weighted_percentiles(F.col("c"), F.col("n"), [0.5])[0].alias("_median_cents"),
     )
-    medians = counts.groupBy("brand").agg(
-        (weighted_percentiles(F.col("c"), F.col("w"), [0.5])[0] / F.lit(100.0)).alias("median_price"))
-    return shared.join(medians, "brand", "left").select(
-        "brand", "total_listings", "listing_share_percent", "average_price", "median_price",
-        "average_listing_days", "underpriced_count",
-        percent(F.col("underpriced_count"), F.col("total_listings")).alias("underpriced_share_percent"),
-        percent(F.col("_slow"), F.col("total_listings")).alias("slow_moving_share_percent"),
+    shared = with_share(per_brand).where(F.col("brand").isNotNull())
+    total = F.col("total_listings")
+    return shared.select(
+        "brand", "total_listings", "listing_share_percent",
+        ((F.col("_cents").cast("double") / F.lit(100.0)) / total.cast("double")).alias("average_price"),
+        (F.col("_median_cents") / F.lit(100.0)).alias("median_price"),
+        (F.col("_days").cast("double") / total.cast("double")).alias("average_listing_days"),
+        "underpriced_count",
+        percent(F.col("underpriced_count"), total).alias("underpriced_share_percent"),
+        percent(F.col("_slow"), total).alias("slow_moving_share_percent"),
     )
 
 
