@@ -95,3 +95,28 @@ def test_sighting_stream_dedups_and_upserts_ads_like_the_batch_jobs(spark, odd_d
     session_cols = ["ad_ref", "session_start", "session_end", "sightings"]
     assert _rows(stream_sightings.read_sessions(spark, root), session_cols) == _rows(
         sightings.ad_sessions(spark, batch_feed), session_cols)
+
+
+def test_alert_stream_restarts_and_equals_the_flagged_batch_rows(spark, odd_dir, out_dir):
+    from autotrove.operators import benchmarks
+
+    raw_path = os.path.join(odd_dir, "car_listings.parquet")
+    clean = clean_listing_rows(read_raw_listings(spark, raw_path))
+    peers_path = os.path.join(out_dir, "peers")
+    benchmarks.peer_price_percentiles(clean).write.parquet(peers_path)
+    peers = spark.read.parquet(peers_path)
+    src = os.path.join(out_dir, "raw")
+    paths = _split(raw_path, src, 3)
+    sink, ckpt = os.path.join(out_dir, "alerts"), os.path.join(out_dir, "ckpt")
+    for upto in (1, 3):
+        _publish(paths, upto)
+        stream_listings.run_to_completion(stream_listings.start_underpriced_alert_stream(
+            spark, src, peers, sink, ckpt, peer_rows=peers.count(), max_files_per_trigger=1))
+    cols = list(stream_listings.ALERT_COLUMNS)
+    keys = ["brand", "model", "registration_year"]
+    joined = clean.join(peers, keys, "left")
+    flagged = joined.where(
+        benchmarks.underpriced_flag(F.col("price"), F.col("model_price_p25")) == "Underpriced Opportunity")
+    batch = flagged.withColumn("discount_to_median_percent",
+                               benchmarks.discount_to_median(F.col("price"), F.col("model_price_median")))
+    assert _rows(spark.read.parquet(sink), cols) == _rows(batch, cols)
