@@ -265,3 +265,42 @@ FROM (SELECT count(*) AS n FROM car_listings GROUP BY {", ".join(RAW_LISTING_COL
 
 
 PROFILING_SQL = _reference_sql()
+
+
+def _cast_failures_sql() -> str:
+    from autotrove.operators.cleaning import _sql_decimal, _sql_double, _sql_int, _sql_timestamp
+
+    casts = {
+        "price": _sql_decimal, "yearOfRegistration": _sql_int, "monthOfRegistration": _sql_int,
+        "powerPS": _sql_int, "kilometer": _sql_int, "postalCode": _sql_int, "Lattitude": _sql_double,
+        "Longitude": _sql_double, "dateCrawled": _sql_timestamp, "dateCreated": _sql_timestamp,
+        "lastSeen": _sql_timestamp,
+    }
+    parts = []
+    for name, _ in CAST_COLUMNS:
+        blank = f"NULLIF(trim({name}, ' '), '') IS NULL"
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(*) AS total_rows, "
+            f"count(*) FILTER (WHERE {blank}) AS blank_count, "
+            f"count(*) FILTER (WHERE NOT ({blank}) AND ({casts[name](name)}) IS NULL) AS failed_count "
+            f"FROM car_listings")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _unmapped_codes_sql(rules: Rules = DEFAULT_RULES) -> str:
+    known = (
+        ("gearbox", [c for c, _ in rules.gearbox_labels]),
+        ("fuelType", [c for c, _ in rules.fuel_labels]),
+        ("notRepairedDamage", [c for c, _ in rules.damage_labels]),
+    )
+    parts = [
+        f"SELECT '{name}' AS column_name, NULLIF(trim({name}, ' '), '') AS raw_value, "
+        f"lower(trim({name}, ' ')) IN ({', '.join(repr(c) for c in codes)}) AS known FROM car_listings"
+        for name, codes in known
+    ]
+    return (f"SELECT column_name, raw_value, count(*) AS row_count FROM ({' UNION ALL '.join(parts)}) v "
+            "WHERE raw_value IS NOT NULL AND NOT known GROUP BY column_name, raw_value")
+
+
+PROFILING_SQL["raw_cast_failures"] = _cast_failures_sql()
+PROFILING_SQL["unmapped_label_codes"] = _unmapped_codes_sql()

@@ -36,3 +36,11 @@ def require_unique(report: DataFrame) -> DataFrame:
         names = ", ".join(f"{r['table_name']} ({r['duplicate_keys']} repeated keys)" for r in bad)
         raise DuplicateKeyError(f"unique key violated: {names}")
     return report
+
+
+def key_check_sql(relation: str, keys: Sequence[str], table_name: str) -> str:
+    """The same check as standalone SQL over ``relation`` (NULL key parts compare equal in GROUP BY)."""
+    cols = ", ".join(keys)
+    return (f"SELECT '{table_name}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_rows, "
+            f"count(*) AS distinct_keys, count(*) FILTER (WHERE n > 1) AS duplicate_keys "
+            f"FROM (SELECT count(*) AS n FROM {relation} GROUP BY {cols}) k")

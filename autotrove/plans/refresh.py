@@ -99,3 +99,10 @@ def stored_table(spark: SparkSession, output_root: str, table: str) -> DataFrame
     if table == OPPORTUNITIES_TABLE:
         df = df.select(*[F.col(c) for c in OPPORTUNITY_COLUMNS])
     return df
+
+
+# Row counts of the three tables, over the ``clean``, ``peers`` and ``opps``
+# relations of ``benchmarks.with_opportunities``.
+TABLE_COUNTS_SQL = f"""SELECT '{CLEAN_TABLE}' AS table_name, count(*) AS row_count FROM clean
+UNION ALL SELECT '{PEERS_TABLE}', count(*) FROM peers
+UNION ALL SELECT '{OPPORTUNITIES_TABLE}', count(*) FROM opps"""
