@@ -205,7 +205,8 @@ def peer_group_backoff(clean: DataFrame, min_size: int = 5, rules: Rules = DEFAU
     )
 
 
-def peer_price_rank(opportunities: DataFrame, keys: Sequence[str] = ("brand", "model", "registration_year")) -> DataFrame:
+def peer_price_rank(opportunities: DataFrame,
+                    keys: Sequence[str] = ("brand", "model", "registration_year")) -> DataFrame:
     """Relative price position in the peer group: rows strictly cheaper / (size - 1).
 
     The running counts are computed over distinct (group, price) pairs, so the

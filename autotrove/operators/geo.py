@@ -49,6 +49,7 @@ def geo_activity(clean: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
 
 
 def postal_code_coverage(clean: DataFrame, areas: DataFrame) -> DataFrame:
+    """One row: listings, listings with a postal code, matched listings and distinct unmatched codes."""
     joined = join_areas(clean.select("postal_code"), areas)
     unmatched = F.when(F.col("postal_code").isNotNull() & F.col("area_code").isNull(), F.col("postal_code"))
     return joined.agg(
@@ -72,6 +73,7 @@ def state_supply(opportunities: DataFrame, areas: DataFrame,
 
 
 def coordinate_backfill(clean: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each listing's own coordinates, else its postal area's centroid, with the source used."""
     joined = join_areas(clean.select("listing_id", "postal_code", "latitude", "longitude"), areas)
     own = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     area = F.col("area_latitude").isNotNull() & F.col("area_longitude").isNotNull()

@@ -91,6 +91,7 @@ def date_issues() -> list[Column]:
 
 
 def profile_numeric(raw: DataFrame) -> DataFrame:
+    """One row: counts, distinct raw titles, and ranges and means of price, year, mileage and power."""
     return raw.agg(_total(), *numeric_profile_measures())
 
 
@@ -100,22 +101,27 @@ def approx_distinct_listing_names(raw: DataFrame, rsd: float = 0.005) -> DataFra
 
 
 def profile_invalid_price(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows whose price is missing, unreadable or outside the valid range."""
     return raw.agg(_total(), invalid_price(rules))
 
 
 def profile_invalid_year(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows whose registration year is missing, unreadable or outside the valid range."""
     return raw.agg(_total(), invalid_year(rules))
 
 
 def profile_invalid_power(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows whose power is missing, unreadable or outside the valid range."""
     return raw.agg(_total(), invalid_power(rules))
 
 
 def profile_missing_categories(raw: DataFrame) -> DataFrame:
+    """Rows missing each of six categorical attributes (NULL, empty or only spaces)."""
     return raw.agg(_total(), *missing_categories())
 
 
 def profile_date_issues(raw: DataFrame) -> DataFrame:
+    """Rows with an unusable creation or last-seen time, and rows last seen before the creation day."""
     return raw.agg(_total(), *date_issues())
 
 

@@ -50,6 +50,7 @@ def with_share(grouped: DataFrame, count_col: str = "total_listings",
 # --- clean-table reports -------------------------------------------------------
 
 def market_overview(clean: DataFrame) -> DataFrame:
+    """One row: listing count and exact mean price, mileage (non-NULL only), vehicle age and listing days."""
     return clean.agg(
         F.count(F.lit(1)).alias("total_listings"),
         mean(F.col(PRICE)).alias("average_price"),
@@ -81,17 +82,20 @@ def approx_median_price(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def top_brands(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ten brands with most listings (NULL brand skipped), ties by brand name, with mean price and days."""
     grouped = grouped_measures(clean.where(F.col("brand").isNotNull()), "brand")
     return grouped.orderBy(F.desc("total_listings"), F.asc("brand")).limit(rules.top_k)
 
 
 def top_models(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ten brand/model pairs with most listings (both present), ties by brand then model."""
     present = clean.where(F.col("brand").isNotNull() & F.col("model").isNotNull())
     grouped = grouped_measures(present, "brand", "model")
     return grouped.orderBy(F.desc("total_listings"), "brand", "model").limit(rules.top_k)
 
 
 def price_by_vehicle_age(clean: DataFrame) -> DataFrame:
+    """Depreciation curve: listing count and mean price per vehicle age, youngest first."""
     return (
         clean.groupBy("vehicle_age")
         .agg(F.count(F.lit(1)).alias("total_listings"), mean(F.col(PRICE)).alias("average_price"))
@@ -100,6 +104,7 @@ def price_by_vehicle_age(clean: DataFrame) -> DataFrame:
 
 
 def price_by_mileage_band(clean: DataFrame) -> DataFrame:
+    """Listing count and mean price per mileage band, in band order."""
     return (
         clean.groupBy("mileage_band")
         .agg(
@@ -136,6 +141,7 @@ def gearbox_premium(clean: DataFrame) -> DataFrame:
 
 
 def inventory_speed_share(clean: DataFrame) -> DataFrame:
+    """Per speed segment: count, percentage of all listings, mean price and days; largest first."""
     grouped = grouped_measures(clean, "inventory_speed_segment")
     return with_share(grouped).select(
         "inventory_speed_segment", "total_listings", "listing_share_percent",
@@ -158,16 +164,19 @@ def _model_liquidity(clean: DataFrame, rules: Rules) -> DataFrame:
 
 
 def slowest_models(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Among pairs with enough listings, the ten with the highest mean listing days."""
     return _model_liquidity(clean, rules).orderBy(
         F.desc("average_listing_days"), "brand", "model").limit(rules.top_k)
 
 
 def fastest_models(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Among pairs with enough listings, the ten with the lowest mean listing days."""
     return _model_liquidity(clean, rules).orderBy(
         F.asc("average_listing_days"), "brand", "model").limit(rules.top_k)
 
 
 def clean_summary(clean: DataFrame) -> DataFrame:
+    """Validation row: count and the ranges of price, year, power, age and listing days after cleaning."""
     return clean.agg(
         F.count(F.lit(1)).alias("clean_total_rows"),
         F.min("price").alias("min_price"),
@@ -186,23 +195,28 @@ def clean_summary(clean: DataFrame) -> DataFrame:
 
 
 def brand_market_share(clean: DataFrame) -> DataFrame:
+    """Listing count and percentage share per brand; NULL brand is its own group."""
     grouped = clean.groupBy("brand").agg(F.count(F.lit(1)).alias("total_listings"))
     return with_share(grouped)
 
 
 def price_by_power_band(clean: DataFrame) -> DataFrame:
+    """Standard measures per power band."""
     return grouped_measures(clean, "power_band")
 
 
 def price_by_fuel_type(clean: DataFrame) -> DataFrame:
+    """Standard measures per standardised fuel type (unmapped codes are their own groups)."""
     return grouped_measures(clean, "fuel_type")
 
 
 def inventory_risk_summary(clean: DataFrame) -> DataFrame:
+    """Standard measures per inventory risk segment."""
     return grouped_measures(clean, "inventory_risk_segment")
 
 
 def abtest_summary(clean: DataFrame) -> DataFrame:
+    """Standard measures per experiment group of the site (descriptive only)."""
     return grouped_measures(clean, "abtest")
 
 
@@ -229,10 +243,12 @@ def _is_underpriced(rules: Rules) -> Column:
 
 
 def flag_summary(opportunities: DataFrame) -> DataFrame:
+    """Standard measures for underpriced and normal listings."""
     return grouped_measures(opportunities, "underpriced_flag")
 
 
 def opportunity_totals(opportunities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row: listing count, underpriced count (NULL on no rows), mean price and days."""
     return opportunities.agg(
         F.count(F.lit(1)).alias("total_clean_rows"),
         count_where(_is_underpriced(rules)).alias("underpriced_count"),
@@ -242,6 +258,7 @@ def opportunity_totals(opportunities: DataFrame, rules: Rules = DEFAULT_RULES) -
 
 
 def missing_benchmark_count(opportunities: DataFrame) -> DataFrame:
+    """Number of listings without a peer benchmark (those lacking brand or model)."""
     return opportunities.agg(
         F.count(F.when(F.col("model_price_median").isNull(), F.lit(1))).alias(
             "listings_without_percentile_benchmark")
@@ -249,6 +266,7 @@ def missing_benchmark_count(opportunities: DataFrame) -> DataFrame:
 
 
 def underpriced_share(opportunities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Underpriced count and its percentage of all listings (NULL on no rows)."""
     totals = opportunities.agg(
         count_where(_is_underpriced(rules)).alias("underpriced_count"),
         F.count(F.lit(1)).alias("_n"),
@@ -313,7 +331,8 @@ def _avg(col: str) -> str:
     return f"CAST(sum({col}) AS DOUBLE) / NULLIF(count({col}), 0)"
 
 
-_MEASURES = f"count(*) AS total_listings, {_avg('price')} AS average_price, {_avg('listing_days')} AS average_listing_days"
+_MEASURES = (f"count(*) AS total_listings, {_avg('price')} AS average_price, "
+             f"{_avg('listing_days')} AS average_listing_days")
 
 
 def _grouped_sql(key: str, source: str = "clean") -> str:

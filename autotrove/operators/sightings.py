@@ -56,6 +56,7 @@ def first_deliveries(sightings: DataFrame) -> DataFrame:
 
 
 def sightings_per_hour(sightings: DataFrame) -> DataFrame:
+    """Sightings and distinct ads per hour of seen_at, after de-duplication."""
     unique = first_deliveries(sightings)
     hourly = unique.groupBy(F.window("seen_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("sightings"), F.count_distinct("ad_ref").alias("distinct_ads"))
@@ -86,10 +87,12 @@ def ad_state(unique_sightings: DataFrame) -> DataFrame:
 
 
 def ad_state_upsert(sightings: DataFrame) -> DataFrame:
+    """The current state of every ad from the de-duplicated feed."""
     return ad_state(first_deliveries(sightings))
 
 
 def ad_durations(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """First and last sighting per ad, calendar days between them and the speed segment."""
     spans = first_deliveries(sightings).groupBy("ad_ref").agg(
         F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
     days = F.datediff(F.col("last_seen"), F.col("first_seen"))
@@ -98,6 +101,7 @@ def ad_durations(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def price_drop_ads(sightings: DataFrame) -> DataFrame:
+    """Ads whose last asking price is below their first, with the drop in percent."""
     price = parse_price(F.col("price_text"))
     ends = first_deliveries(sightings).groupBy("ad_ref").agg(
         _first_by_order(price).alias("first_price"),
