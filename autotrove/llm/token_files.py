@@ -34,6 +34,9 @@ WRITTEN = "path string, first_id long, n_tokens long"
 # Pieces whose ids a worker remembers; rarer ones are encoded again.
 REMEMBERED = 400_000
 
+# Signs that may follow a word; an apostrophe is none, since it can begin an ending.
+TAIL_SIGNS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
+
 # A null document id is stored as the least long.
 NO_ID = -(1 << 63)
 
@@ -43,22 +46,35 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return Tokenizer.from_file(path), {}
 
 
+def _word_and_tail(piece: str) -> tuple[str, str]:
+    """A word apart from the signs after it, which these tokenizers encode apart, so that each word is encoded once."""
+    word = piece.rstrip(TAIL_SIGNS)
+    if not word.isalpha():
+        return piece, ""
+    return word.lower() if word.isascii() else word, piece[len(word):]
+
+
 def token_ids(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """(ids of all texts, each followed by ``end_id``; number of ids of each text)
 
-    For tokenizers that drop white space and never join what it separates, as
-    the word-level ones do: each distinct piece between white space is encoded once.
+    For tokenizers that ignore case, drop white space and never join what it
+    separates, nor a word and the signs after it: each distinct word is encoded once.
     """
     model, known = _tokenizer(tokenizer)
     split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = split.flatten().dictionary_encode()
     pieces = coded.dictionary.to_pylist()
-    new = [p for p in pieces if p not in known]
+    parts = list(map(_word_and_tail, pieces))
+    new = list(dict.fromkeys(x for pair in parts for x in pair if x not in known))
     fresh: dict[str, bytes] = {}
     for i in range(0, len(new), 20_000):
         some = new[i:i + 20_000]
         fresh.update(zip(some, (np.array(e.ids, np.uint32).tobytes() for e in model.encode_batch(some, add_special_tokens=False))))
-    ids = [known[p] if p in known else fresh[p] for p in pieces]
+
+    def get(part: str) -> bytes:
+        return known[part] if part in known else fresh[part]
+
+    ids = [get(word) + get(tail) if tail else get(word) for word, tail in parts]
     for piece in new[:max(0, REMEMBERED - len(known))]:
         known[piece] = fresh[piece]
     flat = np.frombuffer(b"".join(ids), np.uint32)
