@@ -118,14 +118,16 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOL
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = []
-        for part in slices(batch, "text_a", 4 << 20):
-            x, at_x = word_hashes(part.column("text_a"))
-            y, at_y = word_hashes(part.column("text_b"))
-            for i in range(part.num_rows):
-                sides = (x[at_x[i]:at_x[i + 1]], y[at_y[i]:at_y[i + 1]])
-                kept.append(aligned_similarity(*(label_occurrences(shingles(w, SHINGLE_WORDS)) for w in sides)) > 0)
-        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+        for part in slices(batch, "text_a", 16 << 20):
+            # A text that takes part in many pairs is read once.
+            ids = np.concatenate([part.column(c).to_numpy() for c in ("a", "b")])
+            _, first, nth = np.unique(ids, return_index=True, return_inverse=True)
+            texts = pa.concat_arrays([part.column("text_a"), part.column("text_b")]).take(pa.array(first))
+            words, at = word_hashes(texts)
+            own = [label_occurrences(shingles(words[x:y], SHINGLE_WORDS)) for x, y in zip(at[:-1], at[1:])]
+            n = part.num_rows
+            kept = [aligned_similarity(own[x], own[y]) > 0 for x, y in zip(nth[:n], nth[n:])]
+            yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
 def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
