@@ -51,7 +51,7 @@ def _hits(table: np.ndarray | None):
         for batch in batches:
             for part in slices(batch, "text"):
                 words, at = word_hashes(part.column("text"))
-                short = np.concatenate([np.zeros(_REACH, np.uint32), words.astype(np.uint32), np.zeros(_REACH, np.uint32)])
+                short = np.concatenate([np.zeros(_REACH, np.uint32), words.astype(np.uint32), np.zeros(_REACH + 1, np.uint32)])
                 windows = np.lib.stride_tricks.sliding_window_view(short, _WIDTH)
                 row = np.repeat(np.arange(part.num_rows), np.diff(at))
                 ids = part.column("id")
