@@ -29,13 +29,13 @@ def unique_key_check(df: DataFrame, keys: Sequence[str], table_name: str) -> Dat
 
 
 def require_unique(report: DataFrame) -> DataFrame:
-    """Raise :class:`DuplicateKeyError` when any checked table has a repeated key."""
+    """The report, computed once; raises :class:`DuplicateKeyError` when any checked table has a repeated key."""
     rows = report.collect()  # one row per checked table
     bad = [r for r in rows if r["duplicate_keys"] > 0]
     if bad:
         names = ", ".join(f"{r['table_name']} ({r['duplicate_keys']} repeated keys)" for r in bad)
         raise DuplicateKeyError(f"unique key violated: {names}")
-    return report
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def key_check_sql(relation: str, keys: Sequence[str], table_name: str) -> str:

@@ -30,7 +30,7 @@ from autotrove.session import scratch_path
 SIGHTING_COLUMNS = ("sighting_id", "ad_ref", "seen_at", "received_at", "price_text", "status", "http_status")
 
 # Asking price text: optional 'VB' (negotiable) before and a euro sign after the digits.
-PRICE_TEXT = r"^(VB)? *([0-9]+) *(€)?$"
+PRICE_TEXT = r"^(VB)? *([0-9]+) *(€)?\z"
 
 
 def parse_price(text: Column) -> Column:

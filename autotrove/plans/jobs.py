@@ -75,16 +75,24 @@ def raw_listings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_listings_in(spark, data_dir)
 
 
-def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numbered_clean(spark, data_dir)
+def clean_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the clean listings under ``target`` and return them; a repeated id fails the run and keeps the earlier version."""
+    return tables.keyed_table(spark, numbered_clean(spark, data_dir), target or scratch_path(spark, CLEAN_TABLE),
+                              CLEAN_TABLE, ["listing_id"])
 
 
-def peer_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return benchmarks.peer_price_percentiles(clean_rows(spark, data_dir))
+def peer_price_percentiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the peer benchmarks under ``target`` and return them; a repeated peer key fails the run."""
+    return tables.keyed_table(spark, benchmarks.peer_price_percentiles(clean_rows(spark, data_dir)),
+                              target or scratch_path(spark, PEERS_TABLE), PEERS_TABLE, DEFAULT_RULES.peer_keys)
 
 
-def procurement_opportunity_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numbered_opportunities(spark, data_dir)
+def procurement_opportunity_list(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the opportunity list under ``target``, laid out by flag and peer key, and return it; a repeated id fails the run."""
+    rows = numbered_opportunities(spark, data_dir)
+    laid_out = tables.clustered_layout(rows, ["underpriced_flag"], [*DEFAULT_RULES.peer_keys, "listing_id"])
+    return tables.keyed_table(spark, laid_out, target or scratch_path(spark, OPPORTUNITIES_TABLE), OPPORTUNITIES_TABLE,
+                              ["listing_id"], partition_by=["underpriced_flag"])
 
 
 def listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +121,7 @@ def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = numbered_clean(spark, data_dir)
     peers = benchmarks.peer_price_percentiles(clean)
     opps = benchmarks.procurement_opportunity_list(clean, peers)
-    return (
+    return quality.require_unique(
         quality.unique_key_check(clean, ["listing_id"], CLEAN_TABLE)
         .unionByName(quality.unique_key_check(peers, list(DEFAULT_RULES.peer_keys), PEERS_TABLE))
         .unionByName(quality.unique_key_check(opps, ["listing_id"], OPPORTUNITIES_TABLE))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from autotrove.schemas import (
     POSTAL_AREA_SCHEMA,
-    RAW_LISTING_COLUMNS,
     RAW_LISTING_SCHEMA,
     SIGHTING_SCHEMA,
 )
@@ -22,18 +21,9 @@ SIGHTINGS_TABLE = "listing_sightings"
 POSTAL_AREAS_TABLE = "postal_areas"
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has task slots.
-
-    A large file stored as a single row group is read by one task, and every
-    per-row expression after it then runs on one core.  Only in that case the
-    rows are redistributed round-robin; a normal multi-file input already has
-    at least as many splits as slots and is returned unchanged (no shuffle).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+# Reading options of headered CSV files: quotes are doubled inside quoted fields, which may span lines.  An empty
+# field is NULL and a quoted empty one the empty string; a null marker that no text contains keeps them apart.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def _conform(df: DataFrame, schema) -> DataFrame:
@@ -43,32 +33,24 @@ def _conform(df: DataFrame, schema) -> DataFrame:
 def read_raw_listings(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Read the 21 raw listing columns as text, unchanged.
 
-    ``fmt`` is ``"parquet"`` (a file or folder), ``"csv"`` (headered files; the
-    declared text schema is applied, nothing is inferred, and empty fields stay
-    empty strings) or ``"table"`` (a catalog table name).
+    ``fmt`` is ``"parquet"`` (a file or folder), ``"csv"`` (headered files
+    with their columns in any order; see ``CSV_OPTIONS``) or ``"table"`` (a catalog
+    table name; typed columns are written out as text).
     """
     if fmt == "table":
         df = spark.read.table(source)
     elif fmt == "csv":
-        df = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("enforceSchema", False)
-            .option("emptyValue", "")
-            .option("mode", "PERMISSIVE")
-            .schema(RAW_LISTING_SCHEMA)
-            .csv(source)
-        )
+        df = spark.read.options(**CSV_OPTIONS).csv(source)
     elif fmt == "parquet":
         df = spark.read.schema(RAW_LISTING_SCHEMA).parquet(source)
     else:
         raise ValueError(f"unknown raw listing format: {fmt}")
-    return spread_narrow_scan(df.select(*RAW_LISTING_COLUMNS))
+    return _conform(df, RAW_LISTING_SCHEMA)
 
 
 def read_sightings(spark: SparkSession, source: str) -> DataFrame:
     """Read the crawler's sighting feed with its declared schema."""
-    return spread_narrow_scan(_conform(spark.read.parquet(source), SIGHTING_SCHEMA))
+    return _conform(spark.read.parquet(source), SIGHTING_SCHEMA)
 
 
 def read_postal_areas(spark: SparkSession, source: str) -> DataFrame:

@@ -24,6 +24,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autotrove.operators.quality import require_unique, unique_key_check
+
 COMMITS = "_commits"
 VERSIONS = "versions"
 
@@ -99,6 +101,15 @@ def materialize_table(spark: SparkSession, df: DataFrame, target: str, table: st
     return read_current(spark, target, table)
 
 
+def keyed_table(spark: SparkSession, df: DataFrame, target: str, table: str, keys: Sequence[str],
+                partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table under folder ``target`` and read it back, unless a value of ``keys`` repeats:
+    that raises an error, and readers keep the earlier version."""
+    write_version(spark, target, {table: df}, partition_by={table: partition_by},
+                  checks=lambda stored: require_unique(unique_key_check(stored[table], keys, table)))
+    return read_current(spark, target, table).select(*df.columns)
+
+
 def materialize_catalog_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
     """Replace a named catalog table atomically: write a new version folder under
     ``root``, then repoint the table's location in one metastore update."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from autotrove.schemas import RAW_LISTING_COLUMNS, RAW_LISTING_SCHEMA, SIGHTING_SCHEMA
+from autotrove.sources.listings import CSV_OPTIONS
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -24,7 +25,7 @@ def read_raw_listing_stream(spark: SparkSession, source: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        df = reader.option("header", True).csv(stream_path(spark, source))
+        df = reader.options(**CSV_OPTIONS).csv(stream_path(spark, source))
     else:
         df = reader.parquet(stream_path(spark, source))
     return df.select(*RAW_LISTING_COLUMNS)
