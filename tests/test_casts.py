@@ -75,3 +75,9 @@ def test_model_key_treats_null_as_empty(spark):
     df = spark.createDataFrame([("audi", None), (None, None), ("vw", "golf")], "b string, m string")
     got = [r[0] for r in df.select(joined_key(F.col("b"), F.col("m"))).collect()]
     assert got == ["audi | ", " | ", "vw | golf"]
+
+
+def test_a_trailing_line_end_is_no_number(spark):
+    row = spark.createDataFrame([("2004\n", "12.5\n", "2016-03-05 10:00:00\n")], "i string, d string, t string").select(
+        to_integer(F.col("i")), to_decimal(F.col("d")), to_timestamp_seconds(F.col("t"))).first()
+    assert tuple(row) == (None, None, None)

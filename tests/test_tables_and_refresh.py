@@ -13,6 +13,7 @@ from autotrove.plans.refresh import (
     refresh_listing_tables,
     stored_table,
 )
+from autotrove.schemas import RAW_LISTING_COLUMNS
 from autotrove.sources import tables
 from autotrove.sources.listings import read_raw_listings
 
@@ -77,3 +78,14 @@ def test_catalog_table_is_replaced_by_repointing_its_location(spark, out_dir):
     assert second.count() == 7
     assert spark.read.table(name).count() == 7
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_csv_fields_are_read_exactly(spark, out_dir):
+    """Doubled quotes, a line break, NULL apart from the empty string, and columns in another order."""
+    columns = RAW_LISTING_COLUMNS[::-1]
+    fields = {"name": '"Golf ""GTI""\ntop"', "price": '""', "model": ""}
+    path = os.path.join(out_dir, "listings.csv")
+    with open(path, "w") as out:
+        out.write(",".join(columns) + "\n" + ",".join(fields.get(c, "x") for c in columns) + "\n")
+    rows = read_raw_listings(spark, path, "csv").select("name", "price", "model", "brand").collect()
+    assert [tuple(r) for r in rows] == [('Golf "GTI"\ntop', "", None, "x")]
