@@ -22,7 +22,7 @@ def _jobs() -> dict:
     return {
         name: fn for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
@@ -52,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
         from autotrove.plans.incremental import merge_delivery
         from autotrove.sources.listings import read_raw_listings
 
-        merge_delivery(spark, args.out, read_raw_listings(spark, args.raw, args.format)).show(truncate=False)
+        merge_delivery(spark, args.out, read_raw_listings(spark, args.raw, args.format),
+                       delivery_id=args.raw).show(truncate=False)
     else:
         from autotrove.sources.tables import materialize_table
 

@@ -94,6 +94,28 @@ def validity_condition(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> Column
     )
 
 
+def rejected_listings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every raw row that the cleaning drops, unchanged, with the names of the rules that it breaks."""
+    checked = raw.select("*", F.struct(*typed_listing_columns(raw)).alias("_typed"))
+
+    def typed(column: str) -> Column:
+        return F.col(f"_typed.{column}")
+
+    def outside(column: str, bounds) -> Column:
+        return ~F.coalesce(typed(column).between(*bounds), F.lit(False))
+
+    broken = {
+        "price": outside("price", rules.price_range),
+        "registration_year": outside("registration_year", rules.year_range),
+        "power_ps": outside("power_ps", rules.power_range),
+        "date_created": typed("date_created").isNull(),
+        "last_seen": typed("last_seen").isNull(),
+        "listing_days": listing_days(typed("date_created"), typed("last_seen")) < 0,
+    }
+    reasons = F.concat_ws(",", *[F.when(condition, F.lit(name)) for name, condition in broken.items()])
+    return checked.select(*raw.columns, reasons.alias("reasons")).where("reasons <> ''")
+
+
 def mileage_band(km: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return band(km, [(edge, label) for edge, label, _ in rules.mileage_bands], rules.top_mileage_band[0])
 
@@ -313,6 +335,11 @@ SELECT CAST(row_number() OVER (ORDER BY {', '.join(f'{c} ASC NULLS FIRST' for c
 FROM ({CLEAN_ROWS_SQL}) rows"""
 
 
+# Links from ads to listings, cleaned like the listing columns that they name.
+LISTING_LINKS_SQL = f"""SELECT DISTINCT ad_ref, {_sql_timestamp('dateCrawled')} AS date_crawled,
+  {_sql_blank('name')} AS name, {_sql_int('postalCode')} AS postal_code FROM listing_ads"""
+
+
 def with_clean(select_sql: str, numbered: bool = False) -> str:
     """Prefix a query with a ``clean`` relation built by the reference SQL."""
     return f"WITH clean AS ({CLEAN_LISTINGS_SQL if numbered else CLEAN_ROWS_SQL})\n{select_sql}"

@@ -47,78 +47,3 @@ def with_sequence_numbers(spark: SparkSession, df: DataFrame, order: Sequence[Co
     local = F.col("_pos").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
     numbered = staged.join(offsets, "_part", "inner")
     return numbered.withColumn("_seq", (F.col("_offset") + local).cast("bigint")).drop("_part", "_pos", "_offset")
-
-
-def with_previous(numbered: DataFrame, group: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Attach ``prev_<c>`` for each ``carry`` column from the row at ``_seq - 1``,
-    when that row belongs to the same ``group``; NULL otherwise.
-
-    The lookup is an equi-join on the unique sequence number, so it is evenly
-    spread however many rows one group holds.
-    """
-    prev = numbered.select(
-        (F.col("_seq") + F.lit(1)).alias("_seq"),
-        *[F.col(g).alias(f"_prev_group_{g}") for g in group],
-        *[F.col(c).alias(f"_prev_{c}") for c in carry],
-    )
-    joined = numbered.join(prev, "_seq", "left")
-    same = F.lit(True)
-    for g in group:
-        same = same & F.col(f"_prev_group_{g}").eqNullSafe(F.col(g))
-    out = joined.select(
-        *numbered.columns,
-        *[F.when(same, F.col(f"_prev_{c}")).alias(f"prev_{c}") for c in carry],
-    )
-    return out
-
-
-# Largest block-offset table (one row per block of the sequence) that is broadcast.
-BROADCAST_BLOCKS_LIMIT = 200_000
-
-
-def with_running_count(numbered: DataFrame, flag: str, block_rows: int = 1 << 20) -> DataFrame:
-    """Add ``_running``: how many rows up to and including this one (in ``_seq`` order) have ``flag``.
-
-    A blocked prefix sum: the sequence is cut into blocks of ``block_rows``
-    consecutive numbers, each block counts its flags (one small row per block),
-    the block offsets come from those counts, and the running count inside a
-    block is a window over that block alone.  No window ever holds more than
-    ``block_rows`` rows, however the flags or groups are distributed.
-    """
-    marks = F.col(flag).cast("long")
-    blocked = numbered.withColumn("_block", F.floor(F.col("_seq") / F.lit(block_rows)))
-    per_block = blocked.groupBy("_block").agg(F.sum(marks).alias("_marks"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select("_block", F.coalesce(F.sum("_marks").over(before), F.lit(0)).alias("_block_offset"))
-    if per_block.count() <= BROADCAST_BLOCKS_LIMIT:
-        offsets = F.broadcast(offsets)
-    within = Window.partitionBy("_block").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
-    joined = blocked.join(offsets, "_block", "inner")
-    running = (F.col("_block_offset") + F.sum(marks).over(within)).alias("_running")
-    return joined.select(*numbered.columns, running)
-
-
-# A group with more rows than this is processed by the sequence-number path.
-HOT_GROUP_ROWS = 5_000_000
-BROADCAST_HOT_KEYS_LIMIT = 100_000
-
-
-def split_hot_groups(df: DataFrame, keys: Sequence[str], threshold: int = HOT_GROUP_ROWS
-                     ) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into (ordinary groups, hot groups); hot is None when no group exceeds ``threshold``.
-
-    One map-side-combined count per group finds the hot keys.  There are at
-    most ``rows / threshold`` of them, so the key list is small by
-    construction; it is broadcast when under the limit.
-    """
-    keys = list(keys)
-    hot_keys = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > threshold).select(*keys)
-    )
-    n_hot = hot_keys.count()
-    if n_hot == 0:
-        return df, None
-    if n_hot <= BROADCAST_HOT_KEYS_LIMIT:
-        hot_keys = F.broadcast(hot_keys)
-    return df.join(hot_keys, keys, "left_anti"), df.join(hot_keys, keys, "left_semi")

@@ -4,28 +4,18 @@ Every job starts from one row per ``sighting_id`` (repeated deliveries carry
 the same content; the earliest delivery is kept).  Per-ad results are
 aggregates that combine map-side (min, max, count, max of an ordered struct),
 so an ad with a huge number of sightings never lands whole in one task.
-Consecutive-sighting comparisons and listing periods use per-ad windows for
-ordinary ads; ads above a row threshold (found by one count per ad, so their
-number is bounded) take a path of sequence numbers from a distributed sort,
-an equi-join on the previous position and a blocked prefix sum.
+Consecutive sightings are compared within each hour of an ad, so a busy ad is
+spread over as many groups as it was seen in hours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autotrove.functions.casts import strip_spaces
 from autotrove.operators.cleaning import inventory_speed_segment
-from autotrove.operators.sequence import (
-    HOT_GROUP_ROWS,
-    split_hot_groups,
-    with_previous,
-    with_running_count,
-    with_sequence_numbers,
-)
 from autotrove.rules import DEFAULT_RULES, Rules
-from autotrove.session import scratch_path
 
 SIGHTING_COLUMNS = ("sighting_id", "ad_ref", "seen_at", "received_at", "price_text", "status", "http_status")
 
@@ -113,77 +103,71 @@ def price_drop_ads(sightings: DataFrame) -> DataFrame:
     return dropped.select("ad_ref", "first_price", "last_price", drop.cast("double").alias("drop_percent"))
 
 
-def _price_change_rows(paired: DataFrame) -> DataFrame:
-    changed = paired.where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
-    change = F.try_divide((F.col("price") - F.col("prev_price")) * F.lit(100), F.col("prev_price"))
-    return changed.select("sighting_id", "ad_ref", "seen_at", F.col("prev_price").alias("previous_price"),
-                          F.col("price").alias("new_price"), change.cast("double").alias("change_percent"))
-
-
-def ad_price_changes(spark: SparkSession, sightings: DataFrame, staging_path: str | None = None,
-                     hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Every change of price between consecutive priced sightings of an ad.
-
-    Ordinary ads take their previous price from a window over the ad; ads with
-    more than ``hot_rows`` priced sightings are numbered by a distributed sort
-    and paired with an equi-join on the previous number instead, so no task
-    holds a whole hot ad.
-    """
-    priced = (
+def priced_sightings(sightings: DataFrame) -> DataFrame:
+    """The de-duplicated sightings whose price text parses, with that ``price``."""
+    return (
         first_deliveries(sightings)
         .select("sighting_id", "ad_ref", "seen_at", parse_price(F.col("price_text")).alias("price"))
         .where(F.col("price").isNotNull())
     )
-    ordinary, hot = split_hot_groups(priced, ["ad_ref"], hot_rows)
-    by_ad = Window.partitionBy("ad_ref").orderBy("seen_at", "sighting_id")
-    changes = _price_change_rows(ordinary.withColumn("prev_price", F.lag("price").over(by_ad)))
-    if hot is not None:
-        numbered = with_sequence_numbers(spark, hot, ["ad_ref", "seen_at", "sighting_id"],
-                                         staging_path or scratch_path(spark, "priced-sightings"))
-        changes = changes.unionByName(_price_change_rows(with_previous(numbered, ["ad_ref"], ["price"])))
-    return changes
-
-
-def _sessions_of_hot_ads(spark: SparkSession, unique: DataFrame, gap_hours: int, staging_path: str) -> DataFrame:
-    numbered = with_sequence_numbers(spark, unique, ["ad_ref", "seen_at", "sighting_id"], staging_path)
-    paired = with_previous(numbered, ["ad_ref"], ["seen_at"])
-    gap = F.expr(f"INTERVAL {int(gap_hours)} HOURS")
-    starts = paired.withColumn(
-        "_start", F.col("prev_seen_at").isNull() | (F.col("seen_at") >= F.col("prev_seen_at") + gap))
-    periods = with_running_count(starts, "_start").groupBy("ad_ref", "_running").agg(
-        F.min("seen_at").alias("session_start"),
-        F.max("seen_at").alias("session_end"),
-        F.count(F.lit(1)).alias("sightings"),
-    )
-    return periods.select("ad_ref", "session_start", "session_end", "sightings")
 
 
-def ad_sessions(spark: SparkSession, sightings: DataFrame, gap_hours: int = 168,
-                staging_path: str | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Listing periods per ad: a sighting at least ``gap_hours`` after the previous one starts a new period.
+def _hour_number(seen_at: Column) -> Column:
+    return F.unix_date(F.to_date(seen_at)) * F.lit(24) + F.hour(seen_at)
+
+
+def with_previous_sighting(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``previous_<column>`` from the same ad's row before, by seen_at, then sighting_id; NULL for its first.
 
-    Ordinary ads use one window per ad (previous sighting, then a running count
-    of period starts).  Ads with more than ``hot_rows`` sightings are
-    numbered by a distributed sort, paired with their predecessor by an
-    equi-join, and their period starts counted with a blocked prefix sum, so
-    no window holds more than a fixed block of rows.
+    The rows are ordered within each hour of an ad; the first of an hour takes
+    the last value of the ad's hour before.  So the largest group to sort is
+    one ad's hour, and one ad's hours, not its sightings, meet in one window.
     """
-    unique = first_deliveries(sightings).select("ad_ref", "seen_at", "sighting_id")
-    ordinary, hot = split_hot_groups(unique, ["ad_ref"], hot_rows)
-    by_ad = Window.partitionBy("ad_ref").orderBy("seen_at", "sighting_id")
-    gap = F.expr(f"INTERVAL {int(gap_hours)} HOURS")
-    prev = F.lag("seen_at").over(by_ad)
-    marked = ordinary.withColumn("_start", (prev.isNull() | (F.col("seen_at") >= prev + gap)).cast("int"))
-    numbered = marked.withColumn("_period", F.sum("_start").over(by_ad.rowsBetween(Window.unboundedPreceding, 0)))
-    windows = numbered.groupBy("ad_ref", "_period").agg(
+    order = ["seen_at", "sighting_id"]
+    hourly = rows.withColumn("_hour", _hour_number(F.col("seen_at")))
+    last = hourly.groupBy("ad_ref", "_hour").agg(F.max(F.struct(*order, column))[column].alias("_last"))
+    before = last.select("ad_ref", "_hour", F.lag("_last").over(
+        Window.partitionBy("ad_ref").orderBy("_hour")).alias("_before"))
+    in_hour = F.lag(column).over(Window.partitionBy("ad_ref", "_hour").orderBy(*order))
+    return hourly.join(before, ["ad_ref", "_hour"]).select(
+        *rows.columns, F.coalesce(in_hour, F.col("_before")).alias(f"previous_{column}"))
+
+
+def ad_price_changes(sightings: DataFrame) -> DataFrame:
+    """Every change of price between consecutive priced sightings of an ad."""
+    paired = with_previous_sighting(priced_sightings(sightings), "price")
+    changed = paired.where(F.col("price") != F.col("previous_price"))
+    change = F.try_divide((F.col("price") - F.col("previous_price")) * F.lit(100), F.col("previous_price"))
+    return changed.select("sighting_id", "ad_ref", "seen_at", "previous_price", F.col("price").alias("new_price"),
+                          change.cast("double").alias("change_percent"))
+
+
+def merge_sessions(parts: DataFrame, gap_hours: int) -> DataFrame:
+    """Join parts of listing periods that lie less than ``gap_hours`` apart into whole periods."""
+    by_ad = Window.partitionBy("ad_ref").orderBy("session_start", "session_end")
+    end = F.max("session_end").over(by_ad.rowsBetween(Window.unboundedPreceding, -1))
+    starts = end.isNull() | (F.col("session_start") >= end + F.expr(f"INTERVAL {int(gap_hours)} HOURS"))
+    numbered = parts.withColumn("_starts", starts.cast("int")).withColumn(
+        "_period", F.sum("_starts").over(by_ad.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("ad_ref", "_period").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("sightings").alias("sightings"),
+    ).drop("_period")
+
+
+def ad_sessions(sightings: DataFrame, gap_hours: int = 168) -> DataFrame:
+    """Listing periods per ad: a sighting at least ``gap_hours`` (1 or more) after the previous one starts a new period.
+
+    Sightings of one hour always share a period, so they are summed up first,
+    and the window over an ad holds at most one row for each hour.
+    """
+    hours = first_deliveries(sightings).groupBy("ad_ref", _hour_number(F.col("seen_at")).alias("_hour")).agg(
         F.min("seen_at").alias("session_start"),
         F.max("seen_at").alias("session_end"),
         F.count(F.lit(1)).alias("sightings"),
-    ).select("ad_ref", "session_start", "session_end", "sightings")
-    if hot is None:
-        return windows
-    return windows.unionByName(
-        _sessions_of_hot_ads(spark, hot, gap_hours, staging_path or scratch_path(spark, "sighting-order")))
+    )
+    return merge_sessions(hours.drop("_hour"), gap_hours)
 
 
 def approx_distinct_ads_per_day(sightings: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -231,6 +215,9 @@ FROM (SELECT ad_ref, arg_min(price, (seen_at, sighting_id)) AS first_price,
       WHERE price IS NOT NULL GROUP BY ad_ref) e
 WHERE n >= 2 AND last_price < first_price"""
 
+PRICED_SIGHTINGS_SQL = f"""SELECT sighting_id, ad_ref, seen_at, price
+FROM (SELECT *, {_PRICE_SQL} AS price FROM ({UNIQUE_SIGHTINGS_SQL}) u) p WHERE price IS NOT NULL"""
+
 AD_PRICE_CHANGES_SQL = f"""SELECT sighting_id, ad_ref, seen_at, previous_price, new_price,
   CAST((new_price - previous_price) * 100 AS DOUBLE) / NULLIF(previous_price, 0) AS change_percent
 FROM (SELECT sighting_id, ad_ref, seen_at, price AS new_price,

@@ -12,7 +12,10 @@ only listings in those groups can change their flag.  The merge therefore:
 5. commits the clean table, the benchmarks and the opportunity list as one
    new version, so readers switch atomically.
 
-Untouched benchmark and opportunity rows are carried over unchanged.
+Untouched benchmark and opportunity rows are carried over unchanged.  Each
+version lists the deliveries merged into it, so repeating a merge, as after a
+lost connection, changes nothing; and a merge whose base another run has
+replaced in the meantime fails without effect.
 """
 
 from __future__ import annotations
@@ -23,41 +26,58 @@ from pyspark.sql import functions as F
 from autotrove.operators.benchmarks import peer_price_percentiles, procurement_opportunity_list
 from autotrove.operators.cleaning import clean_listing_rows, number_listings
 from autotrove.operators.quality import require_unique, unique_key_check
-from autotrove.plans.refresh import CLEAN_TABLE, OPPORTUNITIES_TABLE, PEERS_TABLE, stored_table
+from autotrove.plans.refresh import (
+    CLEAN_TABLE,
+    DELIVERIES_SCHEMA,
+    DELIVERIES_TABLE,
+    OPPORTUNITIES_TABLE,
+    PEERS_TABLE,
+    TABLES,
+    stored_table,
+)
 from autotrove.rules import DEFAULT_RULES, Rules
 from autotrove.schemas import OPPORTUNITY_COLUMNS
-from autotrove.sources.tables import clustered_layout, commit_version, new_version, version_path
-
-# Largest set of touched peer-group keys broadcast to the semi- and anti-joins.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
-def merge_delivery(spark: SparkSession, output_root: str, delivery_raw: DataFrame,
+from autotrove.sources.tables import (
+    clustered_layout,
+    commit_version,
+    last_commit,
+    new_version,
+    remove_staging,
+    staging_path,
+    version_path,
+)
+
+
+def merge_delivery(spark: SparkSession, output_root: str, delivery_raw: DataFrame, delivery_id: str,
                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Merge raw ``delivery_raw`` rows into the tables under ``output_root``.
 
+    ``delivery_id`` names the delivery, which is merged once however often this is called.
     Returns one row per table with the stored row count after the merge.
     """
     root = output_root.rstrip("/")
+    base = last_commit(spark, root)
+    merged = stored_table(spark, root, DELIVERIES_TABLE)
+    if not merged.where(F.col("delivery_id") == delivery_id).isEmpty():
+        return _table_counts(spark, {name: stored_table(spark, root, name).count() for name in TABLES})
     keys = list(rules.peer_keys)
     clean = stored_table(spark, root, CLEAN_TABLE)
     peers = stored_table(spark, root, PEERS_TABLE)
     opps = stored_table(spark, root, OPPORTUNITIES_TABLE)
     version = new_version()
+    staging = staging_path(root, version)
 
     start = clean.agg(F.coalesce(F.max("listing_id"), F.lit(0))).first()[0]
     fresh = number_listings(spark, clean_listing_rows(delivery_raw, rules),
-                            staging_path=f"{root}/staging/{version}/order")
-    fresh_path = f"{root}/staging/{version}/fresh"
+                            staging_path=f"{staging}/order")
+    fresh_path = f"{staging}/fresh"
     fresh.withColumn("listing_id", F.col("listing_id") + F.lit(start)).write.parquet(fresh_path)
     fresh = spark.read.parquet(fresh_path)
 
     touched = fresh.where(F.col("brand").isNotNull() & F.col("model").isNotNull()).select(*keys).distinct()
-    touched_path = f"{root}/staging/{version}/touched"
+    touched_path = f"{staging}/touched"
     touched.write.parquet(touched_path)
     touched = spark.read.parquet(touched_path)
-    if touched.count() <= BROADCAST_KEYS_LIMIT:
-        touched = F.broadcast(touched)
 
     merged_clean = clean.unionByName(fresh)
     affected_rows = merged_clean.join(touched, keys, "left_semi")
@@ -78,15 +98,19 @@ def merge_delivery(spark: SparkSession, output_root: str, delivery_raw: DataFram
     laid_out.write.partitionBy("underpriced_flag").parquet(version_path(root, version, OPPORTUNITIES_TABLE))
 
     stored = {name: spark.read.parquet(version_path(root, version, name))
-              for name in (CLEAN_TABLE, PEERS_TABLE, OPPORTUNITIES_TABLE)}
+              for name in TABLES}
     report = require_unique(
         unique_key_check(stored[CLEAN_TABLE], ["listing_id"], CLEAN_TABLE)
         .unionByName(unique_key_check(stored[PEERS_TABLE], keys, PEERS_TABLE))
         .unionByName(unique_key_check(stored[OPPORTUNITIES_TABLE], ["listing_id"], OPPORTUNITIES_TABLE))
     )
     counts = {r["table_name"]: r["total_rows"] for r in report.collect()}
-    commit_version(spark, root, version)
-    return spark.createDataFrame(
-        [(name, counts[name]) for name in (CLEAN_TABLE, PEERS_TABLE, OPPORTUNITIES_TABLE)],
-        "table_name string, row_count bigint",
-    )
+    merged.union(spark.createDataFrame([(delivery_id,)], DELIVERIES_SCHEMA)).coalesce(1).write.parquet(
+        version_path(root, version, DELIVERIES_TABLE))
+    commit_version(spark, root, version, base)
+    remove_staging(spark, root, version)
+    return _table_counts(spark, counts)
+
+
+def _table_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame([(name, counts[name]) for name in TABLES], "table_name string, row_count bigint")

@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of input tables.
 
 Each job takes a Spark session and the folder holding the Parquet inputs
-(``car_listings.parquet``, ``listing_sightings.parquet``, ``postal_areas.parquet``)
+(``car_listings.parquet``, ``listing_sightings.parquet``, ``listing_ads.parquet``, ``postal_areas.parquet``)
 and returns a DataFrame.  Jobs that must store results write them under a
 fresh folder inside the session's checkpoint folder and return what they read
 back.  Reports that never show ``listing_id`` build on the lazy clean rows,
@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autotrove.operators import (
+    ad_links,
     benchmarks,
     cleaning,
     geo,
     imputation,
     learning,
     outliers,
+    price_drivers as drivers,
     profiling,
     quality,
     reports,
+    reposts,
     sightings,
 )
 from autotrove.plans.refresh import (
@@ -41,6 +44,7 @@ from autotrove.streaming import sightings as stream_sightings
 from autotrove.sources.listings import (
     LISTINGS_TABLE,
     SIGHTINGS_TABLE,
+    listing_ads_in,
     postal_areas_in,
     raw_listings_in,
     sightings_in,
@@ -95,6 +99,20 @@ def procurement_opportunity_list(spark: SparkSession, data_dir: str, target: str
                               ["listing_id"], partition_by=["underpriced_flag"])
 
 
+def rejected_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the raw listings that the cleaning drops under ``target``, with the reasons, and return them."""
+    return tables.materialize_table(spark, cleaning.rejected_listings(raw_listings_in(spark, data_dir)),
+                                    target or scratch_path(spark, "rejected-listings"), "rejected_listings")
+
+
+def reposted_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reposts.reposted_cars(numbered_clean(spark, data_dir))
+
+
+def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.price_drivers(clean_rows(spark, data_dir))
+
+
 def listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "listing-refresh")
     return refresh_listing_tables(spark, table_path(data_dir, LISTINGS_TABLE), out)
@@ -374,7 +392,7 @@ def ad_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sightings.ad_price_changes(spark, sightings_in(spark, data_dir))
+    return sightings.ad_price_changes(sightings_in(spark, data_dir))
 
 
 def ad_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,6 +409,22 @@ def price_drop_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.price_drop_ads(sightings_in(spark, data_dir))
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ad_links.listing_price_history(
+        numbered_clean(spark, data_dir), listing_ads_in(spark, data_dir), sightings_in(spark, data_dir))
+
+
+def opportunity_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = numbered_clean(spark, data_dir)
+    return ad_links.opportunity_outcomes(clean, benchmarks.procurement_opportunity_list(clean),
+                                         listing_ads_in(spark, data_dir), sightings_in(spark, data_dir))
+
+
+def time_to_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ad_links.time_to_removal(
+        numbered_clean(spark, data_dir), listing_ads_in(spark, data_dir), sightings_in(spark, data_dir))
+
+
 def approx_distinct_ads_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.approx_distinct_ads_per_day(sightings_in(spark, data_dir))
 

@@ -31,12 +31,17 @@ from autotrove.sources.tables import (
     commit_version,
     new_version,
     read_current,
+    remove_staging,
+    staging_path,
     version_path,
 )
 
 CLEAN_TABLE = "clean_used_car_listings"
 PEERS_TABLE = "model_price_percentiles"
 OPPORTUNITIES_TABLE = "procurement_opportunity_list"
+# Ids of the deliveries merged since the last rebuild.
+DELIVERIES_TABLE = "merged_deliveries"
+DELIVERIES_SCHEMA = "delivery_id string"
 TABLES = (CLEAN_TABLE, PEERS_TABLE, OPPORTUNITIES_TABLE)
 
 
@@ -62,7 +67,7 @@ def refresh_from_raw(spark: SparkSession, raw: DataFrame, output_root: str,
 
     clean_path = version_path(root, version, CLEAN_TABLE)
     number_listings(
-        spark, clean_listing_rows(raw, rules), staging_path=f"{root}/staging/{version}/order"
+        spark, clean_listing_rows(raw, rules), staging_path=f"{staging_path(root, version)}/order"
     ).write.mode("errorifexists").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
 
@@ -87,7 +92,9 @@ def refresh_from_raw(spark: SparkSession, raw: DataFrame, output_root: str,
     if counts[OPPORTUNITIES_TABLE] != counts[CLEAN_TABLE]:
         raise ValueError("opportunity list and clean table differ in row count")
 
+    spark.createDataFrame([], DELIVERIES_SCHEMA).write.parquet(version_path(root, version, DELIVERIES_TABLE))
     commit_version(spark, root, version)
+    remove_staging(spark, root, version)
     return spark.createDataFrame(
         [(name, counts[name]) for name in TABLES], "table_name string, row_count bigint"
     )

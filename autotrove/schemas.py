@@ -69,6 +69,8 @@ SIGHTING_SCHEMA = _struct(
     "price_text string, status string, http_status int"
 )
 
+LISTING_AD_SCHEMA = _struct("ad_ref string, dateCrawled string, name string, postalCode string")
+
 POSTAL_AREA_SCHEMA = _struct(
     "postal_code string, place_name string, state_code string, latitude double, "
     "longitude double, population int"

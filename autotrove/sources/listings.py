@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autotrove.schemas import (
+    LISTING_AD_SCHEMA,
     POSTAL_AREA_SCHEMA,
     RAW_LISTING_SCHEMA,
     SIGHTING_SCHEMA,
@@ -18,6 +19,7 @@ from autotrove.schemas import (
 
 LISTINGS_TABLE = "car_listings"
 SIGHTINGS_TABLE = "listing_sightings"
+LISTING_ADS_TABLE = "listing_ads"
 POSTAL_AREAS_TABLE = "postal_areas"
 
 
@@ -53,6 +55,11 @@ def read_sightings(spark: SparkSession, source: str) -> DataFrame:
     return _conform(spark.read.parquet(source), SIGHTING_SCHEMA)
 
 
+def read_listing_ads(spark: SparkSession, source: str) -> DataFrame:
+    """Read the links from ads to scraped listings with their declared schema."""
+    return _conform(spark.read.parquet(source), LISTING_AD_SCHEMA)
+
+
 def read_postal_areas(spark: SparkSession, source: str) -> DataFrame:
     """Read the postal-area dimension with its declared schema."""
     return _conform(spark.read.parquet(source), POSTAL_AREA_SCHEMA)
@@ -71,5 +78,9 @@ def sightings_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sightings(spark, table_path(data_dir, SIGHTINGS_TABLE))
 
 
+def listing_ads_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_listing_ads(spark, table_path(data_dir, LISTING_ADS_TABLE))
+
+
 def postal_areas_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_postal_areas(spark, table_path(data_dir, POSTAL_AREAS_TABLE))

@@ -4,11 +4,12 @@ A stored table (or a set of tables written together) lives under a root
 folder as immutable versions::
 
     <root>/versions/<version>/<table>/part-*.parquet
-    <root>/_commits/<sequence>-<version>
+    <root>/_commits/<number>
 
-A version becomes visible only when its commit marker is created, after every
-table of the version has been written completely.  Readers resolve the newest
-marker, so they see either the previous complete set or the new one, never a
+A version becomes visible only when its commit marker, which holds its name,
+is written after every table of the version.  Markers are numbered when they
+are made, so the last commit is the one that readers see, however long its run
+took and whatever its clock says.  Readers resolve the newest marker, so they see either the previous complete set or the new one, never a
 partial or mixed set.  A run stopped part way leaves an uncommitted version
 folder that no reader looks at, and a restart simply writes a fresh version.
 Creating a small new file is atomic on HDFS, cloud object stores and local
@@ -21,6 +22,7 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def new_version() -> str:
-    """A version name that sorts by creation time and is unique across writers."""
+    """A name for a version's folder, unique across writers."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
@@ -45,21 +47,67 @@ def version_path(root: str, version: str, table: str) -> str:
     return f"{root.rstrip('/')}/{VERSIONS}/{version}/{table}"
 
 
-def commit_version(spark: SparkSession, root: str, version: str) -> None:
-    """Publish a fully written version by creating its commit marker."""
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
-    out = fs.create(marker, False)
-    out.close()
+class StaleBaseError(RuntimeError):
+    """Another run committed while this one built on an earlier version."""
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed version under ``root``, or None before the first commit."""
+def _commit_names(spark: SparkSession, root: str) -> list[str]:
     fs, commits = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(commits):
-        return None
+        return []
     names = [s.getPath().getName() for s in fs.listStatus(commits)]
-    names = [n for n in names if not n.startswith((".", "_"))]
-    return max(names) if names else None
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
+def last_commit(spark: SparkSession, root: str) -> int:
+    """The number of the newest commit under ``root``; 0 before the first."""
+    return max((int(n) for n in _commit_names(spark, root)), default=0)
+
+
+def commit_version(spark: SparkSession, root: str, version: str, base: int | None = None) -> None:
+    """Publish a fully written version as the newest one.
+
+    With ``base``, the number of the commit that it was built on, a commit made
+    since then raises :class:`StaleBaseError` and leaves the version unseen.
+    """
+    number = (last_commit(spark, root) if base is None else base) + 1
+    while True:
+        fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{number:020d}")
+        try:
+            out = fs.create(marker, False)
+            break
+        except Py4JJavaError:
+            if not fs.exists(marker):
+                raise
+            if base is not None:
+                raise StaleBaseError(f"commit {number} under {root} was made by another run") from None
+            number += 1
+    out.write(version.encode())
+    out.close()
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version under ``root``, or None before the first commit."""
+    for name in reversed(_commit_names(spark, root)):
+        fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{name}")
+        stream = fs.open(marker)
+        version = bytes(stream.readAllBytes()).decode()
+        stream.close()
+        # A marker without a name is still being written, or its writer was lost.
+        if version:
+            return version
+    return None
+
+
+def staging_path(root: str, version: str) -> str:
+    """Folder for the intermediate tables of the run that writes ``version``."""
+    return f"{root.rstrip('/')}/staging/{version}"
+
+
+def remove_staging(spark: SparkSession, root: str, version: str) -> None:
+    """Delete the intermediate tables of the run that wrote ``version``, once it has committed."""
+    fs, folder = _fs(spark, staging_path(root, version))
+    fs.delete(folder, True)
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -151,11 +199,8 @@ def _batch_prefix(batch_id: int) -> str:
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    fs, commits = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
-    if not fs.exists(commits):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(commits)]
-    return sorted(n for n in names if not n.startswith((".", "_")))
+    """Versions of all committed micro-batches, in batch order."""
+    return _commit_names(spark, root)
 
 
 def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
@@ -163,14 +208,15 @@ def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return any(v.startswith(prefix) for v in committed_versions(spark, root))
 
 
-def commit_batch(spark: SparkSession, root: str, batch_id: int,
-                 tables: Mapping[str, DataFrame]) -> str:
-    """Write the tables of one micro-batch and commit them under the batch id."""
-    version = f"{_batch_prefix(batch_id)}{uuid.uuid4().hex[:12]}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(version_path(root, version, name))
-    commit_version(spark, root, version)
-    return version
+def batch_version(batch_id: int) -> str:
+    """A version name for one attempt at a micro-batch; its tables are written under it before the commit."""
+    return f"{_batch_prefix(batch_id)}{uuid.uuid4().hex[:12]}"
+
+
+def commit_batch(spark: SparkSession, root: str, version: str) -> None:
+    """Publish a micro-batch; a stream has one writer, so its markers are named after the version."""
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
+    fs.create(marker, False).close()
 
 
 def read_appended(spark: SparkSession, root: str, table: str, schema) -> DataFrame:

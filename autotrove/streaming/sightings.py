@@ -3,22 +3,24 @@
 Each micro-batch is processed with ``foreachBatch`` as ordinary DataFrame work:
 
 1. reduce the batch to the earliest delivery of each sighting;
-2. drop sightings already emitted by earlier batches, looking back only over
-   the repeat horizon (repeats arrive within 48 hours of the first delivery),
-   so the lookup never scans the whole history;
-3. commit the new sightings (and, for the ad table, the merged state) as one
-   version named after the batch id.
-
-A batch that is replayed after a stop finds its version committed and is
-skipped, so a restart neither loses nor repeats rows.  The ad table is merged
-from associative parts (min, max, count and the latest value by
-(seen_at, sighting_id)), so any split of the feed into batches gives the same
-table as the batch job.
+2. keep those that are new, and those received before the stored delivery of
+   the same sighting, which they correct.  Deliveries of a sighting agree in
+   ``ad_ref`` and ``seen_at``, so only stored rows of the batch's own span of
+   ``seen_at`` are read (Parquet statistics skip the other files);
+3. count the new sightings into the requested tables, and commit everything
+   as one version named after the batch id.
+
+Readers take the earliest stored delivery of each sighting, so the order in
+which the feed delivers never changes the result.  A batch that is replayed
+after a stop finds its version committed and is skipped, so a restart neither
+loses nor repeats rows.  Ad states and listing periods merge from associative
+parts, so any split of the feed into batches gives the same tables as the
+batch jobs.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from autotrove.operators.sightings import (
     ad_sessions,
     first_deliveries,
+    merge_sessions,
     normalized_status,
     parse_price,
     sightings_per_hour,
@@ -34,6 +37,7 @@ from autotrove.operators.sightings import (
 from autotrove.schemas import SIGHTING_SCHEMA
 from autotrove.sources.tables import (
     batch_committed,
+    batch_version,
     commit_batch,
     committed_versions,
     read_appended,
@@ -50,17 +54,18 @@ def _latest(value: Column) -> Column:
     return F.max(F.when(value.isNotNull(), F.struct("seen_at", "sighting_id", value.alias("v"))))
 
 
-def _new_sightings(batch: DataFrame, root: str, horizon_hours: int) -> DataFrame:
-    spark = batch.sparkSession
-    first = first_deliveries(batch)
-    earliest = batch.agg(F.min("received_at")).first()[0]
-    if earliest is None:
-        return first
-    emitted = read_appended(spark, root, SIGHTINGS_TABLE, SIGHTING_SCHEMA)
-    recent = emitted.where(
-        F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {horizon_hours} HOURS")
-    ).select("sighting_id")
-    return first.join(recent, "sighting_id", "left_anti")
+def _stored_between(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Stored deliveries seen from ``start`` to ``end``."""
+    bounds = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (start, end)]
+    return read_appended(spark, root, SIGHTINGS_TABLE, SIGHTING_SCHEMA).where(F.col("seen_at").between(*bounds))
+
+
+def _news(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's deliveries that add a sighting or, with ``corrects`` set, precede its stored delivery."""
+    known = stored.groupBy("sighting_id").agg(F.min("received_at").alias("known_at"))
+    first = first_deliveries(batch).join(known, "sighting_id", "left")
+    news = first.where(F.col("known_at").isNull() | (F.col("received_at") < F.col("known_at")))
+    return news.withColumn("corrects", F.col("known_at").isNotNull()).drop("known_at")
 
 
 def _ad_parts(sightings: DataFrame) -> DataFrame:
@@ -76,16 +81,12 @@ def _ad_parts(sightings: DataFrame) -> DataFrame:
 def _merge_ads(current: DataFrame | None, parts: DataFrame) -> DataFrame:
     if current is None:
         return parts
-    a, b = current.alias("a"), parts.alias("b")
-    joined = a.join(b, F.col("a.ad_ref") == F.col("b.ad_ref"), "full_outer")
-    return joined.select(
-        F.coalesce("a.ad_ref", "b.ad_ref").alias("ad_ref"),
-        F.least("a.first_seen", "b.first_seen").alias("first_seen"),
-        F.greatest("a.last_seen", "b.last_seen").alias("last_seen"),
-        (F.coalesce("a.sighting_count", F.lit(0)) + F.coalesce("b.sighting_count", F.lit(0))).alias(
-            "sighting_count"),
-        F.greatest("a.price_key", "b.price_key").alias("price_key"),
-        F.greatest("a.status_key", "b.status_key").alias("status_key"),
+    return current.unionByName(parts).groupBy("ad_ref").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("sighting_count").alias("sighting_count"),
+        F.max("price_key").alias("price_key"),
+        F.max("status_key").alias("status_key"),
     )
 
 
@@ -114,43 +115,50 @@ def _hour_of(seen_at: Column) -> Column:
 
 def start_sighting_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                           with_ads: bool = False, with_hours: bool = False, with_sessions: bool = False,
-                          horizon_hours: int = 48, available_now: bool = True, interval: str = "1 minute",
+                          gap_hours: int = 168, available_now: bool = True, interval: str = "1 minute",
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """De-duplicate the feed into ``root`` and keep the requested tables current.
 
-    ``with_ads`` merges the per-ad state; ``with_hours`` keeps sightings and
-    distinct ads per hour of ``seen_at``; ``with_sessions`` keeps the listing
-    periods of each ad.  Hours and sessions are recomputed only for the hours
-    and ads the batch touches, from the stored unique sightings of those keys,
-    so late deliveries (any lateness) update or merge them exactly.
+    ``with_ads`` merges the per-ad state, recomputed from the stored deliveries
+    for ads with a corrected sighting.  ``with_hours`` keeps sightings and
+    distinct ads per hour of ``seen_at``, recomputed for the hours that the
+    batch touches.  ``with_sessions`` keeps the listing periods of each ad,
+    which new sightings extend, join or add to.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if batch_committed(session, root, batch_id):
             return
-        new = _new_sightings(batch, root, horizon_hours)
-        new_path = version_path(root, f"staging-{batch_id:020d}-{uuid.uuid4().hex[:12]}", SIGHTINGS_TABLE)
-        new.write.mode("errorifexists").parquet(new_path)
-        new = session.read.parquet(new_path)
-        tables = {SIGHTINGS_TABLE: new}
+        span = batch.agg(F.min("seen_at"), F.max("seen_at")).first()
+        if span[0] is None:
+            return
+        first_hour = span[0].replace(minute=0, second=0, microsecond=0)
+        stored = _stored_between(session, root, first_hour, span[1] + dt.timedelta(hours=1))
+        version = batch_version(batch_id)
+        news_path = version_path(root, version, SIGHTINGS_TABLE)
+        _news(batch, stored).write.mode("errorifexists").parquet(news_path)
+        news = session.read.parquet(news_path)
+        new = news.where("NOT corrects").drop("corrects")
+        tables = {}
         if with_ads:
-            tables[ADS_TABLE] = _merge_ads(_current_ads(session, root), _ad_parts(new))
-        if with_hours or with_sessions:
-            unique = read_appended(session, root, SIGHTINGS_TABLE, SIGHTING_SCHEMA).unionByName(new)
+            corrected = news.where("corrects").select("ad_ref").distinct()
+            history = read_appended(session, root, SIGHTINGS_TABLE, SIGHTING_SCHEMA).unionByName(news.drop("corrects"))
+            tables[ADS_TABLE] = _replace_touched(
+                _merge_ads(_current_ads(session, root), _ad_parts(new)),
+                _ad_parts(first_deliveries(history.join(corrected, "ad_ref", "left_semi"))), corrected, ["ad_ref"])
         if with_hours:
             touched = new.select(_hour_of(F.col("seen_at")).alias("window_start")).distinct()
-            in_touched = unique.withColumn("window_start", _hour_of(F.col("seen_at"))).join(
+            in_touched = stored.unionByName(new).withColumn("window_start", _hour_of(F.col("seen_at"))).join(
                 touched, "window_start", "left_semi").drop("window_start")
             tables[HOURS_TABLE] = _replace_touched(
                 _current(session, root, HOURS_TABLE), sightings_per_hour(in_touched), touched, ["window_start"])
         if with_sessions:
-            touched = new.select("ad_ref").distinct()
-            in_touched = unique.join(touched, "ad_ref", "left_semi")
-            tables[SESSIONS_TABLE] = _replace_touched(
-                _current(session, root, SESSIONS_TABLE),
-                ad_sessions(session, in_touched, staging_path=f"{new_path}-order"), touched, ["ad_ref"])
-        commit_batch(session, root, batch_id, tables)
+            parts, current = ad_sessions(new, gap_hours), _current(session, root, SESSIONS_TABLE)
+            tables[SESSIONS_TABLE] = parts if current is None else merge_sessions(current.unionByName(parts), gap_hours)
+        for name, table in tables.items():
+            table.write.mode("errorifexists").parquet(version_path(root, version, name))
+        commit_batch(session, root, version)
 
     stream = read_sighting_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -159,7 +167,8 @@ def start_sighting_stream(spark: SparkSession, source: str, root: str, checkpoin
 
 
 def read_deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    return read_appended(spark, root, SIGHTINGS_TABLE, SIGHTING_SCHEMA)
+    """One row per sighting: its earliest delivery so far."""
+    return first_deliveries(read_appended(spark, root, SIGHTINGS_TABLE, SIGHTING_SCHEMA))
 
 
 def read_ad_table(spark: SparkSession, root: str) -> DataFrame:

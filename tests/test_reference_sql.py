@@ -2,7 +2,7 @@
 
 import pytest
 
-from autotrove.operators import benchmarks, cleaning, geo, imputation, profiling, reports, sightings
+from autotrove.operators import ad_links, benchmarks, cleaning, geo, imputation, profiling, reports, sightings
 from autotrove.plans import jobs, star_schema
 from sqlcheck import assert_same
 
@@ -34,6 +34,9 @@ CASES = {
     "ad_price_changes": (jobs.ad_price_changes, sightings.AD_PRICE_CHANGES_SQL),
     "ad_sessions": (jobs.ad_sessions, sightings.AD_SESSIONS_SQL),
     "price_drop_ads": (jobs.price_drop_ads, sightings.PRICE_DROP_ADS_SQL),
+    "listing_price_history": (jobs.listing_price_history, clean_sql(ad_links.LISTING_PRICE_HISTORY_SQL, numbered=True)),
+    "opportunity_outcomes": (jobs.opportunity_outcomes, opps_sql(ad_links.OPPORTUNITY_OUTCOMES_SQL, numbered=True)),
+    "time_to_removal": (jobs.time_to_removal, clean_sql(ad_links.TIME_TO_REMOVAL_SQL, numbered=True)),
     "sightings_per_hour": (jobs.sightings_per_hour, sightings.SIGHTINGS_PER_HOUR_SQL),
 }
 
@@ -45,7 +48,8 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", ["clean_listings", "procurement_opportunity_list", "raw_quality_profile",
-                                  "ad_price_changes"])
+                                  "ad_price_changes", "listing_price_history", "opportunity_outcomes",
+                                  "time_to_removal"])
 def test_job_matches_reference_sql_at_sf001(spark, sf001, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf001), sf001, sql)

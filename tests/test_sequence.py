@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from autotrove.operators import cleaning
-from autotrove.operators.sequence import with_previous, with_running_count, with_sequence_numbers
+from autotrove.operators.sequence import with_sequence_numbers
 from rawrows import raw_frame, raw_row
 
 
@@ -18,14 +18,6 @@ def test_sequence_numbers_match_a_sorted_enumeration(spark, tmp_path):
     assert got[["g", "t", "v"]].values.tolist() == expected.values.tolist()
 
 
-def test_previous_row_within_group_only(spark, tmp_path):
-    rows = [("a", 1, 10), ("a", 2, 11), ("b", 1, 20), ("a", 3, 12), ("b", 5, 21)]
-    df = spark.createDataFrame(rows, "g string, t int, v int")
-    numbered = with_sequence_numbers(spark, df, ["g", "t"], str(tmp_path / "s"))
-    got = {(r.g, r.t): r.prev_v for r in with_previous(numbered, ["g"], ["v"]).collect()}
-    assert got == {("a", 1): None, ("a", 2): 10, ("a", 3): 11, ("b", 1): None, ("b", 5): 20}
-
-
 def test_ids_are_gap_free_when_one_row_is_repeated_a_thousand_times(spark, tmp_path):
     # Made-up listings: many verbatim copies of one listing plus distinct ones.
     hot = raw_row(dateCrawled=None, dateCreated="2016-03-01 00:00:00", lastSeen="2016-03-02 00:00:00",
@@ -43,19 +35,7 @@ def test_ids_are_gap_free_when_one_row_is_repeated_a_thousand_times(spark, tmp_p
     assert sorted(hot_ids) == list(range(1, 1001))
 
 
-def test_running_count_across_many_small_blocks(spark, tmp_path):
-    rows = [(i, i % 3 == 0 or i % 7 == 0) for i in range(200)]
-    df = spark.createDataFrame(rows, "v int, flag boolean").repartition(4)
-    numbered = with_sequence_numbers(spark, df, ["v"], str(tmp_path / "s"))
-    got = {r.v: r._running for r in with_running_count(numbered, "flag", block_rows=7).collect()}
-    running, want = 0, {}
-    for v, flag in rows:
-        running += flag
-        want[v] = running
-    assert got == want
-
-
-def test_sessions_of_a_hot_ad_spanning_blocks(spark, tmp_path):
+def test_sessions_of_a_busy_ad(spark):
     import datetime as dt
 
     from autotrove.operators import sightings as sighting_ops
@@ -71,36 +51,23 @@ def test_sessions_of_a_hot_ad_spanning_blocks(spark, tmp_path):
     df = spark.createDataFrame(rows, "sighting_id bigint, ad_ref string, seen_at timestamp_ntz, "
                                      "received_at timestamp_ntz, price_text string, status string, "
                                      "http_status int").repartition(6)
-    unique = sighting_ops.first_deliveries(df).select("ad_ref", "seen_at", "sighting_id")
-    numbered = with_sequence_numbers(spark, unique, ["ad_ref", "seen_at", "sighting_id"], str(tmp_path / "s"))
-    paired = with_previous(numbered, ["ad_ref"], ["seen_at"])
-    starts = paired.withColumn("_start", F.col("prev_seen_at").isNull()
-                               | (F.col("seen_at") >= F.col("prev_seen_at") + F.expr("INTERVAL 168 HOURS")))
-    periods = with_running_count(starts, "_start", block_rows=16).groupBy("ad_ref", "_running").agg(
-        F.min("seen_at").alias("a"), F.max("seen_at").alias("b"), F.count(F.lit(1)).alias("n"))
-    got = sorted((r.ad_ref, r.a, r.b, r.n) for r in periods.collect())
     want = sorted([
         ("ad-hot", times[0], times[99], 100), ("ad-hot", times[100], times[199], 100),
         ("ad-hot", times[200], times[299], 100),
         ("ad-small", t0, t0, 1), ("ad-small", t0 + dt.timedelta(days=7), t0 + dt.timedelta(days=7), 1),
     ])
-    assert got == want
-    assert sorted(map(tuple, sighting_ops.ad_sessions(spark, df, staging_path=str(tmp_path / "t")).collect())) \
-        == sorted(want)
+    assert sorted(map(tuple, sighting_ops.ad_sessions(df).collect())) == want
 
 
-def test_hot_and_ordinary_paths_give_the_same_sessions_and_price_changes(spark, odd_dir, tmp_path):
-    import os
+def test_previous_sighting_across_hours(spark):
+    import datetime as dt
 
-    from autotrove.operators import sightings as sighting_ops
-    from autotrove.sources.listings import read_sightings
+    from autotrove.operators.sightings import with_previous_sighting
 
-    feed = read_sightings(spark, os.path.join(odd_dir, "listing_sightings.parquet"))
-    for name, run in (
-        ("sessions", lambda hot, path: sighting_ops.ad_sessions(spark, feed, staging_path=path, hot_rows=hot)),
-        ("changes", lambda hot, path: sighting_ops.ad_price_changes(spark, feed, staging_path=path, hot_rows=hot)),
-    ):
-        ordinary = sorted(map(tuple, run(10**9, str(tmp_path / f"{name}-a")).collect()))
-        # A threshold of 20 sends every busy ad through the sequence-number path.
-        mixed = sorted(map(tuple, run(20, str(tmp_path / f"{name}-b")).collect()))
-        assert ordinary == mixed, name
+    # Made-up prices: several within one hour, two at one time, and one after a gap of days.
+    times = [(0, 0), (0, 10), (0, 10), (1, 0), (70, 30)]
+    rows = [(i, "ad-a", dt.datetime(2016, 3, 5) + dt.timedelta(hours=h, minutes=m), 100 + i)
+            for i, (h, m) in enumerate(times)] + [(9, "ad-b", dt.datetime(2016, 3, 5), 7)]
+    df = spark.createDataFrame(rows, "sighting_id bigint, ad_ref string, seen_at timestamp_ntz, price bigint")
+    got = {r.sighting_id: r.previous_price for r in with_previous_sighting(df.repartition(4), "price").collect()}
+    assert got == {0: None, 1: 100, 2: 101, 3: 102, 4: 103, 9: None}

@@ -1,5 +1,6 @@
 """Streams split into several micro-batches and restarted from their checkpoint equal the batch jobs."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -15,11 +16,9 @@ from autotrove.streaming import listings as stream_listings
 from autotrove.streaming import sightings as stream_sightings
 
 
-def _split(source, folder, parts, sort_by=None):
+def _split(source, folder, parts):
     """Write the table as ``parts`` files with increasing modification times."""
     table = pq.read_table(source)
-    if sort_by:
-        table = table.sort_by(sort_by)
     os.makedirs(folder, exist_ok=True)
     step = -(-table.num_rows // parts)
     paths = []
@@ -73,7 +72,7 @@ def test_brand_counts_stream_equals_batch_grouping(spark, odd_dir, out_dir):
 def test_sighting_stream_dedups_and_upserts_ads_like_the_batch_jobs(spark, odd_dir, out_dir, parts):
     source = os.path.join(odd_dir, "listing_sightings.parquet")
     src = os.path.join(out_dir, "feed")
-    paths = _split(source, src, parts, sort_by=[("received_at", "ascending")])
+    paths = _split(source, src, parts)
     root, ckpt = os.path.join(out_dir, "state"), os.path.join(out_dir, "ckpt")
     half = max(1, parts // 2)
     _publish(paths, half)
@@ -94,7 +93,7 @@ def test_sighting_stream_dedups_and_upserts_ads_like_the_batch_jobs(spark, odd_d
         sightings.sightings_per_hour(batch_feed), hour_cols)
     session_cols = ["ad_ref", "session_start", "session_end", "sightings"]
     assert _rows(stream_sightings.read_sessions(spark, root), session_cols) == _rows(
-        sightings.ad_sessions(spark, batch_feed), session_cols)
+        sightings.ad_sessions(batch_feed), session_cols)
 
 
 def test_alert_stream_restarts_and_equals_the_flagged_batch_rows(spark, odd_dir, out_dir):
@@ -120,3 +119,25 @@ def test_alert_stream_restarts_and_equals_the_flagged_batch_rows(spark, odd_dir,
     batch = flagged.withColumn("discount_to_median_percent",
                                benchmarks.discount_to_median(F.col("price"), F.col("model_price_median")))
     assert _rows(spark.read.parquet(sink), cols) == _rows(batch, cols)
+
+
+def test_earlier_delivery_replaces_a_later_one_of_an_earlier_batch(spark, out_dir):
+    # Made-up feed: sighting 1 is delivered again by the second file, with an earlier receipt and another price.
+    columns = ("sighting_id bigint, ad_ref string, seen_at timestamp_ntz, received_at timestamp_ntz, "
+               "price_text string, status string, http_status int")
+    day = dt.datetime(2016, 3, 5)
+    late, early = day + dt.timedelta(hours=5), day + dt.timedelta(hours=1)
+    feeds = [[(1, "ad-1", day, late, "900", "active", 200)],
+             [(1, "ad-1", day, early, "auf Anfrage", "active", 200), (2, "ad-2", day, early, "50", None, 200)]]
+    src, root, ckpt = (os.path.join(out_dir, name) for name in ("feed", "state", "ckpt"))
+    for feed in feeds:
+        spark.createDataFrame(feed, columns).coalesce(1).write.mode("append").parquet(src)
+        stream_listings.run_to_completion(stream_sightings.start_sighting_stream(
+            spark, src, root, ckpt, with_ads=True, with_hours=True, with_sessions=True))
+    got = {r.sighting_id: r.received_at for r in stream_sightings.read_deduplicated(spark, root).collect()}
+    assert got == {1: early, 2: early}
+    ads = {r.ad_ref: (r.sighting_count, r.latest_price) for r in stream_sightings.read_ad_table(spark, root).collect()}
+    assert ads == {"ad-1": (1, None), "ad-2": (1, 50)}
+    assert [tuple(r) for r in stream_sightings.read_hourly(spark, root).collect()] == [(day, 2, 2)]
+    assert sorted(tuple(r) for r in stream_sightings.read_sessions(spark, root).collect()) == [
+        ("ad-1", day, day, 1), ("ad-2", day, day, 1)]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from autotrove.operators.quality import DuplicateKeyError, require_unique, unique_key_check
+from autotrove.plans.incremental import merge_delivery
 from autotrove.plans.refresh import (
     CLEAN_TABLE,
     OPPORTUNITIES_TABLE,
@@ -89,3 +90,31 @@ def test_csv_fields_are_read_exactly(spark, out_dir):
         out.write(",".join(columns) + "\n" + ",".join(fields.get(c, "x") for c in columns) + "\n")
     rows = read_raw_listings(spark, path, "csv").select("name", "price", "model", "brand").collect()
     assert [tuple(r) for r in rows] == [('Golf "GTI"\ntop', "", None, "x")]
+
+
+def test_merging_a_delivery_twice_equals_merging_it_once(spark, odd_dir, sf001, out_dir):
+    refresh_listing_tables(spark, os.path.join(odd_dir, "car_listings.parquet"), out_dir)
+    delivery = read_raw_listings(spark, os.path.join(sf001, "car_listings.parquet")).where("brand = 'opel'")
+    once = merge_delivery(spark, out_dir, delivery, "opel").collect()
+    version = tables.current_version(spark, out_dir)
+    assert merge_delivery(spark, out_dir, delivery, "opel").collect() == once
+    assert tables.current_version(spark, out_dir) == version
+    assert os.listdir(os.path.join(out_dir, "staging")) == []
+
+
+def test_last_commit_is_current_and_a_stale_base_is_refused(spark, out_dir):
+    started_first, started_later = tables.new_version(), tables.new_version()
+    tables.commit_version(spark, out_dir, started_later)
+    tables.commit_version(spark, out_dir, started_first)
+    assert tables.current_version(spark, out_dir) == started_first
+    with pytest.raises(tables.StaleBaseError):
+        tables.commit_version(spark, out_dir, tables.new_version(), base=1)
+    assert tables.current_version(spark, out_dir) == started_first
+
+
+def test_repeated_key_keeps_the_earlier_table(spark, out_dir):
+    good, bad = spark.range(3), spark.range(3).union(spark.range(1))
+    tables.keyed_table(spark, good, out_dir, "t", ["id"])
+    with pytest.raises(DuplicateKeyError):
+        tables.keyed_table(spark, bad, out_dir, "t", ["id"])
+    assert tables.read_current(spark, out_dir, "t").count() == 3
