@@ -17,7 +17,7 @@ class SparseRows:
 
     @property
     def rows(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], len(self.starts) - 1)
@@ -27,20 +27,20 @@ class SparseRows:
         at = np.searchsorted(columns, self.columns)
         kept = columns[np.minimum(at, len(columns) - 1)] == self.columns if len(columns) else np.zeros(len(at), bool)
         starts = np.concatenate([[0], np.cumsum(kept)])[self.starts]
-        return SparseRows(starts, at[kept], self.values[kept])
+        return SparseRows(starts, at[kept].astype(np.int32), self.values[kept])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * np.asarray(x, np.float64)))
 
 
-def association(rows: SparseRows, labels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(likelihood-ratio statistic of each column's presence with the label, whether it goes with label 1)"""
-    of = labels[rows.rows].astype(bool)
-    with_1, with_0 = (np.bincount(rows.columns[m], minlength=width).astype(float) for m in (of, ~of))
-    n1, n0 = labels.sum(), len(labels) - labels.sum()
+def association(with_1: np.ndarray, with_0: np.ndarray, n1: int, n0: int) -> tuple[np.ndarray, np.ndarray]:
+    """(likelihood-ratio statistic of each column's presence with the label, whether it goes with label 1)
+
+    ``with_1`` and ``with_0`` count the rows of each label that have the column, ``n1`` and ``n0`` all rows.
+    """
     share = (with_1 + with_0) / max(1, n1 + n0)
-    statistic = np.zeros(width)
+    statistic = np.zeros(len(share))
     with np.errstate(divide="ignore", invalid="ignore"):
         for seen, n in ((with_1, n1), (with_0, n0)):
             statistic += np.where(seen > 0, seen * np.log(seen / (n * share)), 0)

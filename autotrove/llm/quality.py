@@ -131,6 +131,7 @@ def train(sample: DataFrame) -> QualityModel:
     # Each column is scaled to its usual size, so that rare signs count as much as letters.
     size = np.sqrt(np.bincount(columns, values ** 2, WIDTH)[common] / seen[common])
     rows = SparseRows(starts, columns, values).only(common)
+    del table, columns, values  # most n-grams are rare, so these are the largest arrays here
     rows.values = rows.values / size[rows.columns]
     fold = np.arange(len(labels)) % 5 == 0  # for the calibration; the sample is in no order
 

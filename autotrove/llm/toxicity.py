@@ -104,12 +104,17 @@ class ToxicityModel:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text: its distinct pieces, and for each swap of its identity terms the pieces lost, then those gained."""
     for batch in batches:
         for part in slices(batch, "text"):
             rows = []
             for text, label in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
                 own = np.unique(word_pieces([text])[1]).astype(np.int32)
-                rows.append((label, own, [np.unique(word_pieces([t])[1]).astype(np.int32) for t in swapped(text)]))
+                swaps = []
+                for other in swapped(text):
+                    pieces = np.unique(word_pieces([other])[1]).astype(np.int32)
+                    swaps += [np.setdiff1d(own, pieces), np.setdiff1d(pieces, own)]
+                rows.append((label, own, swaps))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
                 pa.int32(), pa.list_(pa.int32()), pa.list_(pa.list_(pa.int32()))))], ["label", "pieces", "swaps"])
 
@@ -123,20 +128,26 @@ def train(sample: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of (text, label).  Without both labels, every text gets the labels' smoothed mean."""
     table = sample.mapInArrow(_features, "label int, pieces array<int>, swaps array<array<int>>").toArrow()
     labels = table["label"].to_numpy().astype(np.int64)
-    texts = [x.values.to_numpy(zero_copy_only=False) for x in table["pieces"]]
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
         return ToxicityModel(np.zeros(WIDTH), float(np.log(share / (1 - share))))
-    rows = _rows(texts)
-    statistic, toxic = association(rows, labels, WIDTH)
+    counts = np.zeros((2, WIDTH))
+    for label, text in zip(labels, table["pieces"]):
+        counts[label, text.values.to_numpy()] += 1  # the pieces of a text are distinct
+    statistic, toxic = association(counts[1], counts[0], labels.sum(), len(labels) - labels.sum())
     chosen = np.flatnonzero((statistic >= LEAST_ASSOCIATION) & toxic)
-    rows = rows.only(chosen)
-    gaps = []
-    for text, swaps in zip(texts, table["swaps"]):
-        for other in swaps.as_py() or ():
-            gaps.append((np.setdiff1d(text, other), np.setdiff1d(other, text)))
-    equal = _rows([np.concatenate(g) for g in gaps])
-    equal.values[:] = np.concatenate([np.repeat([1.0, -1.0], [len(a), len(b)]) for a, b in gaps] or [np.zeros(0)])
+    wanted = np.zeros(WIDTH, bool)
+    wanted[chosen] = True
+
+    def known(pieces: pa.ListScalar) -> np.ndarray:
+        found = pieces.values.to_numpy()
+        return found[wanted[found]]
+
+    rows = _rows([known(text) for text in table["pieces"]]).only(chosen)
+    changes = [known(change) for swaps in table["swaps"] for change in swaps.values]
+    lost, gained = changes[::2], changes[1::2]
+    equal = _rows([np.concatenate(gap) for gap in zip(lost, gained)])
+    equal.values[:] = np.concatenate([np.repeat([1.0, -1.0], [len(a), len(b)]) for a, b in zip(lost, gained)] or [np.zeros(0)])
     weights, bias = fit(rows, labels, len(chosen), RIDGE, equal=equal.only(chosen), equal_weight=SWAP_PENALTY)
     full = np.zeros(WIDTH)
     full[chosen] = weights
