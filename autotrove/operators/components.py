@@ -19,21 +19,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
 
+    def store(edges: DataFrame) -> DataFrame:
+        path = scratch_path(spark, "components")
+        edges.write.parquet(path)
+        return spark.read.schema(edges.schema).parquet(path)
+
     def least(edges: DataFrame) -> DataFrame:
         """(u, v, m): each edge with the least node among u and its neighbours."""
         m = edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
         return edges.join(m, "u")
 
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
+    # A round reads the links several times, so they are computed once before.
+    edges = store(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct())
     before = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         small = least(large)
         small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", F.col("m").alias("v")))
-        path = scratch_path(spark, "components")
-        small.where("u <> v").distinct().write.parquet(path)
-        edges = spark.read.schema(small.schema).parquet(path)
+        edges = store(small.where("u <> v").distinct())
         # When a round leaves the same links, every node points straight at its component.
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
