@@ -6,13 +6,17 @@ adverts fill theirs with short phrases and links.  For each path of a page the
 text length and the punctuation for each block are measured, smoothed with the
 other paths of the same container (so that a headline counts with its
 paragraphs), multiplied, and compared with a threshold relative to the page.
+The paths above it show where the article lies: short list items, table cells
+and quotes in the same container belong to it, however long its paragraphs are.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +42,8 @@ OUTSIDE_NAMES = frozenset(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("ul ol menu table dl article section div body".split())
+# Elements that can hold a whole article.
+HOLDERS = frozenset("article body center div fieldset form html main section td".split())
 
 PUNCTUATION = ".,;:!?…。，！？؟"
 
@@ -63,25 +69,33 @@ def _marked_outside(tag: str, attrs: str) -> bool:
     return not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
-    """(tag path, text, characters in links) of every block outside marked parts, in page order."""
-    stack: list[tuple[str, bool, str]] = []  # tag, whether it lies in a marked part, path
+class Element(NamedTuple):
+    tag: str
+    outside: bool  # whether it lies in a marked part
+    path: str
+    within: tuple[tuple[int, str], ...]  # position in the page and tag of each block element from the root to this one
+
+
+def text_blocks(html: str) -> Iterator[tuple[Element, str, int]]:
+    """(element, text, characters in links) of every block outside marked parts, in page order."""
+    root = Element("", False, "", ())
+    stack: list[Element] = []
     parts: list[str] = []
     linked = at = 0
-    path = ""
+    inner = root
 
-    def block() -> Iterator[tuple[str, str, int]]:
+    def block() -> Iterator[tuple[Element, str, int]]:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            yield path, text, linked
+            yield inner, text, linked
         parts.clear()
         linked = 0
 
     for found in _MARKUP.finditer(html):
-        if found.start() > at and not (stack and stack[-1][1]):
+        if found.start() > at and not (stack and stack[-1].outside):
             text = html[at:found.start()]
             parts.append(unescape(text) if "&" in text else text)
-            if any(tag == "a" for tag, *_ in stack):
+            if any(e.tag == "a" for e in stack):
                 linked += len(text)
         at = found.end()
         if not (tag := found["tag"]):
@@ -93,38 +107,67 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
             parts.append(" ")
         if found["end"]:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
+                if stack[i].tag == tag:
                     del stack[i:]
                     break
-                if stack[i][0] in CONTAINERS and tag not in BLOCKS:
+                if stack[i].tag in CONTAINERS and tag not in BLOCKS:
                     break
         elif tag not in VOID:
             closes = {"p"} if tag in BLOCKS else set()
             closes |= SIBLINGS.get(tag, set())
             for i in range(len(stack) - 1, -1, -1) if closes else ():
-                if stack[i][0] in closes:
+                if stack[i].tag in closes:
                     del stack[i:]
                     break
-                if stack[i][0] in CONTAINERS:
+                if stack[i].tag in CONTAINERS:
                     break
             # A page header is no article text; the header of an article is.
             outside = _marked_outside(tag, found["attrs"]) and tag not in ("html", "body", "article", "main")
             if tag == "header":
-                outside |= not any(t in ("article", "main") for t, *_ in stack)
-            above = stack[-1] if stack else ("", False, "")
-            stack.append((tag, outside or above[1], f"{above[2]}/{tag}" if tag in BLOCKS else above[2]))
-        path = stack[-1][2] if stack else ""
-    if at < len(html) and not (stack and stack[-1][1]):
+                outside |= not any(e.tag in ("article", "main") for e in stack)
+            above = stack[-1] if stack else root
+            own = (f"{above.path}/{tag}", (*above.within, (at, tag))) if tag in BLOCKS else (above.path, above.within)
+            stack.append(Element(tag, outside or above.outside, *own))
+        inner = stack[-1] if stack else root
+    if at < len(html) and not (stack and stack[-1].outside):
         parts.append(unescape(html[at:]))
     yield from block()
 
 
+def _part(element: Element) -> tuple[int, str] | None:
+    """The whole list, table, quote or paragraph that a text stands in."""
+    part = None
+    for e in reversed(element.within):
+        if e[1] in HOLDERS and e[1] != "td":
+            return part or e
+        part = e
+    return part
+
+
+def _homes(found: list[Element]) -> set[tuple[int, str]]:
+    """The elements that hold the article, given those whose text is known to belong to it."""
+    for name in ("article", "main"):
+        if named := {next(e for e in x.within if e[1] == name) for x in found if any(e[1] == name for e in x.within)}:
+            return named
+    holders = [[e for e in x.within if e[1] in HOLDERS] for x in found]
+    top = [[e for e in chain if e[1] not in ("html", "body")] for chain in holders]
+    if all(top):
+        # Parts of the page that share nothing but its body are looked at one by one.
+        groups: dict[tuple[int, str], list] = {}
+        for chain in top:
+            groups.setdefault(chain[0], []).append(chain)
+    else:
+        groups = {(0, ""): holders}
+    return {shared[-1] for chains in groups.values() if (shared := [
+        level[0] for level in zip(*chains) if len(set(level)) == 1])}
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty for a null or empty page or one without an article."""
     blocks = list(text_blocks(html or ""))
     paths: dict[str, list[float]] = {}
-    for path, text, linked in blocks:
-        sums = paths.setdefault(path, [0, 0, 0])
+    for element, text, linked in blocks:
+        sums = paths.setdefault(element.path, [0, 0, 0])
         sums[0] += 1
         sums[1] += max(0, len(text) - linked)
         sums[2] += sum(map(text.count, PUNCTUATION)) if linked < len(text) else 0
@@ -141,7 +184,26 @@ def main_text(html: str | None) -> str:
 
     ratios = {path: fused(path) for path in paths}
     least = THRESHOLD * max(ratios.values(), default=0)
-    return "\n".join(text for path, text, _ in blocks if ratios[path] > least)
+    if all(ratio > least for ratio in ratios.values()):
+        return "\n".join(text for _, text, _ in blocks)
+    known = [element for element, *_ in blocks if ratios[element.path] > least]
+    homes, around_known = _homes(known), {e for element in known for e in element.within}
+    headed = any(element.path.endswith("/h1") and not homes.isdisjoint(element.within) for element, *_ in blocks)
+    unlinked: Counter[tuple[int, str] | None] = Counter()
+    for element, text, linked in blocks:
+        unlinked[_part(element)] += len(text) - 2 * linked
+
+    def belongs(element: Element) -> bool:
+        if ratios[element.path] > least:
+            return True
+        home = next((e for e in element.within if e in homes), None)
+        if home is None and not headed and element.path.endswith("/h1"):
+            # The headline may stand before the container of the text.
+            return not around_known.isdisjoint(element.within[-2:-1])
+        # Outside a named article, lists that are mostly links are menus.
+        return home is not None and (home[1] in ("article", "main") or unlinked[_part(element)] > 0)
+
+    return "\n".join(text for element, text, _ in blocks if belongs(element))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text: str = "text") -> DataFrame:

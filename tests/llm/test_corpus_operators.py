@@ -157,6 +157,17 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert [html_text.main_text(x) for x in (None, "", "<nav>x</nav>", "plain", "<p>a<p")] == ["", "", "", "plain", "a"]
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>", "<main><div>{}</div></main>", "{}"])
+def test_main_text_keeps_short_parts_beside_long_paragraphs(around):
+    long = "Long words, and more of them, follow here. " * 120
+    body = (f"<h1>Head</h1><p>{long}</p><ul><li>One egg.</li><li>Salt</li></ul><table><tr><th>Size</th><td>7</td></tr></table>"
+            f"<blockquote><p>Quoted.</p></blockquote><p>{long}</p>")
+    page = f"<body><ul><li><a href=/>Home</a></ul>{around.format(body)}<div><ul><li><a href=/x>Imprint</a></ul></div></body>"
+    assert html_text.main_text(page).split("\n") == [
+        "Head", long.strip(), "One egg.", "Salt", "Size", "7", "Quoted.", long.strip()]
+    assert html_text.main_text(f"<body><div><h1>Head</h1><div><p>{long}</div><div><p><a>More</a></div></div>").startswith("Head\nLong")
+
+
 def test_quality_counts_and_learnt_verdict(spark):
     text = pa.array(["a b c a b c\nx\nx\n \n \n", None, "", "## a|b\u00a0c $"])
     assert [x.tolist() for x in quality.text_counts(text)] == [[8, 0, 0, 3], [8, 0, 0, 8], [0, 0, 0, 4], [1, 0, 0, 0], [6, 0, 0, 0]]
