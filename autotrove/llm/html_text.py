@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,13 +32,19 @@ BLOCKS = frozenset(
     "th thead title tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Elements whose content is never article text.
-OUTSIDE = frozenset("aside button dialog footer form head menu nav noscript select svg template textarea title".split())
-# Names in class, id or role attributes that mark the same.
-OUTSIDE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies respond share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Elements whose content is never article text, and names in class, id or role attributes that mark the same.
+OUTSIDE = frozenset("aside button footer head menu nav noscript select svg template textarea title".split())
+OUTSIDE_NAMES = frozenset("comment comments disqus replies respond".split())
+# Elements and names that mostly hold other text, but may be wrapped around an article, each with the share of the
+# page's sentences from which on it counts as such a wrapper.  Notices do not: they can be all that a page says.
+WRAPPERS = dict.fromkeys("dialog form header".split(), 0.5)
+WRAPPER_NAMES = dict.fromkeys("footer menu modal nav navbar navigation popup sidebar social toolbar widget".split(), 0.9) | dict.fromkeys(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies newsletter notice pagination promo "
+    "promoted related share sharing signup sponsor sponsored subscribe".split(), 2.0)
+# Words that say no more than where or what kind of box such a part is: "site-footer" is a footer, "has-sidebar" no sidebar.
+BOX_WORDS = frozenset(
+    "area bar block body bottom box button buttons container content div group inner item items left link links list "
+    "main outer panel posts primary right secondary section site slot text top unit wrap wrapper".split())
 # Elements whose start ends an open element of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -60,25 +67,30 @@ _MARKUP = re.compile(
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
-def _marked_outside(tag: str, attrs: str) -> bool:
+def _wrapper_share(tag: str, attrs: str) -> float:
+    """0 for an unmarked element, infinity for one that never holds the article, else the share that makes it a wrapper."""
     if tag in OUTSIDE:
-        return True
-    if "=" not in attrs:
-        return False
-    names = " ".join("".join(m) for m in _NAMED.findall(attrs)).lower()
-    return not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        return inf
+    share = WRAPPERS.get(tag, 0)
+    if "=" in attrs:
+        for name in " ".join("".join(m) for m in _NAMED.findall(attrs)).lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - BOX_WORDS - {""}
+            if words and all(w in OUTSIDE_NAMES or w in WRAPPER_NAMES for w in words):
+                share = max(share, *(WRAPPER_NAMES.get(w, inf) for w in words))
+    return share
 
 
 class Element(NamedTuple):
     tag: str
-    outside: bool  # whether it lies in a marked part
+    outside: bool  # whether it lies in a part that never holds the article
     path: str
     within: tuple[tuple[int, str], ...]  # position in the page and tag of each block element from the root to this one
+    marks: tuple[tuple[int, float], ...]  # position and share of each marked element around it that may be a wrapper
 
 
 def text_blocks(html: str) -> Iterator[tuple[Element, str, int]]:
-    """(element, text, characters in links) of every block outside marked parts, in page order."""
-    root = Element("", False, "", ())
+    """(element, text, characters in links) of every block that may be article text, in page order."""
+    root = Element("", False, "", (), ())
     stack: list[Element] = []
     parts: list[str] = []
     linked = at = 0
@@ -121,19 +133,51 @@ def text_blocks(html: str) -> Iterator[tuple[Element, str, int]]:
                     break
                 if stack[i].tag in CONTAINERS:
                     break
-            # A page header is no article text; the header of an article is.
-            outside = _marked_outside(tag, found["attrs"]) and tag not in ("html", "body", "article", "main")
-            if tag == "header":
-                outside |= not any(e.tag in ("article", "main") for e in stack)
             above = stack[-1] if stack else root
+            share = 0 if tag in ("html", "body", "article", "main") else _wrapper_share(tag, found["attrs"])
+            # A page header is no article text; the header of an article is.
+            if tag == "header" and share == WRAPPERS[tag] and any(e.tag in ("article", "main") for e in stack):
+                share = 0
             own = (f"{above.path}/{tag}", (*above.within, (at, tag))) if tag in BLOCKS else (above.path, above.within)
-            stack.append(Element(tag, outside or above.outside, *own))
+            marks = (*above.marks, (at, share)) if 0 < share < inf else above.marks
+            stack.append(Element(tag, above.outside or share == inf, *own, marks))
         inner = stack[-1] if stack else root
     if at < len(html) and not (stack and stack[-1].outside):
         parts.append(unescape(html[at:]))
     yield from block()
 
 
+def _without_marked(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks outside marked elements, and those in marked elements that are wrapped around the article."""
+    if not any(element.marks for element, *_ in blocks):
+        return blocks
+    # Only sentences count, so that the labels of a form are no article.
+    sizes = [max(0, len(text) - linked) if any(sign in text for sign in PUNCTUATION) else 0 for _, text, linked in blocks]
+    whole, free = 0, 0
+    held: Counter[int] = Counter()
+    articles: Counter[tuple[int, str]] = Counter()
+    free_articles = set()
+    for (element, *_), size in zip(blocks, sizes):
+        named = [e for e in element.within if e[1] in ("article", "main")]
+        articles.update(dict.fromkeys(named, size))
+        if not element.marks:
+            free += size
+            free_articles.update(e for e in named if e[1] == "article")
+        if all(share <= 1 for _, share in element.marks):
+            whole += size
+            held.update({at: size for at, _ in element.marks})
+    rival = max((articles[e] for e in free_articles), default=free)
+
+    def ended(element: Element, at: int, share: float) -> bool:
+        if held[at] > share * whole:
+            return True
+        # Articles in adverts and lists of related pages are shorter than the page's own.
+        return any(e[0] > at and (e[1] == "main" or e[1] == "article" and (share <= WRAPPERS["form"] or articles[e] > rival))
+                   for e in element.within)
+
+    return [block for block in blocks if all(ended(block[0], *mark) for mark in block[0].marks)]
+
+
 def _part(element: Element) -> tuple[int, str] | None:
     """The whole list, table, quote or paragraph that a text stands in."""
     part = None
@@ -147,8 +191,9 @@ def _part(element: Element) -> tuple[int, str] | None:
 def _homes(found: list[Element]) -> set[tuple[int, str]]:
     """The elements that hold the article, given those whose text is known to belong to it."""
     for name in ("article", "main"):
-        if named := {next(e for e in x.within if e[1] == name) for x in found if any(e[1] == name for e in x.within)}:
-            return named
+        named = [e for x in found if (e := next((e for e in x.within if e[1] == name), None))]
+        if 2 * len(named) > len(found):
+            return set(named)
     holders = [[e for e in x.within if e[1] in HOLDERS] for x in found]
     top = [[e for e in chain if e[1] not in ("html", "body")] for chain in holders]
     if all(top):
@@ -164,7 +209,7 @@ def _homes(found: list[Element]) -> set[tuple[int, str]]:
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty for a null or empty page or one without an article."""
-    blocks = list(text_blocks(html or ""))
+    blocks = _without_marked(list(text_blocks(html or "")))
     paths: dict[str, list[float]] = {}
     for element, text, linked in blocks:
         sums = paths.setdefault(element.path, [0, 0, 0])

@@ -168,6 +168,24 @@ def test_main_text_keeps_short_parts_beside_long_paragraphs(around):
     assert html_text.main_text(f"<body><div><h1>Head</h1><div><p>{long}</div><div><p><a>More</a></div></div>").startswith("Head\nLong")
 
 
+@pytest.mark.parametrize("wrapper", ["form", "form id=aspnet", "div class='page has-sidebar'", "div class='post comments-open'", "div class=widget"])
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_main_text_of_wrapped_pages(wrapper, article):
+    text = "A full article, which is long enough. " * 20
+    page = f"""<body><nav>Menu</nav><{wrapper}><div class=site-footer>Short notice, no article.</div><{article}><h1>Head</h1><p>{text}</p></{article}>
+      <div class=comments-area><article><p>{"A reader wrote this, and more. " * 90}</p></article></div></{wrapper.split()[0]}></body>"""
+    assert html_text.main_text(page) == f"Head\n{text.strip()}"
+
+
+def test_main_text_leaves_out_marked_parts_with_articles():
+    """Made-up teasers and notices."""
+    text = "A full article, which is long enough. " * 20
+    others = "<div class=related-posts><article><p>Another page, in short.</p></article></div><div class=sidebar><p>About us, in a few words.</p></div>"
+    for tag in ("article", "div"):
+        assert html_text.main_text(f"<body><{tag}><p>{text}</p></{tag}>{others}</body>") == text.strip()
+    assert html_text.main_text("<body><div class=ad>Buy this, now.</div><article></article><form><p>Name</p><p>Street</p></form>") == ""
+
+
 def test_quality_counts_and_learnt_verdict(spark):
     text = pa.array(["a b c a b c\nx\nx\n \n \n", None, "", "## a|b\u00a0c $"])
     assert [x.tolist() for x in quality.text_counts(text)] == [[8, 0, 0, 3], [8, 0, 0, 8], [0, 0, 0, 4], [1, 0, 0, 0], [6, 0, 0, 0]]
