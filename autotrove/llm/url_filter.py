@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
          ("net/es/", "block"), ("net/fr/", "block"))
 
-# A segment stays as written if it has this share of its host's pages at that depth; else it becomes a wildcard.
-LITERAL_SHARE = 0.01
+# A segment stays as written if its host has this many pages with it at that depth, however large the host is; else it
+# becomes a wildcard.
 LITERAL_PAGES = 3
 
 # Standard errors by which a branch has to differ from its parent to stand alone.
@@ -74,11 +74,8 @@ def path_templates(paths: DataFrame) -> DataFrame:
     and form; ``labelled`` counts labelled pages and ``good`` sums their labels.
     """
     segments = paths.select("*", F.posexplode(F.split("form", "/")).alias("depth", "segment"))
-    by_segment = segments.groupBy("host", "depth", "segment").agg(F.sum("pages").alias("n"))
-    by_depth = by_segment.groupBy("host", "depth").agg(F.sum("n").alias("of"))
-    literal = by_segment.join(by_depth, ["host", "depth"]).where(
-        (F.col("n") >= LITERAL_PAGES) & (F.col("n") >= LITERAL_SHARE * F.col("of"))).select(
-        "host", "depth", "segment", F.lit(True).alias("literal"))
+    literal = segments.groupBy("host", "depth", "segment").agg(F.sum("pages").alias("n")).where(
+        F.col("n") >= LITERAL_PAGES).select("host", "depth", "segment", F.lit(True).alias("literal"))
     named = segments.join(literal, ["host", "depth", "segment"], "left").groupBy("host", "form").agg(
         F.array_sort(F.collect_list(F.struct("depth", F.when(F.col("literal"), F.col("segment")).otherwise("*").alias("name")))).alias("names"),
         F.first("labelled").alias("labelled"), F.first("good").alias("good"))

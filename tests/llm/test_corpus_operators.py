@@ -237,3 +237,13 @@ def test_url_rules_and_templates(spark):
         ("a.net", "/es/", "net/es/"), ("net", "/fr/x", "net/fr/"), ("bnet", "/fr/x", None), ("", "", None), ("", "", None),
         ("h.org", "", None), ("a.b", "", None), ("example.com", "", None)]
     assert [found[299].verdict, found[298].verdict, found[1].verdict, found[0].verdict] == ["block", "allow", "block", "allow"]
+
+
+def test_url_sections_are_judged_alike_on_large_and_small_hosts(spark):
+    """A bad section of 20 pages counts on its own, whether its host has 200 or 8,000 others."""
+    rows = [(f"http://{host}.org/{'spam' if i < 20 else f'part{chr(97 + i % 7)}'}/{i}", float(i >= 20))
+            for host, n in (("small", 220), ("large", 8020)) for i in range(n)]
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(rows)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, good) for i, (_, good) in enumerate(rows)], "id long, good double")
+    found = url_filter.judge_urls(pages, labels).where("verdict = 'block'").groupBy("host", "template").count().collect()
+    assert sorted(map(tuple, found)) == [("large.org", "/spam/*", 20), ("small.org", "/spam/*", 20)]
