@@ -23,12 +23,16 @@ from autotrove.llm.words import mix, slices, word_hashes
 
 # Hashed positions of each seed, within a span of nine words.
 MASKS = ((0, 1, 2, 4, 6, 8), (0, 1, 3, 4, 7, 8), (0, 2, 3, 5, 6, 8), (0, 1, 2, 3, 4, 5))
-SPAN = 9
+# Items of up to twelve words have too few starts for these to survive every pair of replaced words; two more do.
+SHORT_ITEM_MASKS = ((0, 1, 2, 5, 6, 7), (0, 1, 3, 5, 6, 8))
+SHORT_ITEM_WORDS = 12
 
 # A document is contaminated if this many consecutive words, or a whole shorter item, agree ...
 PASSAGE_WORDS = 13
 # ... in at least this share of their positions.
 THRESHOLD = 0.8
+# Items of fewer words have to agree in all of them: another word makes another question.
+TOLERANT_WORDS = 9
 
 # Words carried on either side of a hit's first word.
 _REACH = 24
@@ -55,12 +59,14 @@ def _hits(table: np.ndarray | None):
                 windows = np.lib.stride_tricks.sliding_window_view(short, _WIDTH)
                 row = np.repeat(np.arange(part.num_rows), np.diff(at))
                 ids = part.column("id")
-                for mask in MASKS:
+                for mask in MASKS + SHORT_ITEM_MASKS:
                     seeds = seed_hashes(words, mask)
                     start = np.arange(len(seeds))
                     inside = start + max(mask) < at[1:][row[:len(seeds)]]
                     if table is not None:
                         inside &= may_contain(table, seeds)
+                    elif mask in SHORT_ITEM_MASKS:
+                        inside &= np.diff(at)[row[:len(seeds)]] <= SHORT_ITEM_WORDS
                     start = start[inside]
                     of = row[start]
                     before = np.minimum(start - at[of], _REACH)
@@ -100,7 +106,7 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.arange(n)
             full = room[rows, end] - room[:, start] == size
             best = np.maximum(best, np.where(full, (total[rows, end] - total[:, start]) / size, 0))
-        keep = pa.array(best >= THRESHOLD - 1e-9)
+        keep = pa.array(best >= np.where(size < TOLERANT_WORDS, 1, THRESHOLD) - 1e-9)
         yield pa.record_batch({"id": side["id"], "item": side["item"], "at": side["at"], "agreement": pa.array(best)}).filter(keep)
 
 
@@ -110,16 +116,17 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
     ``item`` is the item that agrees best (the least id of equals), ``at_word``
     the word of the document at which the first seed of that agreement starts.
-    Items of fewer than nine words are too short to tell from chance and are
-    never reported.  Null texts contain nothing; rows without an id on either
-    side are left out; rows that repeat an id count as one document.
+    Items of six to eight words are reported where they stand word for word;
+    shorter ones are too short to tell from chance and are never reported.
+    Null texts contain nothing; rows without an id on either side are left out;
+    rows that repeat an id count as one document.
     """
     items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("id IS NOT NULL")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    long_enough = items.mapInArrow(_hits(None), _HITS).where(f"before + after + 1 >= {SPAN}")
     # Items that share a passage meet a document once.
-    seeds = store(long_enough.groupBy("seed", F.col("around").alias("item_around"), F.col("before").alias("item_before"),
-                                      F.col("after").alias("item_after")).agg(F.min("id").alias("item")), "benchmark-seeds")
+    seeds = store(items.mapInArrow(_hits(None), _HITS).groupBy(
+        "seed", F.col("around").alias("item_around"), F.col("before").alias("item_before"),
+        F.col("after").alias("item_after")).agg(F.min("id").alias("item")), "benchmark-seeds")
     table = build_filter(seeds.select("seed"))
     hits = texts.mapInArrow(_hits(table), _HITS).join(seeds, "seed")
     best = F.min(F.struct((-F.col("agreement")).alias("less"), "item", "at"))

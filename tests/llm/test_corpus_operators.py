@@ -87,6 +87,20 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert decontamination.contaminated_documents(docs(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    """Up to eight words they count word for word, from ten on with any two words replaced."""
+    items = {n: sentence(500 + n, n).split() for n in (5, 6, 7, 8, 10, 11, 12)}
+    rows, expected = [], {}
+    for n, words in items.items():
+        for bad in itertools.combinations(range(n), 2) if n > 8 else [(), (n - 1,)]:
+            passage = " ".join("other" if i in bad else w for i, w in enumerate(words))
+            if n > 8 or n > 5 and not bad:
+                expected[len(rows)] = n
+            rows.append((len(rows), f"{sentence(900, 20)} {passage} {sentence(901, 20)}"))
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    assert {r.id: r.item for r in decontamination.contaminated_documents(docs(spark, rows), benchmark).collect()} == expected
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_bucket_limits_have_the_least_padding(seed):
     rng = np.random.default_rng(seed)
