@@ -5,9 +5,9 @@ occurrence number.  A sketch takes, for one hash function, the two least
 labelled shingles and keeps them in the order in which the text has them, so
 texts that share shingles in another order rarely agree.  Several sketches
 together form a band; texts that agree on a band are candidates.  A banded
-alignment of the two shingle sequences then decides: the longest run of shared
-shingles in the same order, over all distinct shingles of both texts, has to
-reach the threshold.
+alignment of the two texts then decides: the words that match in the same order,
+over all words of both, have to reach the threshold.  A replaced word thus counts
+as one word, though it changes five shingles.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ from autotrove.llm.words import label_occurrences, mix, shingles, slices, word_h
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BANDS = 20
-SKETCHES_PER_BAND = 3
+BANDS = 30
+SKETCHES_PER_BAND = 2
+ORIGINALS = (1, 8)  # of each bucket, compared with all its members in the first and second round
+WORD_COUNTERS = 1 << 18
 
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SEEDS = mix(np.arange(1, BANDS * SKETCHES_PER_BAND + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -90,29 +92,59 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["id", "print", "bands"])
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOLD) -> float:
-    """Shared shingles in common order over all shingles of both; 0 where it cannot reach ``threshold``.
+def _increasing(values: np.ndarray) -> np.ndarray:
+    """The places of a longest increasing subsequence."""
+    if len(values) < 2 or (np.diff(values) > 0).all():
+        return np.arange(len(values))
+    tails: list[int] = []
+    ends: list[int] = []
+    before = np.full(len(values), -1)
+    for i, x in enumerate(values.tolist()):
+        k = bisect_left(tails, x)
+        tails[k:k + 1], ends[k:k + 1] = [x], [i]
+        before[i] = ends[k - 1] if k else -1
+    chain = [ends[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(int(before[chain[-1]]))
+    return np.array(chain[::-1])
 
-    The shingles of a passing pair lie within a band around the diagonal whose
-    width is the number of shingles that may be unshared, so others are ignored.
+
+def labelled_shingles(words: np.ndarray) -> np.ndarray:
+    return label_occurrences(shingles(words, SHINGLE_WORDS))
+
+
+def aligned_similarity(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray, threshold: float = THRESHOLD) -> float:
+    """Words of two texts that match in common order, over all words of both; 0 where it is below ``threshold``.
+
+    Shingles that both texts have in the same order fix the alignment.  The
+    words between two of them are matched along the line that the one before or
+    the one after gives, whichever matches more.  ``of_a`` and ``of_b`` are the
+    texts' labelled shingles.  Only shingles near the
+    diagonal count, within the number of words that may go unmatched.
     """
     total = len(a) + len(b)
     need = threshold / (1 + threshold) * total
-    if not total or min(len(a), len(b)) < need - 1e-9:
+    if min(len(a), len(b)) < max(need - 1e-9, SHINGLE_WORDS):
         return 0.0
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    _, i, j = np.intersect1d(of_a, of_b, assume_unique=True, return_indices=True)
     near = np.abs(i - j) <= total - 2 * need + 1e-9
-    j = j[near][np.argsort(i[near])]
-    if len(j) < need - 1e-9:
+    order = np.argsort(i[near])
+    i, j = i[near][order], j[near][order]
+    if not len(i):
         return 0.0
-    if (np.diff(j) > 0).all():
-        m = len(j)
-    else:
-        tails: list[int] = []
-        for x in j.tolist():
-            k = bisect_left(tails, x)
-            tails[k:k + 1] = [x]
-        m = len(tails)
+    chain = _increasing(j)
+    # Both ends stand for shared shingles just outside the texts.
+    i = np.concatenate([[-1], i[chain], [len(a)]])
+    j = np.concatenate([[-1], j[chain], [len(b)]])
+    word = np.arange(len(a))
+    last = np.repeat(np.arange(len(i) - 1), np.diff(i))[1:]
+    matches = []
+    for shingle in (last, last + 1):
+        other = word + (j - i)[shingle]
+        inside = (other >= np.maximum(j[last], 0)) & (other < j[last + 1])
+        equal = inside & (a == b[np.clip(other, 0, len(b) - 1)])
+        matches.append(np.bincount(last, equal, len(i)))
+    m = int(np.maximum(*matches).sum())
     return m / (total - m) if m >= need - 1e-9 else 0.0
 
 
@@ -124,9 +156,10 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, first, nth = np.unique(ids, return_index=True, return_inverse=True)
             texts = pa.concat_arrays([part.column("text_a"), part.column("text_b")]).take(pa.array(first))
             words, at = word_hashes(texts)
-            own = [label_occurrences(shingles(words[x:y], SHINGLE_WORDS)) for x, y in zip(at[:-1], at[1:])]
+            own = [words[x:y] for x, y in zip(at[:-1], at[1:])]
             n = part.num_rows
-            kept = [aligned_similarity(own[x], own[y]) > 0 for x, y in zip(nth[:n], nth[n:])]
+            runs = [labelled_shingles(x) for x in own]
+            kept = [aligned_similarity(own[x], own[y], runs[x], runs[y]) > 0 for x, y in zip(nth[:n], nth[n:])]
             yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
@@ -146,6 +179,53 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return joined.mapInArrow(_align, "a long, b long")
 
 
+def _word_counts(texts: DataFrame) -> np.ndarray:
+    """How often words occur, in a table of fixed size in which words may share a counter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(WORD_COUNTERS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                total += np.bincount((word_hashes(part.column("text"))[0] % np.uint64(WORD_COUNTERS)).astype(np.int64),
+                                     minlength=WORD_COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"counter": pa.array(used), "n": pa.array(total[used])})
+
+    summed = texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(WORD_COUNTERS, np.int64)
+    table[summed["counter"].to_numpy()] = summed["n"].to_numpy()
+    return table
+
+
+def _pairs_by_rare_words(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that share one of their rarest words; ``texts`` has id, component and text.
+
+    A passing pair shares at least ``THRESHOLD`` of each text's words, counted
+    with repeats.  So in any common order of words, it shares one of the first
+    ``n - ceil(THRESHOLD * n) + 1`` of each; rare words first meets fewest others.
+    """
+    counts = _word_counts(texts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, at = word_hashes(part.column("text"))
+                usual = counts[(words % np.uint64(WORD_COUNTERS)).astype(np.int64)]
+                rows = []
+                for i, (x, y) in enumerate(zip(at[:-1], at[1:])):
+                    own = label_occurrences(words[x:y])
+                    first = np.lexsort((own, usual[x:y]))[:y - x - int(np.ceil(THRESHOLD * (y - x) - 1e-9)) + 1]
+                    rows.append((np.full(len(first), i), own[first].view(np.int64)))
+                text, word = (np.concatenate(c) for c in zip(*rows))
+                yield pa.record_batch([pa.array(word), *(part.column(c).take(pa.array(text)) for c in ("id", "component")),
+                                       pa.array(np.diff(at)[text])], ["word", "id", "component", "size"])
+
+    rare = store(texts.mapInArrow(rarest, "word long, id long, component long, size long"), "rare-words")
+    x, y = rare.alias("x"), rare.alias("y")
+    alike = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & (
+        F.least("x.size", "y.size") >= THRESHOLD * F.greatest("x.size", "y.size"))
+    return x.join(y, "word").where(alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, group_id, text_group_id) for every row of ``docs``.
 
@@ -154,10 +234,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     In a bucket of texts that agree on a band, comparing all pairs would cost
     the square of its size.  Instead, the members that share most buckets (the
-    likely originals) are compared with all the others, first one, then ever
-    more of them, but only across texts not linked yet.  A bucket is done once
-    it is one group or every member was compared, so no link between candidates
-    is lost, and a bucket of thousands of copies costs one comparison each.
+    likely originals) are compared with all the others, first one, then eight,
+    but only across texts not linked yet.  A bucket that is one group then is
+    done.  In the others, texts are compared if they share a rare word, as all
+    that can pass do.  So no link between candidates is lost, and a bucket of
+    thousands of copies costs a few comparisons each.
 
     Null ids get null groups.  Null, empty and wordless texts are groups of
     their own.  Texts under five words only match texts with the same words.
@@ -175,28 +256,29 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = store(members.join(ties, "id").select(
         F.xxhash64("band", "key").alias("bucket"), "id", "ties", "size"), "buckets")
 
-    groups = members.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct()
-    links = None
-    done, upto, largest = 0, 1, members.agg(F.max("size")).first()[0] or 0
+    nodes = members.select(F.col("id").alias("node")).distinct()
+    groups, links = nodes.withColumn("component", F.col("node")), None
     order = Window.partitionBy("bucket").orderBy(F.desc("ties"), "id")
-    while done < largest:
+
+    def unsettled() -> DataFrame:
+        """The members of buckets that hold several groups, with their groups."""
         grouped = members.join(groups.withColumnRenamed("node", "id"), "id")
-        if done:
-            mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            grouped = store(grouped.join(mixed.where("low < high").select("bucket"), "bucket"), "unsettled")
-            largest = grouped.agg(F.max("size")).first()[0] or 0
-            if done >= largest:
-                break
-        top = grouped.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= upto)
-        hubs = top.where(F.col("rank") > done).select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-        pairs = grouped.join(hubs, "bucket").where("component <> hub_component").select(
-            F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return store(grouped.join(mixed.where("low < high").select("bucket"), "bucket"), "unsettled")
+
+    for originals in (*ORIGINALS, None):
+        left = unsettled()
+        if originals:
+            top = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= originals)
+            hubs = top.select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"))
+            pairs = left.join(hubs, "bucket").where("component <> hub_component").select(
+                F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        else:
+            pairs = _pairs_by_rare_words(store(texts.join(left.select("id", "component").distinct(), "id"), "unsettled-texts"))
         found = store(_verified(texts, pairs), "links")
         links = found if links is None else links.union(found)
-        joined = connected_components(links)
-        groups = store(members.select(F.col("id").alias("node")).distinct().join(joined, "node", "left")
+        groups = store(nodes.join(connected_components(links), "node", "left")
                        .select("node", F.coalesce("component", "node").alias("component")), "groups")
-        done, upto = upto, upto * 8
 
     of_print = same_words.where("n > 1").select("print", F.col("first.id").alias("text_group"))
     with_first = sketched.select("id", "print").join(of_print, "print", "left").select(
