@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 MAX_TRAINING_ROWS = 10_000
 
 
+def text_print(text: str) -> int:
+    """A number that stands for the text, to order and divide a sample by."""
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column | None = None,
                    max_rows: int = MAX_TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(text, label) of at most ``max_rows`` labelled documents, chosen by a hash of the id.

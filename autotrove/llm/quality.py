@@ -3,8 +3,8 @@
 Texts that are too short or repeat themselves fail on counts alone.  The others
 are scored by a logistic regression on hashed n-grams: runs of three characters
 by their kind (letters by case, digits, each sign by itself), which show debris
-of markup, tables and shouting in any language, and single words and word
-pairs.  The score is calibrated to a probability on labels that the fit did not
+of markup, tables and shouting in any language, runs of three characters as they
+are, and single words and word pairs.  The score is calibrated to a probability on labels that the fit did not
 see, and compared with a fixed threshold.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from autotrove.llm.labelled import MAX_TRAINING_ROWS, training_texts
+from autotrove.llm.labelled import MAX_TRAINING_ROWS, text_print, training_texts
 from autotrove.llm.linear_model import SparseRows, calibrate, fit, sigmoid
 from autotrove.llm.tables import free_name
 from autotrove.llm.words import label_occurrences, mix, slices, word_hashes
@@ -59,7 +59,7 @@ def _kinds() -> np.ndarray:
 
 KINDS = _kinds()
 CHARACTER_BUCKETS = 1 << (3 * _KIND_BITS)
-WIDTH = CHARACTER_BUCKETS + 2 * WORD_BUCKETS
+WIDTH = CHARACTER_BUCKETS + 3 * WORD_BUCKETS
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
@@ -67,10 +67,11 @@ def _offsets(sizes: np.ndarray) -> np.ndarray:
 
 
 def n_grams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(buckets, where each text begins) of character, word and word-pair n-grams."""
+    """(buckets, where each text begins) of n-grams by kind of character, by word, by word pair and by character."""
     texts = pc.fill_null(texts, "")
     at = _offsets(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    kinds = KINDS[np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8)]
+    data = np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8)
+    kinds = KINDS[data]
     runs = np.zeros(len(kinds), np.int64)
     if len(kinds) > 2:
         # A run that reaches into the next text is the same for any order of rows only if cut, so ends see white space.
@@ -79,13 +80,20 @@ def n_grams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         last, before = at[1:][np.diff(at) > 0] - 1, at[1:][np.diff(at) > 1] - 2
         runs[last] = (kinds[last].astype(np.int64) << (2 * _KIND_BITS)) + (4 << _KIND_BITS) + 4
         runs[before] = (runs[before] >> _KIND_BITS << _KIND_BITS) + 4
+    # As they are, runs are hashed by byte; those that reach into the next text share one bucket.
+    plain = np.zeros(len(data), np.int64)
+    if len(data) > 2:
+        wide = data.astype(np.uint32)
+        plain[:-2] = ((wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(0x9E3779B1) >> 16).astype(np.int64)
+        plain[last] = plain[before] = 0
     words, word_at = word_hashes(texts)
     single = CHARACTER_BUCKETS + (words % np.uint64(WORD_BUCKETS)).astype(np.int64)
     following = np.append(words[1:], np.zeros(min(1, len(words)), np.uint64))
     following[word_at[1:][np.diff(word_at) > 0] - 1] = 0
     # A word that follows itself is one feature, whatever the word.
     pair = np.where(following == words, np.uint64(0), mix(words * np.uint64(0x9E3779B97F4A7C15) + following) % np.uint64(WORD_BUCKETS))
-    return [(runs, at), (single, word_at), (CHARACTER_BUCKETS + WORD_BUCKETS + pair.astype(np.int64), word_at)]
+    return [(runs, at), (single, word_at), (CHARACTER_BUCKETS + WORD_BUCKETS + pair.astype(np.int64), word_at),
+            (CHARACTER_BUCKETS + 2 * WORD_BUCKETS + plain, at)]
 
 
 @dataclass
@@ -106,21 +114,22 @@ class QualityModel:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", 1 << 20):
             grams = n_grams(part.column("text"))
             rows = []
             for i in range(part.num_rows):
                 counted = [np.unique(b[at[i]:at[i + 1]], return_counts=True) for b, at in grams]
-                rows.append((np.concatenate([b for b, _ in counted]).astype(np.int32),
+                rows.append((text_print(part.column("text")[i].as_py()), np.concatenate([b for b, _ in counted]).astype(np.int32),
                              np.concatenate([n / max(1, n.sum()) for _, n in counted]).astype(np.float32)))
-            buckets, shares = zip(*rows)
-            yield pa.record_batch([part.column("label"), pa.array(buckets, pa.list_(pa.int32())),
-                                   pa.array(shares, pa.list_(pa.float32()))], ["label", "buckets", "shares"])
+            prints, buckets, shares = zip(*rows)
+            yield pa.record_batch([pa.array(prints, pa.int64()), part.column("label"), pa.array(buckets, pa.list_(pa.int32())),
+                                   pa.array(shares, pa.list_(pa.float32()))], ["print", "label", "buckets", "shares"])
 
 
 def train(sample: DataFrame) -> QualityModel:
     """Fit on a bounded sample of (text, label), label 1 being good.  Without both labels, every text is taken as good."""
-    table = sample.mapInArrow(_features, "label int, buckets array<int>, shares array<float>").toArrow()
+    features = sample.mapInArrow(_features, "print long, label int, buckets array<int>, shares array<float>")
+    table = features.repartition(1).sortWithinPartitions("print").toArrow()  # neither fit nor calibration depends on the order of the rows
     labels = table["label"].to_numpy().astype(np.int64)
     if not len(labels) or labels.min() == labels.max():
         return QualityModel(np.zeros(WIDTH), 5.0)
@@ -131,9 +140,9 @@ def train(sample: DataFrame) -> QualityModel:
     # Each column is scaled to its usual size, so that rare signs count as much as letters.
     size = np.sqrt(np.bincount(columns, values ** 2, WIDTH)[common] / seen[common])
     rows = SparseRows(starts, columns, values).only(common)
-    del table, columns, values  # most n-grams are rare, so these are the largest arrays here
+    del columns, values  # most n-grams are rare, so these are the largest arrays here
     rows.values = rows.values / size[rows.columns]
-    fold = np.arange(len(labels)) % 5 == 0  # for the calibration; the sample is in no order
+    fold = np.arange(len(labels)) % 5 == 0  # for the calibration; the rows are in the order of a hash
 
     def part(mask: np.ndarray) -> SparseRows:
         inside = mask[rows.rows]
@@ -189,7 +198,7 @@ def judged(docs: DataFrame, model: QualityModel, text_col: str = "text", names:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_col, 4 << 20):
+            for part in slices(batch, text_col, 1 << 20):
                 counts = text_counts(part.column(at))
                 failed = (counts[0] < LEAST_WORDS) | (counts[4] > MOST_REPEATED * counts[0])
                 kept = ~failed & (model.score(part.column(at)) >= THRESHOLD)

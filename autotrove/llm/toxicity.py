@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from autotrove.llm.labelled import MAX_TRAINING_ROWS, training_texts
+from autotrove.llm.labelled import MAX_TRAINING_ROWS, text_print, training_texts
 from autotrove.llm.linear_model import SparseRows, association, fit, sigmoid
 from autotrove.llm.tables import free_name
 from autotrove.llm.words import mix, slices
@@ -42,6 +42,7 @@ LEAST_ASSOCIATION = 20.0
 RIDGE = 1e-5
 SWAP_PENALTY = 1.0
 THRESHOLD = 0.5
+SLICE_BYTES = 1 << 19  # of text at a time; the arrays over it take some 50 times as much
 
 
 @lru_cache(maxsize=1)
@@ -106,7 +107,7 @@ class ToxicityModel:
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: its distinct pieces, and for each swap of its identity terms the pieces lost, then those gained."""
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             rows = []
             for text, label in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
                 own = np.unique(word_pieces([text])[1]).astype(np.int32)
@@ -114,9 +115,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for other in swapped(text):
                     pieces = np.unique(word_pieces([other])[1]).astype(np.int32)
                     swaps += [np.setdiff1d(own, pieces), np.setdiff1d(pieces, own)]
-                rows.append((label, own, swaps))
+                rows.append((text_print(text), label, own, swaps))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int32(), pa.list_(pa.int32()), pa.list_(pa.list_(pa.int32()))))], ["label", "pieces", "swaps"])
+                pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.list_(pa.int32()))))], ["print", "label", "pieces", "swaps"])
 
 
 def _rows(lists: Sequence[np.ndarray]) -> SparseRows:
@@ -126,7 +127,8 @@ def _rows(lists: Sequence[np.ndarray]) -> SparseRows:
 
 def train(sample: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of (text, label).  Without both labels, every text gets the labels' smoothed mean."""
-    table = sample.mapInArrow(_features, "label int, pieces array<int>, swaps array<array<int>>").toArrow()
+    features = sample.mapInArrow(_features, "print long, label int, pieces array<int>, swaps array<array<int>>")
+    table = features.repartition(1).sortWithinPartitions("print").toArrow()  # the fit does not depend on the order of the rows
     labels = table["label"].to_numpy().astype(np.int64)
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
@@ -160,7 +162,7 @@ def scored(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, SLICE_BYTES):
                 texts = [t or "" for t in part.column(names.index(text_col)).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.score(texts))], [*names, score])
 

@@ -67,10 +67,16 @@ def test_components_of_a_long_chain(spark):
 
 def test_alignment_respects_order():
     a = np.arange(100, dtype=np.uint64)
-    assert near_duplicates.aligned_similarity(a, a) == 1
-    assert near_duplicates.aligned_similarity(a, np.roll(a, 50)) == 0
-    assert near_duplicates.aligned_similarity(a, a[:90]) == pytest.approx(0.9)
-    assert near_duplicates.aligned_similarity(a, a[:0]) == 0
+
+    def similarity(x, y):
+        return near_duplicates.aligned_similarity(x, y, *map(near_duplicates.labelled_shingles, (x, y)))
+
+    assert similarity(a, a) == 1
+    assert similarity(a, np.roll(a, 50)) == 0
+    assert similarity(a, a[:90]) == pytest.approx(0.9)
+    assert similarity(a, a[:0]) == 0
+    replaced_words = np.where(a % 12 == 5, a + 1000, a)
+    assert similarity(a, replaced_words) == pytest.approx(92 / 108)
 
 
 def test_benchmark_passages_are_found_despite_replaced_words(spark):
