@@ -18,11 +18,13 @@ from autotrove.operators import (
     ad_links,
     benchmarks,
     cleaning,
+    competition,
     geo,
     imputation,
     learning,
     outliers,
     price_drivers as drivers,
+    price_timing,
     profiling,
     quality,
     reports,
@@ -41,6 +43,7 @@ from autotrove.session import scratch_path
 from autotrove.sources import tables
 from autotrove.streaming import listings as stream_listings
 from autotrove.streaming import sightings as stream_sightings
+from autotrove.streaming import silent_ads
 from autotrove.sources.listings import (
     LISTINGS_TABLE,
     SIGHTINGS_TABLE,
@@ -113,6 +116,27 @@ def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.price_drivers(clean_rows(spark, data_dir))
 
 
+def peer_median_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price against the peers that were created before it."""
+    return price_timing.peer_median_at_creation(numbered_clean(spark, data_dir))
+
+
+def rolling_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_timing.rolling_median_price(clean_rows(spark, data_dir))
+
+
+def monotone_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_timing.monotone_depreciation(clean_rows(spark, data_dir))
+
+
+def competing_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return competition.competing_listings(numbered_clean(spark, data_dir))
+
+
+def nearest_cheaper_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return competition.nearest_cheaper_cars(numbered_clean(spark, data_dir))
+
+
 def listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "listing-refresh")
     return refresh_listing_tables(spark, table_path(data_dir, LISTINGS_TABLE), out)
@@ -425,6 +449,15 @@ def time_to_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         numbered_clean(spark, data_dir), listing_ads_in(spark, data_dir), sightings_in(spark, data_dir))
 
 
+def silent_ad_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for ads that fell silent, from the feed read as a stream."""
+    work = scratch_path(spark, "silent-ads")
+    query = silent_ads.start_silent_ad_alerts(
+        spark, table_path(data_dir, SIGHTINGS_TABLE), f"{work}/alerts", f"{work}/checkpoint")
+    stream_listings.run_to_completion(query)
+    return spark.read.schema("ad_ref string, last_seen timestamp_ntz, alert_at timestamp_ntz").parquet(f"{work}/alerts")
+
+
 def approx_distinct_ads_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.approx_distinct_ads_per_day(sightings_in(spark, data_dir))
 

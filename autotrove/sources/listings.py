@@ -36,13 +36,15 @@ def read_raw_listings(spark: SparkSession, source: str, fmt: str = "parquet") ->
     """Read the 21 raw listing columns as text, unchanged.
 
     ``fmt`` is ``"parquet"`` (a file or folder), ``"csv"`` (headered files
-    with their columns in any order; see ``CSV_OPTIONS``) or ``"table"`` (a catalog
+    with their columns in any order, but the same in each; see ``CSV_OPTIONS``) or ``"table"`` (a catalog
     table name; typed columns are written out as text).
     """
     if fmt == "table":
         df = spark.read.table(source)
     elif fmt == "csv":
-        df = spark.read.options(**CSV_OPTIONS).csv(source)
+        header = spark.read.options(**CSV_OPTIONS).csv(source).schema
+        # Spark takes columns by their place; a file whose header differs from the first one's fails instead.
+        df = spark.read.options(**CSV_OPTIONS, enforceSchema=False).schema(header).csv(source)
     elif fmt == "parquet":
         df = spark.read.schema(RAW_LISTING_SCHEMA).parquet(source)
     else:
