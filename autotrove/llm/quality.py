@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from autotrove.llm.labelled import MAX_TRAINING_ROWS, text_print, training_texts
 from autotrove.llm.linear_model import SparseRows, calibrate, fit, sigmoid
-from autotrove.llm.tables import free_name
+from autotrove.llm.tables import free_name, store
 from autotrove.llm.words import label_occurrences, mix, slices, word_hashes
 
 LEAST_WORDS = 50
@@ -33,6 +33,7 @@ SYMBOLS = "#*$%&|<>"
 THRESHOLD = 0.5
 
 RIDGE = 1e-3
+LEAST_TEXTS = 5
 WORD_BUCKETS = 1 << 16
 _KIND_BITS = 6
 
@@ -127,21 +128,38 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(sample: DataFrame) -> QualityModel:
-    """Fit on a bounded sample of (text, label), label 1 being good.  Without both labels, every text is taken as good."""
-    features = sample.mapInArrow(_features, "print long, label int, buckets array<int>, shares array<float>")
-    table = features.repartition(1).sortWithinPartitions("print").toArrow()  # neither fit nor calibration depends on the order of the rows
+    """Fit on a bounded sample of (text, label), label 1 being good.  Without both labels, every text is taken as good.
+
+    N-grams of fewer than LEAST_TEXTS texts are left out before the features leave their tasks.
+    """
+    features = store(sample.mapInArrow(_features, "print long, label int, buckets array<int>, shares array<float>"), "n-grams")
+    seen = features.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    seen = seen.where(F.col("n") >= LEAST_TEXTS).toArrow().sort_by("bucket")
+    common, seen = (seen[c].to_numpy().astype(np.int64) for c in ("bucket", "n"))
+
+    def without_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(WIDTH, -1, np.int32)
+        place[common] = np.arange(len(common), dtype=np.int32)
+        for batch in batches:
+            columns = place[pc.list_flatten(batch.column("buckets")).to_numpy()]
+            starts = _offsets(pc.list_value_length(batch.column("buckets")).to_numpy())
+            starts = _offsets(columns >= 0)[starts].astype(np.int32)
+            shares = pc.list_flatten(batch.column("shares")).to_numpy()[columns >= 0]
+            yield pa.record_batch([batch.column("print"), batch.column("label"), pa.ListArray.from_arrays(starts, columns[columns >= 0]),
+                                   pa.ListArray.from_arrays(starts, shares)], ["print", "label", "columns", "shares"])
+
+    # Neither fit nor calibration depends on the order in which the sample came.
+    table = (features.mapInArrow(without_rare, "print long, label int, columns array<int>, shares array<float>")
+             .repartition(1).sortWithinPartitions("print").toArrow())
     labels = table["label"].to_numpy().astype(np.int64)
     if not len(labels) or labels.min() == labels.max():
         return QualityModel(np.zeros(WIDTH), 5.0)
-    starts = _offsets(pc.list_value_length(table["buckets"]).to_numpy())
-    columns, values = (pc.list_flatten(table[c]).to_numpy() for c in ("buckets", "shares"))
-    seen = np.bincount(columns, minlength=WIDTH)
-    common = np.flatnonzero(seen >= 5)
+    starts = _offsets(pc.list_value_length(table["columns"]).to_numpy())
+    columns, values = (pc.list_flatten(table[c]).to_numpy() for c in ("columns", "shares"))
+    del table
     # Each column is scaled to its usual size, so that rare signs count as much as letters.
-    size = np.sqrt(np.bincount(columns, values ** 2, WIDTH)[common] / seen[common])
-    rows = SparseRows(starts, columns, values).only(common)
-    del columns, values  # most n-grams are rare, so these are the largest arrays here
-    rows.values = rows.values / size[rows.columns]
+    size = np.sqrt(np.bincount(columns, values ** 2, len(common)) / seen)
+    rows = SparseRows(starts, columns, (values / size[columns]).astype(np.float32))
     fold = np.arange(len(labels)) % 5 == 0  # for the calibration; the rows are in the order of a hash
 
     def part(mask: np.ndarray) -> SparseRows:
