@@ -38,6 +38,7 @@ ANCHOR = 16
 HOT_DOCUMENTS = 20_000  # that share an anchor, before its strings are dealt one by one
 SHARD_BYTES = 1 << 18
 CACHED_BYTES = 1 << 17  # of text at a time, so that the arrays over it stay in the processor's cache
+PIECES_KNOWN = 500_000  # that a task remembers, so that copies send their text once
 PIECE_STRINGS = 512  # in one piece; only runs of one byte repeated make longer ones
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -132,11 +133,13 @@ def _print(text: pa.Buffer | bytes) -> int:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces around shared anchors.  A piece equal to one of a smaller id in the same task is a repeat without text."""
+    """The pieces around shared anchors.  A piece equal to an earlier one of a smaller id in the same task is a repeat without text."""
+    known: dict[bytes, int] = {}
     for batch in batches:
         for part in slices(batch.sort_by("id"), "text", 4 << 20):
-            known: dict[tuple[int, bytes], int] = {}
             rows = []
+            if len(known) > PIECES_KNOWN:
+                known.clear()
             for small in slices(part, "text", CACHED_BYTES):
                 data, ends = _bytes(small.column("text"))
                 anchor, text, first, last = anchored_pieces(data, ends)
@@ -157,7 +160,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     piece = raw[a:b]
                     if single:
                         key = _print(piece)
-                    if known.setdefault((key, piece), doc) < doc:
+                    if known.setdefault(xxhash.xxh3_128_digest(piece), doc) < doc:
                         key, piece = prints[i] ^ a, None
                     rows.append((key, doc, prints[i], a - begin, b - a, piece))
             if rows:
