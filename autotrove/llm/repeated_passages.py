@@ -5,18 +5,18 @@ with a smaller id.  Such strings are found in three steps:
 
 1. Every string of 50 bytes has an anchor: of its 35 runs of 16 bytes, the one
    with the least hash.  Equal strings have equal anchors, and neighbouring
-   strings mostly share theirs, so a text has about one anchor for 18 bytes.
-   Only anchors that occur in several documents matter from here on.
-2. The strings around each such anchor, one piece of text of 50 to 84 bytes,
-   are dealt to shards by their anchor.  A shard's suffix array with its common
-   prefixes shows which strings are equal, and each but those of the smallest
-   id is a repeat.  Pieces of one anchor that fill several shards are merged by
-   binary search: a shard looks its strings up among the sorted strings of the
-   shards before it.
+   strings mostly share theirs, so a text falls into pieces of about 18 strings
+   with one anchor.  A piece equal to one of a smaller id is a repeat.  Others
+   matter only if their anchor has several different pieces.
+2. Those pieces, each sent once, are dealt to shards by their anchor.  A shard's
+   suffix array with its common prefixes shows which strings are equal, and each
+   but those of the smallest id is a repeat.  Pieces of one anchor that fill
+   several shards are merged by binary search: a shard looks its strings up
+   among the sorted strings of the shards before it.
 3. The repeats of a document are merged and cut out of its text.
 
 Pieces around an anchor that very many documents share are dealt by each string
-of 50 bytes instead, so no shard gets them all; a task sends equal pieces once.
+of 50 bytes instead, so no shard gets them all; a task sends equal strings once.
 """
 
 from __future__ import annotations
@@ -38,8 +38,7 @@ ANCHOR = 16
 HOT_DOCUMENTS = 20_000  # that share an anchor, before its strings are dealt one by one
 SHARD_BYTES = 1 << 18
 CACHED_BYTES = 1 << 17  # of text at a time, so that the arrays over it stay in the processor's cache
-PIECES_KNOWN = 500_000  # that a task remembers, so that copies send their text once
-PIECE_STRINGS = 512  # in one piece; only runs of one byte repeated make longer ones
+PIECES_KNOWN = 500_000  # around hot anchors, that a task remembers and sends once
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MOST = np.iinfo(np.int64).max
@@ -55,15 +54,15 @@ def _runs_of_16(data: np.ndarray) -> np.ndarray:
     return mix(value)
 
 
-def anchored_pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, text, first, last) of each run of strings with one anchor, within the texts that end at ``ends``.
+def anchored_pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(anchor, code, text, first, last) of the pieces around each anchor, within the texts that end at ``ends``.
 
-    ``first`` and ``last`` are the places where the run's first and last string
-    of LENGTH bytes begin.
+    ``first`` and ``last`` are the places where a piece's first and last string
+    of LENGTH bytes begin.  ``code`` is a hash of the whole piece.
     """
     if len(data) < LENGTH:
-        return np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64)
-    least = _runs_of_16(data)
+        return *np.zeros((2, 0), np.uint64), *np.zeros((3, 0), np.int64)
+    runs = least = _runs_of_16(data)
     span, wanted = 1, LENGTH - ANCHOR + 1
     while span < wanted:
         step = min(span, wanted - span)
@@ -76,7 +75,19 @@ def anchored_pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     text = np.searchsorted(ends, first, "right")
     last = np.minimum(np.append(first[1:], len(new)) - 1, ends[text] - LENGTH)
     real = first <= last  # other strings reach into the next text
-    return least[first[real]], text[real], first[real], last[real]
+    first, last, text = first[real], last[real], text[real]
+    if (last - first >= LENGTH).any():  # only where the text repeats itself all the time
+        cuts = (last - first) // LENGTH + 1
+        nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+        text, end = np.repeat(text, cuts), np.repeat(last, cuts)
+        first = np.repeat(first, cuts) + nth * LENGTH
+        last = np.minimum(first + LENGTH - 1, end)
+    # The first and the last string cover the piece, and four runs of 16 bytes cover a string.
+    code = (last - first).astype(np.uint64)
+    for string in (first, last):
+        for offset in (0, 16, 32, LENGTH - 16):
+            code = mix(code * _MIX + runs[string + offset])
+    return least[first], code, text, first, last
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,46 +96,53 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(t.as_buffer() for t in texts), np.uint8), ends
 
 
-def _anchors_by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, ids): each anchor once for about 4 MB of text, with the ids of the documents that have it."""
+def _pieces_by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(anchor, code, id, others): each piece once for about 4 MB of text, with its least id and the packed other ones."""
     for batch in batches:
         for part in slices(batch, "text", 4 << 20):
             found = []
             for small in slices(part, "text", CACHED_BYTES):
-                anchor, text, _, _ = anchored_pieces(*_bytes(small.column("text")))
-                found.append((anchor, small.column("id").to_numpy()[text]))
-            anchor, ids = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((ids, anchor))
-            anchor, ids = anchor[order], ids[order]
-            again = np.zeros(len(anchor), bool)
-            again[1:] = (anchor[1:] == anchor[:-1]) & (ids[1:] == ids[:-1])
-            anchor, ids = anchor[~again], ids[~again].astype("<i8")
-            cuts = np.flatnonzero(np.append(anchor[1:] != anchor[:-1], True)) + 1 if len(anchor) else np.zeros(0, np.int64)
-            packed = pa.Array.from_buffers(pa.binary(), len(cuts), [
-                None, pa.py_buffer(np.concatenate([[0], 8 * cuts]).astype(np.int32)), pa.py_buffer(ids.tobytes())])
-            yield pa.record_batch([pa.array(anchor[cuts - 1].view(np.int64)), packed], ["anchor", "ids"])
-
-
-def _ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, anchor, hot) for every packed id."""
+                anchor, code, text, _, _ = anchored_pieces(*_bytes(small.column("text")))
+                found.append((anchor, code, small.column("id").to_numpy()[text]))
+            anchor, code, ids = (np.concatenate(x) for x in zip(*found))
+            order = np.lexsort((ids, code))  # equal pieces have equal anchors
+            anchor, code, ids = anchor[order], code[order], ids[order]
+            new = np.append(True, code[1:] != code[:-1])[:len(code)]
+            other = ~new & np.append(True, ids[1:] != ids[:-1])[:len(ids)]
+            first = np.flatnonzero(new)
+            ends = np.cumsum(other)[np.append(first[1:], len(ids)) - 1] if len(first) else first
+            offsets = 8 * np.append(0, ends)
+            others = pa.Array.from_buffers(pa.binary(), len(first), [
+                pa.array(np.diff(offsets) > 0).buffers()[1], pa.py_buffer(offsets.astype(np.int32)),
+                pa.py_buffer(ids[other].astype("<i8").tobytes())])
+            yield pa.record_batch([pa.array(anchor[first].view(np.int64)), pa.array(code[first].view(np.int64)),
+                                   pa.array(ids[first]), others], ["anchor", "code", "id", "others"])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, code, repeat, hot) for every document of a piece; those that neither repeat it nor have to be compared are left out."""
     for batch in batches:
-        ids = batch.column("ids")
-        times = pc.binary_length(ids).to_numpy() // 8
-        every = np.frombuffer(b"".join(i.as_buffer() for i in ids), "<i8")
-        yield pa.record_batch([pa.array(every), pa.array(np.repeat(batch.column("anchor").to_numpy(), times)),
-                               pa.array(np.repeat(batch.column("hot").to_numpy(zero_copy_only=False), times))], ["id", "anchor", "hot"])
+        code, first, several, hot = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("code", "first", "several", "hot"))
+        others = batch.column("others")
+        times = pc.fill_null(pc.binary_length(others), 0).to_numpy() // 8
+        row = np.append(np.arange(len(code)), np.repeat(np.arange(len(code)), times))
+        ids = np.append(batch.column("id").to_numpy(), np.frombuffer(b"".join(i.as_buffer() for i in others.drop_null()), "<i8"))
+        repeat = ids > first[row]
+        kept = repeat | several[row]
+        row = row[kept]
+        yield pa.record_batch([pa.array(x) for x in (ids[kept], code[row], repeat[kept], hot[row])], ["id", "code", "repeat", "hot"])
 
 
 PIECE = "key long, id long, print long, start long, size long, piece binary"
 
 
-def _has(lists: pa.Array, text: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """Whether the list of each ``text`` holds the ``anchor`` beside it."""
+def _has(lists: pa.Array, text: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Whether the list of each ``text`` holds the ``code`` beside it."""
     owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
     listed = np.sort(pc.list_flatten(lists).to_numpy().view(np.uint64) ^ mix(owner.astype(np.uint64) + np.uint64(1)))
     if not len(listed):
         return np.zeros(len(text), bool)
-    wanted = anchor ^ mix(text.astype(np.uint64) + np.uint64(1))
+    wanted = code ^ mix(text.astype(np.uint64) + np.uint64(1))
     return listed[np.minimum(np.searchsorted(listed, wanted), len(listed) - 1)] == wanted
 
 
@@ -133,36 +151,38 @@ def _print(text: pa.Buffer | bytes) -> int:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces around shared anchors.  A piece equal to an earlier one of a smaller id in the same task is a repeat without text."""
+    """The pieces to compare, and without text the passages that repeat whole pieces of a smaller id."""
     known: dict[bytes, int] = {}
     for batch in batches:
-        for part in slices(batch.sort_by("id"), "text", 4 << 20):
-            rows = []
+        for small in slices(batch.sort_by("id"), "text", CACHED_BYTES):
             if len(known) > PIECES_KNOWN:
                 known.clear()
-            for small in slices(part, "text", CACHED_BYTES):
-                data, ends = _bytes(small.column("text"))
-                anchor, text, first, last = anchored_pieces(data, ends)
-                # Strings around a hot anchor are pieces of their own; very long runs are cut.
-                hot = _has(small.column("hot_anchors"), text, anchor)
-                wanted = np.flatnonzero(hot | _has(small.column("anchors"), text, anchor))
-                size = np.where(hot, 1, PIECE_STRINGS)[wanted]
-                cuts = (last - first)[wanted] // size + 1
-                nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-                wanted, size = np.repeat(wanted, cuts), np.repeat(size, cuts)
-                start = first[wanted] + nth * size
-                end = np.minimum(start + size - 1, last[wanted]) + LENGTH
-                text, raw = text[wanted], data.tobytes()
-                prints = {i: _print(small.column("text")[i].as_buffer()) for i in np.unique(text).tolist()}
-                for key, i, doc, begin, a, b, single in zip(
-                        anchor[wanted].view(np.int64).tolist(), text.tolist(), small.column("id").to_numpy()[text].tolist(),
-                        np.append(0, ends)[text].tolist(), start.tolist(), end.tolist(), hot[wanted].tolist()):
-                    piece = raw[a:b]
-                    if single:
-                        key = _print(piece)
+            data, ends = _bytes(small.column("text"))
+            anchor, code, text, first, last = anchored_pieces(data, ends)
+            repeat, several, hot = (_has(small.column(c), text, code) for c in ("repeats", "several", "hot"))
+            raw, begins, ids = data.tobytes(), np.append(0, ends), small.column("id").to_numpy()
+            prints = {i: _print(small.column("text")[i].as_buffer()) for i in np.unique(text[repeat | several | hot]).tolist()}
+            rows = []
+            # Pieces that follow each other are one passage.
+            at = np.flatnonzero(repeat)
+            new = np.append(True, (np.diff(at) > 1) | (text[at[1:]] != text[at[:-1]]))[:len(at)]
+            for i, a, b in zip(text[at[new]].tolist(), first[at[new]].tolist(), (last[at[np.append(new[1:], True)[:len(at)]]] + LENGTH).tolist()):
+                rows.append((prints[i] ^ a, int(ids[i]), prints[i], a - int(begins[i]), b - a, None))
+            # Strings around a hot anchor are pieces of their own.
+            at = np.flatnonzero(several | hot)
+            times = np.where(hot[at], last[at] - first[at] + 1, 1)
+            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            at = np.repeat(at, times)
+            single = hot[at]
+            start = first[at] + nth
+            end = np.where(single, start, last[at]) + LENGTH
+            for key, i, a, b, alone in zip(anchor[at].view(np.int64).tolist(), text[at].tolist(), start.tolist(), end.tolist(), single.tolist()):
+                piece, doc = raw[a:b], int(ids[i])
+                if alone:
+                    key = _print(piece)
                     if known.setdefault(xxhash.xxh3_128_digest(piece), doc) < doc:
                         key, piece = prints[i] ^ a, None
-                    rows.append((key, doc, prints[i], a - begin, b - a, piece))
+                rows.append((key, doc, prints[i], a - int(begins[i]), b - a, piece))
             if rows:
                 types = (pa.int64(),) * 5 + (pa.binary(),)
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
@@ -299,14 +319,16 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     named = texts.where("id IS NOT NULL")
-    by_anchor = named.mapInArrow(_anchors_by_task, "anchor long, ids binary")
-    # One row for each task's slice of text, however many documents share the anchor.
-    shared = by_anchor.selectExpr(
-        "anchor", "ids", "sum(octet_length(ids)) OVER (PARTITION BY anchor) DIV 8 AS n").where("n > 1").select(
-        "anchor", "ids", (F.col("n") > HOT_DOCUMENTS).alias("hot"))
-    wanted = shared.mapInArrow(_ids_of, "id long, anchor long, hot boolean").groupBy("id").agg(
-        F.collect_list(F.when(~F.col("hot"), F.col("anchor"))).alias("anchors"),
-        F.collect_list(F.when(F.col("hot"), F.col("anchor"))).alias("hot_anchors"))
+    pieces = named.mapInArrow(_pieces_by_task, "anchor long, code long, id long, others binary")
+    # One row for each piece and task's slice of text, however many documents share it.
+    shared = pieces.selectExpr("*", "min(id) OVER (PARTITION BY anchor, code) AS first").selectExpr(
+        "code", "id", "others", "first", "sum(1 + coalesce(octet_length(others), 0) DIV 8) OVER (PARTITION BY anchor) AS n",
+        "min(code) OVER (PARTITION BY anchor) < max(code) OVER (PARTITION BY anchor) AS several").where("n > 1").select(
+        "code", "id", "others", "first", "several", (F.col("several") & (F.col("n") > HOT_DOCUMENTS)).alias("hot"))
+    code, repeat, hot = F.col("code"), F.col("repeat"), F.col("hot")
+    wanted = shared.mapInArrow(_by_document, "id long, code long, repeat boolean, hot boolean").groupBy("id").agg(
+        F.collect_list(F.when(repeat, code)).alias("repeats"), F.collect_list(F.when(~repeat & ~hot, code)).alias("several"),
+        F.collect_list(F.when(~repeat & hot, code)).alias("hot"))
     pieces = named.join(wanted, "id").mapInArrow(_pieces, PIECE)
     repeats = pieces.repartition("key").sortWithinPartitions("key", "id").mapInArrow(
         _repeats, "id long, print long, start long, end long")

@@ -146,6 +146,12 @@ def cut(docs):
             for r in repeated_passages.without_repeated_passages(docs).collect()}
 
 
+def test_passages_around_hot_anchors(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "HOT_DOCUMENTS", 2)
+    rows = documents() + [(200 + i, prose(100 + i, 20) + prose(2, 30)[i:90] + prose(200 + i, 20), "en") for i in range(12)]
+    assert cut(table(spark, rows)) == plain_cut(rows)
+
+
 def test_repeated_passages_equal_a_search_for_every_string(spark):
     rows = documents()
     assert cut(table(spark, rows)) == plain_cut(rows)
