@@ -320,8 +320,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     named = texts.where("id IS NOT NULL")
     pieces = named.mapInArrow(_pieces_by_task, "anchor long, code long, id long, others binary")
-    # One row for each piece and task's slice of text, however many documents share it.
-    shared = pieces.selectExpr("*", "min(id) OVER (PARTITION BY anchor, code) AS first").selectExpr(
+    # One row for each piece and task's slice of text, however many documents share it.  Dealt by anchor, they serve all windows.
+    shared = pieces.repartition("anchor").selectExpr("*", "min(id) OVER (PARTITION BY anchor, code) AS first").selectExpr(
         "code", "id", "others", "first", "sum(1 + coalesce(octet_length(others), 0) DIV 8) OVER (PARTITION BY anchor) AS n",
         "min(code) OVER (PARTITION BY anchor) < max(code) OVER (PARTITION BY anchor) AS several").where("n > 1").select(
         "code", "id", "others", "first", "several", (F.col("several") & (F.col("n") > HOT_DOCUMENTS)).alias("hot"))
