@@ -148,7 +148,9 @@ def read_token_files(index: DataFrame, per_document, returns: str) -> DataFrame:
         for row in (row for batch in batches for row in batch.to_pylist()):
             yield from _documents(row["path"], row["before"], per_document)
 
-    return files.repartition(F.col("path")).mapInArrow(read, f"id long, start long, n_tokens long, value {returns}")
+    # With a number of its own, the shuffle is not merged into one task, however short the paths are.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "path").mapInArrow(read, f"id long, start long, n_tokens long, value {returns}")
 
 
 def _documents(path: str, start: int, per_document) -> Iterator[pa.RecordBatch]:

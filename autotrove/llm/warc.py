@@ -50,8 +50,10 @@ def _record(record_id: int | None, url: str | None, payload: bytes | None, size:
     if record_id is not None:
         head.append(f"WARC-Record-ID: <urn:record:{record_id}>")
     if url is not None:
-        # A line break cannot stand in a header line.
-        head.append("WARC-Target-URI: " + url.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A"))
+        # A line break cannot stand in a header line; a field of our own then keeps the url as it was.
+        head.append("WARC-Target-URI: " + url.replace("\r", "%0D").replace("\n", "%0A"))
+        if "\r" in url or "\n" in url:
+            head.append("X-Escaped-URI: " + url.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A"))
     if refers_to is not None:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                  f"WARC-Refers-To: <urn:record:{refers_to}>"]
@@ -120,9 +122,9 @@ def _parse(record: bytes) -> dict:
     def number(name: str) -> int | None:
         return int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
 
-    url = fields.get("WARC-Target-URI")
+    url, escaped = fields.get("WARC-Target-URI"), fields.get("X-Escaped-URI")
     return {"record_id": number("WARC-Record-ID"), "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
-            "url": None if url is None else url.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%"),
+            "url": url if escaped is None else escaped.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%"),
             "payload_bytes": size, "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
             "payload": payload if fields["WARC-Type"] == "response" else None}
 
@@ -157,8 +159,9 @@ def read_archives(index: DataFrame, payload: bool = True) -> DataFrame:
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    paths = index.select("path").distinct()
-    return paths.mapInArrow(read, schema)
+    # With a number of its own, the shuffle is not merged into one task, however short the paths are.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index.select("path").distinct().repartition(tasks, "path").mapInArrow(read, schema)
 
 
 def _split(stream) -> Iterator[bytes]:

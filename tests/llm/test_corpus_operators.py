@@ -267,3 +267,9 @@ def test_url_sections_are_judged_alike_on_large_and_small_hosts(spark):
     labels = spark.createDataFrame([(i, good) for i, (_, good) in enumerate(rows)], "id long, good double")
     found = url_filter.judge_urls(pages, labels).where("verdict = 'block'").groupBy("host", "template").count().collect()
     assert sorted(map(tuple, found)) == [("large.org", "/spam/*", 20), ("small.org", "/spam/*", 20)]
+
+
+def test_archived_urls_stay_as_they_are():
+    record = warc._record(1, "http://a/b%20c?d=%0A", b"", 0, "A" * 32, None, "2016-03-05T00:00:00Z")
+    assert b"WARC-Target-URI: http://a/b%20c?d=%0A\r\n" in record
+    assert b"X-Escaped-URI" not in record
