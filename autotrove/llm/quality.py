@@ -81,11 +81,13 @@ def n_grams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         last, before = at[1:][np.diff(at) > 0] - 1, at[1:][np.diff(at) > 1] - 2
         runs[last] = (kinds[last].astype(np.int64) << (2 * _KIND_BITS)) + (4 << _KIND_BITS) + 4
         runs[before] = (runs[before] >> _KIND_BITS << _KIND_BITS) + 4
-    # As they are, runs are hashed by byte; those that reach into the next text share one bucket.
+    # As they are, runs are hashed by byte.  Three of four hashes share one bucket, which keeps the features of a text few;
+    # so do runs that reach into the next text.
     plain = np.zeros(len(data), np.int64)
     if len(data) > 2:
         wide = data.astype(np.uint32)
         plain[:-2] = ((wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(0x9E3779B1) >> 16).astype(np.int64)
+        plain[plain % 4 > 0] = 0
         plain[last] = plain[before] = 0
     words, word_at = word_hashes(texts)
     single = CHARACTER_BUCKETS + (words % np.uint64(WORD_BUCKETS)).astype(np.int64)
@@ -149,8 +151,8 @@ def train(sample: DataFrame) -> QualityModel:
                                    pa.ListArray.from_arrays(starts, shares)], ["print", "label", "columns", "shares"])
 
     # Neither fit nor calibration depends on the order in which the sample came.
-    table = (features.mapInArrow(without_rare, "print long, label int, columns array<int>, shares array<float>")
-             .repartition(1).sortWithinPartitions("print").toArrow())
+    table = features.mapInArrow(without_rare, "print long, label int, columns array<int>, shares array<float>").toArrow()
+    table = table.take(pc.sort_indices(table["print"]))
     labels = table["label"].to_numpy().astype(np.int64)
     if not len(labels) or labels.min() == labels.max():
         return QualityModel(np.zeros(WIDTH), 5.0)

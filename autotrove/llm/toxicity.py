@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -128,7 +129,8 @@ def _rows(lists: Sequence[np.ndarray]) -> SparseRows:
 def train(sample: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of (text, label).  Without both labels, every text gets the labels' smoothed mean."""
     features = sample.mapInArrow(_features, "print long, label int, pieces array<int>, swaps array<array<int>>")
-    table = features.repartition(1).sortWithinPartitions("print").toArrow()  # the fit does not depend on the order of the rows
+    table = features.toArrow()
+    table = table.take(pc.sort_indices(table["print"]))  # the fit does not depend on the order of the rows
     labels = table["label"].to_numpy().astype(np.int64)
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
