@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from autotrove.functions.casts import to_integer, to_timestamp_seconds
 from autotrove.functions.labels import blank_to_null
 from autotrove.functions.stats import mean, percent
+from autotrove.operators.benchmarks import discount_to_median, join_benchmarks, underpriced_flag
 from autotrove.operators.cleaning import LISTING_LINKS_SQL
 from autotrove.operators.sightings import (
     AD_STATE_SQL,
@@ -23,6 +24,7 @@ from autotrove.operators.sightings import (
     priced_sightings,
     with_previous_sighting,
 )
+from autotrove.rules import DEFAULT_RULES, Rules
 
 LINK_KEYS = ["date_crawled", "name", "postal_code"]
 
@@ -78,6 +80,33 @@ def opportunity_outcomes(clean: DataFrame, opportunities: DataFrame, listing_ads
         percent(F.col("price_drop_listings"), F.col("tracked_listings")).alias("price_drop_percent"))
 
 
+def live_opportunities(clean: DataFrame, peers: DataFrame, listing_ads: DataFrame, sightings: DataFrame,
+                       silent_hours: int = 168, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every ad still online with its listing's peer benchmark, flagged and discounted at the price that it shows now.
+
+    An ad is online if it was not taken down and was seen less than
+    ``silent_hours`` before the feed's latest sighting.  Of several linked
+    listings the one with the smallest id counts.  Ads whose latest price is
+    missing or outside the valid range are absent.
+    """
+    latest = sightings.agg(F.max("seen_at")).scalar()
+    online = ~F.coalesce("is_removed", F.lit(False)) & (
+        F.col("last_seen") > latest - F.expr(f"INTERVAL {int(silent_hours)} HOURS"))
+    ads = ad_state_upsert(sightings).where(online & F.col("latest_price").between(*rules.price_range)).select(
+        "ad_ref", "last_seen", F.col("latest_price").alias("current_price"))
+    needed = ["listing_id", "brand", "model", "registration_year", "kilometer", "damage_status", "price"]
+    listed = linked_listings(clean.select(*needed, *LINK_KEYS), listing_ads).groupBy("ad_ref").agg(
+        F.min_by(F.struct(*needed), "listing_id").alias("car"))
+    priced = join_benchmarks(ads.join(listed, "ad_ref").select("ad_ref", "last_seen", "current_price", "car.*"),
+                             peers, rules.peer_keys)
+    price = F.col("current_price")
+    return priced.select(
+        "ad_ref", "listing_id", "brand", "model", "registration_year", "kilometer", "last_seen",
+        F.col("price").alias("listed_price"), "current_price", "model_price_p25", "model_price_median",
+        discount_to_median(price, F.col("model_price_median")).alias("discount_to_median_percent"),
+        underpriced_flag(price, F.col("model_price_p25"), rules).alias("underpriced_flag"))
+
+
 def time_to_removal(clean: DataFrame, listing_ads: DataFrame, sightings: DataFrame) -> DataFrame:
     """Per brand, the share of ads still online after each number of days (the Kaplan-Meier estimate).
 

@@ -62,16 +62,19 @@ def peer_price_percentiles(clean: DataFrame, rules: Rules = DEFAULT_RULES,
     return quartiles_from_counts(price_counts(present, keys), keys)
 
 
-def underpriced_condition(price: Column, p25: Column, rules: Rules = DEFAULT_RULES) -> Column:
+def may_be_flagged(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a listing is young, sound and little used enough for the underpriced flag; NULL when unknown."""
     return (
         (F.col("registration_year") >= rules.flag_min_year)
         & (F.col("damage_status") == rules.flag_damage_status)
         & (F.col("kilometer") < rules.flag_max_km_exclusive)
-        & p25.isNotNull()
-        & (price < p25)
     )
 
 
+def underpriced_condition(price: Column, p25: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    return may_be_flagged(rules) & p25.isNotNull() & (price < p25)
+
+
 def underpriced_flag(price: Column, p25: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """'Underpriced Opportunity' or 'Normal', never NULL (a NULL test means Normal)."""
     return F.when(underpriced_condition(price, p25, rules), F.lit(rules.underpriced_label)).otherwise(
@@ -79,6 +82,25 @@ def underpriced_flag(price: Column, p25: Column, rules: Rules = DEFAULT_RULES) -
     )
 
 
+def flagged_price_counts(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Clean listings counted by peer key, price and underpriced flag, from one pass over them.
+
+    The lower quartile comes from a window over the counts, which holds the
+    distinct prices of a peer group (at most twice each), not its listings.  So
+    reports that only sum up need neither a second scan nor a join.
+    """
+    keys = list(rules.peer_keys)
+    counts = clean.groupBy(*keys, cents(F.col("price")).alias("price_cents"),
+                           F.coalesce(may_be_flagged(rules), F.lit(False)).alias("eligible")).agg(
+        F.count(F.lit(1)).alias("listings"), F.sum("listing_days").alias("days"),
+        F.count_if(F.col("inventory_speed_segment") == "Slow Moving").alias("slow_listings"))
+    quartile = weighted_percentiles(F.col("price_cents"), F.col("listings"), QUARTILES[:1]).over(Window.partitionBy(*keys))[0]
+    under = keys_present(keys) & F.col("eligible") & (F.col("price_cents") < F.floor(F.col("quartile") + F.lit(0.5)))
+    return counts.withColumn("quartile", quartile).select(
+        *keys, "price_cents", "listings", "days", "slow_listings",
+        F.when(under, rules.underpriced_label).otherwise(rules.normal_label).alias("underpriced_flag"))
+
+
 def discount_to_median(price: Column, median: Column) -> Column:
     """``(median - price) / median * 100`` in double; NULL for a NULL or zero median."""
     m = median.cast("double")

@@ -242,19 +242,32 @@ def _is_underpriced(rules: Rules) -> Column:
     return F.col("underpriced_flag") == rules.underpriced_label
 
 
-def flag_summary(opportunities: DataFrame) -> DataFrame:
-    """Standard measures for underpriced and normal listings."""
-    return grouped_measures(opportunities, "underpriced_flag")
+def _counted_mean(total: Column, listings: Column) -> Column:
+    return F.try_divide(total.cast("double"), listings)
 
 
-def opportunity_totals(opportunities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row: listing count, underpriced count (NULL on no rows), mean price and days."""
-    return opportunities.agg(
-        F.count(F.lit(1)).alias("total_clean_rows"),
-        count_where(_is_underpriced(rules)).alias("underpriced_count"),
-        mean(F.col(PRICE)).alias("average_price"),
-        mean(F.col(DAYS)).alias("average_listing_days"),
-    )
+def _counted_measures() -> list[Column]:
+    """Mean price and mean listing days of counted listings; whole cents keep the sum of prices exact."""
+    listings = F.sum("listings")
+    euros = F.sum(F.col("price_cents").cast("decimal(38,0)") * F.col("listings")).cast("double") / F.lit(100.0)
+    return [_counted_mean(euros, listings).alias("average_price"),
+            _counted_mean(F.sum("days"), listings).alias("average_listing_days")]
+
+
+def _underpriced_listings(rules: Rules) -> Column:
+    """Number of flagged listings among the counted ones; NULL over no rows."""
+    return F.sum(F.when(_is_underpriced(rules), F.col("listings")).otherwise(F.lit(0)))
+
+
+def flag_summary(flagged: DataFrame) -> DataFrame:
+    """Standard measures for underpriced and normal listings, from ``benchmarks.flagged_price_counts``."""
+    return flagged.groupBy("underpriced_flag").agg(F.sum("listings").alias("total_listings"), *_counted_measures())
+
+
+def opportunity_totals(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row: listing count, underpriced count (NULL on no rows), mean price and days, from ``benchmarks.flagged_price_counts``."""
+    return flagged.agg(F.coalesce(F.sum("listings"), F.lit(0)).alias("total_clean_rows"),
+                       _underpriced_listings(rules).alias("underpriced_count"), *_counted_measures())
 
 
 def missing_benchmark_count(opportunities: DataFrame) -> DataFrame:
@@ -265,12 +278,9 @@ def missing_benchmark_count(opportunities: DataFrame) -> DataFrame:
     )
 
 
-def underpriced_share(opportunities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Underpriced count and its percentage of all listings (NULL on no rows)."""
-    totals = opportunities.agg(
-        count_where(_is_underpriced(rules)).alias("underpriced_count"),
-        F.count(F.lit(1)).alias("_n"),
-    )
+def underpriced_share(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Underpriced count and its percentage of all listings (NULL on no rows), from ``benchmarks.flagged_price_counts``."""
+    totals = flagged.agg(_underpriced_listings(rules).alias("underpriced_count"), F.sum("listings").alias("_n"))
     return totals.select("underpriced_count", percent(F.col("underpriced_count"), F.col("_n")).alias(
         "underpriced_share_percent"))
 
@@ -288,19 +298,19 @@ def pricing_matrix(opportunities: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         F.count(F.lit(1)).alias("total_listings"), *cells)
 
 
-def brand_scorecard(opportunities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def brand_scorecard(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Share, price level, exact median, liquidity and opportunities per brand.
 
-    One pass: the listings are first counted per (brand, price in cents) with
-    their day sums and flag counts; every brand measure, the exact median
-    included, is then computed from those rows.  Sums of whole cents divided
+    The counts of ``benchmarks.flagged_price_counts`` are first summed up per
+    (brand, price in cents); every brand measure, the exact median included,
+    is then computed from those rows.  Sums of whole cents divided
     by 100 equal the exact price sums, so the means are the exact means.
     """
-    per_price = opportunities.groupBy("brand", cents(F.col(PRICE)).alias("c")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col(DAYS)).alias("days"),
-        F.count(F.when(_is_underpriced(rules), 1)).alias("under"),
-        F.count(F.when(F.col("inventory_speed_segment") == "Slow Moving", 1)).alias("slow"),
+    per_price = flagged.groupBy("brand", F.col("price_cents").alias("c")).agg(
+        F.sum("listings").alias("n"),
+        F.sum("days").alias("days"),
+        _underpriced_listings(rules).alias("under"),
+        F.sum("slow_listings").alias("slow"),
     )
     per_brand = per_price.groupBy("brand").agg(
         F.sum("n").alias("total_listings"),

@@ -133,6 +133,46 @@ def with_previous_sighting(rows: DataFrame, column: str) -> DataFrame:
         *rows.columns, F.coalesce(in_hour, F.col("_before")).alias(f"previous_{column}"))
 
 
+def _filled(rows: DataFrame, column: str) -> DataFrame:
+    """Give rows without a value in ``column`` the ad's last known one; NULL where there is none yet.
+
+    Like :func:`with_previous_sighting`, this sorts within one ad's hour and over one row for each hour of an ad.
+    """
+    order = ["seen_at", "sighting_id"]
+    hourly = rows.withColumn("_hour", _hour_number(F.col("seen_at")))
+    known = F.when(F.col(column).isNotNull(), F.struct(*order, column))
+    last = hourly.groupBy("ad_ref", "_hour").agg(F.max(known)[column].alias("_last"))
+    hours_before = Window.partitionBy("ad_ref").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = last.select("ad_ref", "_hour", F.last("_last", ignorenulls=True).over(hours_before).alias("_before"))
+    so_far = Window.partitionBy("ad_ref", "_hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_hour = F.last(column, ignorenulls=True).over(so_far)
+    return hourly.join(before, ["ad_ref", "_hour"]).withColumn(column, F.coalesce(in_hour, F.col("_before"))).select(*rows.columns)
+
+
+def ad_history(sightings: DataFrame) -> DataFrame:
+    """Each ad's price and status as numbered, dated periods without gaps; the last one is open.
+
+    A period is a run of sightings with equal price and status.  A sighting
+    without a readable price or a status keeps the one before.  The start of
+    each period is found first; a sighting then belongs to the latest start
+    of its ad, counted by hours, so no task holds all sightings of an ad.
+    """
+    seen = first_deliveries(sightings).select("sighting_id", "ad_ref", "seen_at", parse_price(F.col("price_text")).alias("price"),
+                                              normalized_status(F.col("status")).alias("status"))
+    states = _filled(_filled(seen, "price"), "status").withColumn("state", F.struct("price", "status"))
+    marked = with_previous_sighting(states, "state").withColumn(
+        "starts", (~F.col("state").eqNullSafe(F.col("previous_state"))).cast("long")).withColumn("_hour", _hour_number(F.col("seen_at")))
+    started = marked.groupBy("ad_ref", "_hour").agg(F.sum("starts").alias("_starts"))
+    hours_before = Window.partitionBy("ad_ref").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = started.select("ad_ref", "_hour", F.coalesce(F.sum("_starts").over(hours_before), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy("ad_ref", "_hour").orderBy("seen_at", "sighting_id").rowsBetween(Window.unboundedPreceding, 0)
+    periods = (marked.withColumn("_in_hour", F.sum("starts").over(so_far)).join(offsets, ["ad_ref", "_hour"])
+               .groupBy("ad_ref", (F.col("_before") + F.col("_in_hour")).alias("period"))
+               .agg(F.min("seen_at").alias("valid_from"), F.first("state").alias("state"), F.count(F.lit(1)).alias("sightings")))
+    following = F.lead("valid_from").over(Window.partitionBy("ad_ref").orderBy("period"))
+    return periods.select("ad_ref", "period", "valid_from", following.alias("valid_to"), "state.price", "state.status", "sightings")
+
+
 def ad_price_changes(sightings: DataFrame) -> DataFrame:
     """Every change of price between consecutive priced sightings of an ad."""
     paired = with_previous_sighting(priced_sightings(sightings), "price")

@@ -30,6 +30,7 @@ from autotrove.operators import (
     reports,
     reposts,
     sightings,
+    titles,
 )
 from autotrove.plans.refresh import (
     CLEAN_TABLE,
@@ -129,6 +130,17 @@ def monotone_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_timing.monotone_depreciation(clean_rows(spark, data_dir))
 
 
+def model_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that lack brand or model, filled from their titles where these leave one car."""
+    return titles.model_from_title(numbered_clean(spark, data_dir))
+
+
+def equipment_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_rows(spark, data_dir)
+    return titles.equipment_bundles(
+        benchmarks.join_benchmarks(clean, benchmarks.peer_price_percentiles(clean), DEFAULT_RULES.peer_keys))
+
+
 def competing_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return competition.competing_listings(numbered_clean(spark, data_dir))
 
@@ -297,11 +309,11 @@ def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports over the opportunity list -----------------------------------------------------
 
 def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.flag_summary(opportunity_rows(spark, data_dir))
+    return reports.flag_summary(benchmarks.flagged_price_counts(clean_rows(spark, data_dir)))
 
 
 def opportunity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.opportunity_totals(opportunity_rows(spark, data_dir))
+    return reports.opportunity_totals(benchmarks.flagged_price_counts(clean_rows(spark, data_dir)))
 
 
 def missing_benchmark_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +321,7 @@ def missing_benchmark_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def underpriced_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.underpriced_share(opportunity_rows(spark, data_dir))
+    return reports.underpriced_share(benchmarks.flagged_price_counts(clean_rows(spark, data_dir)))
 
 
 def pricing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +329,7 @@ def pricing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.brand_scorecard(opportunity_rows(spark, data_dir))
+    return reports.brand_scorecard(benchmarks.flagged_price_counts(clean_rows(spark, data_dir)))
 
 
 # --- peer benchmark variants ------------------------------------------------------------------
@@ -429,6 +441,12 @@ def ad_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_sightings.read_sessions(spark, root)
 
 
+def ad_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated price and status periods per ad kept by a stream; late sightings correct earlier periods."""
+    root = _sighting_stream(spark, data_dir, "ad-history", with_history=True)
+    return stream_sightings.read_history(spark, root)
+
+
 def price_drop_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.price_drop_ads(sightings_in(spark, data_dir))
 
@@ -444,6 +462,13 @@ def opportunity_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
                                          listing_ads_in(spark, data_dir), sightings_in(spark, data_dir))
 
 
+def live_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars still online against their peer benchmark, at the price that their ad shows now."""
+    return ad_links.live_opportunities(
+        numbered_clean(spark, data_dir), benchmarks.peer_price_percentiles(clean_rows(spark, data_dir)),
+        listing_ads_in(spark, data_dir), sightings_in(spark, data_dir))
+
+
 def time_to_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_links.time_to_removal(
         numbered_clean(spark, data_dir), listing_ads_in(spark, data_dir), sightings_in(spark, data_dir))

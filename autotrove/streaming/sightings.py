@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from autotrove.operators.sightings import (
+    ad_history,
     ad_sessions,
     first_deliveries,
     merge_sessions,
@@ -49,6 +50,7 @@ SIGHTINGS_TABLE = "sightings"
 ADS_TABLE = "ads"
 HOURS_TABLE = "hours"
 SESSIONS_TABLE = "sessions"
+HISTORY_TABLE = "history"
 
 def _latest(value: Column) -> Column:
     return F.max(F.when(value.isNotNull(), F.struct("seen_at", "sighting_id", value.alias("v"))))
@@ -115,7 +117,7 @@ def _hour_of(seen_at: Column) -> Column:
 
 def start_sighting_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                           with_ads: bool = False, with_hours: bool = False, with_sessions: bool = False,
-                          gap_hours: int = 168, available_now: bool = True, interval: str = "1 minute",
+                          with_history: bool = False, gap_hours: int = 168, available_now: bool = True, interval: str = "1 minute",
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """De-duplicate the feed into ``root`` and keep the requested tables current.
 
@@ -123,7 +125,10 @@ def start_sighting_stream(spark: SparkSession, source: str, root: str, checkpoin
     for ads with a corrected sighting.  ``with_hours`` keeps sightings and
     distinct ads per hour of ``seen_at``, recomputed for the hours that the
     batch touches.  ``with_sessions`` keeps the listing periods of each ad,
-    which new sightings extend, join or add to.
+    which new sightings extend, join or add to.  ``with_history`` keeps the
+    dated price and status periods of each ad, made anew from the stored
+    deliveries for the ads in the batch, so that late sightings correct
+    earlier periods.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -156,6 +161,11 @@ def start_sighting_stream(spark: SparkSession, source: str, root: str, checkpoin
         if with_sessions:
             parts, current = ad_sessions(new, gap_hours), _current(session, root, SESSIONS_TABLE)
             tables[SESSIONS_TABLE] = parts if current is None else merge_sessions(current.unionByName(parts), gap_hours)
+        if with_history:
+            touched = news.select("ad_ref").distinct()
+            delivered = read_appended(session, root, SIGHTINGS_TABLE, SIGHTING_SCHEMA).unionByName(news.drop("corrects"))
+            tables[HISTORY_TABLE] = _replace_touched(
+                _current(session, root, HISTORY_TABLE), ad_history(delivered.join(touched, "ad_ref", "left_semi")), touched, ["ad_ref"])
         for name, table in tables.items():
             table.write.mode("errorifexists").parquet(version_path(root, version, name))
         commit_batch(session, root, version)
@@ -196,3 +206,10 @@ def read_sessions(spark: SparkSession, root: str) -> DataFrame:
     if sessions is None:
         raise FileNotFoundError(f"no committed session table under {root}")
     return sessions.select("ad_ref", "session_start", "session_end", "sightings")
+
+
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    history = _current(spark, root, HISTORY_TABLE)
+    if history is None:
+        raise FileNotFoundError(f"no committed history table under {root}")
+    return history.select("ad_ref", "period", "valid_from", "valid_to", "price", "status", "sightings")

@@ -103,7 +103,7 @@ def test_empty_input_gives_zero_counts_null_sums_and_no_median(spark, tmp_path):
     m = reports.market_overview(empty).first()
     assert m.total_listings == 0 and m.average_price is None
     assert reports.median_price(empty).count() == 0
-    assert reports.opportunity_totals(benchmarks.procurement_opportunity_list(empty)).first().underpriced_count is None
+    assert reports.opportunity_totals(benchmarks.flagged_price_counts(empty)).first().underpriced_count is None
     numbered = cleaning.clean_listings(spark, raw_frame(spark, []), staging_path=str(tmp_path / "s"))
     assert numbered.count() == 0
 

@@ -46,3 +46,8 @@ def test_median_has_no_row_level_global_buffer(spark, sf001):
     plan = _plan(reports.median_price(jobs.clean_rows(spark, sf001)), "simple")
     # The single-group percentile only sees one row per distinct price.
     assert "Exchange hashpartitioning" in plan
+
+
+def test_flag_reports_scan_the_raw_listings_once(spark, sf001):
+    for job in (jobs.flag_summary, jobs.opportunity_totals, jobs.underpriced_share, jobs.brand_scorecard):
+        assert _plan(job(spark, sf001), "simple").count("Scan parquet") == 1, job.__name__
