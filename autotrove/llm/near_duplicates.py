@@ -32,6 +32,7 @@ BANDS = 30
 SKETCHES_PER_BAND = 2
 ORIGINALS = (1, 8)  # of each bucket, compared with all its members in the first and second round
 WORD_COUNTERS = 1 << 18
+PROFILE_CLASSES = 128
 
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SEEDS = mix(np.arange(1, BANDS * SKETCHES_PER_BAND + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -202,6 +203,14 @@ def _pairs_by_rare_words(texts: DataFrame) -> DataFrame:
     A passing pair shares at least ``THRESHOLD`` of each text's words, counted
     with repeats.  So in any common order of words, it shares one of the first
     ``n - ceil(THRESHOLD * n) + 1`` of each; rare words first meets fewest others.
+    The sizes of both texts then tell how many words exactly have to be shared,
+    and so how early the first of these stands in each.
+
+    Beside its rare words, each text has a profile: how many of its words fall
+    in each of ``PROFILE_CLASSES`` classes.  Profiles differ by no more than the
+    words do, and in a passing pair few words are left over.  So the join drops
+    pairs by their profiles, among them most of those between a large group of
+    copies and texts that only resemble it, and never one that can pass.
     """
     counts = _word_counts(texts)
 
@@ -210,19 +219,29 @@ def _pairs_by_rare_words(texts: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 words, at = word_hashes(part.column("text"))
                 usual = counts[(words % np.uint64(WORD_COUNTERS)).astype(np.int64)]
-                rows = []
+                rows, profiles = [], []
                 for i, (x, y) in enumerate(zip(at[:-1], at[1:])):
+                    classes = (words[x:y] % np.uint64(PROFILE_CLASSES)).astype(np.int64)
+                    profiles.append(np.minimum(np.bincount(classes, minlength=PROFILE_CLASSES), 127).astype(np.int8))
                     own = label_occurrences(words[x:y])
                     first = np.lexsort((own, usual[x:y]))[:y - x - int(np.ceil(THRESHOLD * (y - x) - 1e-9)) + 1]
                     rows.append((np.full(len(first), i), own[first].view(np.int64)))
+                place = np.concatenate([np.arange(len(ids)) for ids, _ in rows])
                 text, word = (np.concatenate(c) for c in zip(*rows))
                 yield pa.record_batch([pa.array(word), *(part.column(c).take(pa.array(text)) for c in ("id", "component")),
-                                       pa.array(np.diff(at)[text])], ["word", "id", "component", "size"])
+                                       pa.array(np.diff(at)[text]), pa.array(place), pa.array(profiles, pa.list_(pa.int8())).take(pa.array(text))],
+                                      ["word", "id", "component", "size", "place", "profile"])
 
-    rare = store(texts.mapInArrow(rarest, "word long, id long, component long, size long"), "rare-words")
+    rare = store(texts.mapInArrow(rarest, "word long, id long, component long, size long, place long, profile array<tinyint>"),
+                 "rare-words")
     x, y = rare.alias("x"), rare.alias("y")
-    alike = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & (
-        F.least("x.size", "y.size") >= THRESHOLD * F.greatest("x.size", "y.size"))
+    total = F.col("x.size") + F.col("y.size")
+    shared = total * (THRESHOLD / (1 + THRESHOLD)) - 1e-6  # a passing pair shares at least so many words
+    alike = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
+    for text in ("x", "y"):
+        alike = alike & (F.col(f"{text}.size") - F.col(f"{text}.place") >= shared)
+    apart = F.aggregate(F.zip_with("x.profile", "y.profile", lambda m, n: F.abs(m.cast("int") - n)), F.lit(0), lambda so_far, n: so_far + n)
+    alike = alike & (apart <= total - 2 * shared)
     return x.join(y, "word").where(alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
