@@ -1,10 +1,9 @@
 """Location reports: grid activity, postal-area coverage, state supply, coordinate back-fill.
 
 Listings are joined to the postal-area dimension on the postal code read as an
-integer (scraped codes lose their leading zero).  The dimension is a fixed
-table of postal codes that does not grow with the listings; it is reduced to
-one row per integer code and broadcast only after its row count is checked,
-otherwise the join falls back to a shuffle join.
+integer (scraped codes lose their leading zero).  The dimension is reduced to
+one row per integer code; adaptive execution broadcasts it when its measured
+size allows, and otherwise splits the partitions of crowded codes.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ from pyspark.sql import functions as F
 from autotrove.functions.casts import to_integer
 from autotrove.operators.reports import grouped_measures, standard_measures
 
-# Largest dimension that is broadcast to every task.
-BROADCAST_AREA_LIMIT = 1_000_000
-
 
 def areas_by_code(areas: DataFrame) -> DataFrame:
     """One row per integer postal code (the lowest text code wins a collision)."""
@@ -32,8 +28,6 @@ def areas_by_code(areas: DataFrame) -> DataFrame:
 def join_areas(listings: DataFrame, areas: DataFrame) -> DataFrame:
     """Left join listings to their postal area on the integer code."""
     dim = areas_by_code(areas)
-    if dim.count() <= BROADCAST_AREA_LIMIT:
-        dim = F.broadcast(dim)
     return listings.join(dim, listings.postal_code == dim.area_code, "left")
 
 
