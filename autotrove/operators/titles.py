@@ -103,35 +103,41 @@ def equipment_bundles(opportunities: DataFrame, min_percent: int = 1) -> DataFra
     ``opportunities`` are listings with ``name``, ``price`` and ``model_price_median``.
     The search goes level by level: titles are reduced to their frequent words
     and counted, then frequent pairs are found, and only triples of three
-    frequent pairs are counted.  With w words in a mean title, at most
-    100 * w / ``min_percent`` words are frequent, so their list may go to the tasks
-    as a literal, however many listings there are.
+    frequent pairs are counted.  With w words and p pairs in a mean title, at most
+    100 * w / ``min_percent`` words and 100 * p / ``min_percent`` pairs are frequent.
+    So the words may go to the tasks as a literal and the pairs as a broadcast,
+    however many listings there are.
     """
     words = F.array_sort(F.array_distinct(F.filter(F.split(F.lower("name"), "[_ ]+"), lambda w: w != "")))
     above = -discount_to_median(F.col("price"), F.col("model_price_median"))
     counted = opportunities.select(F.coalesce(words, F.array().cast("array<string>")).alias("words"), above.alias("above")).groupBy(
         "words").agg(F.count(F.lit(1)).alias("n"), F.count("above").alias("judged"), F.coalesce(F.sum("above"), F.lit(0.0)).alias("total"))
-    # Each level reads the counted titles again, so they are stored once.
     spark = opportunities.sparkSession
-    path = scratch_path(spark, "counted-titles")
-    counted.write.parquet(path)
-    titles = spark.read.schema(counted.schema).parquet(path)
+
+    def store(counts: DataFrame, label: str) -> DataFrame:
+        """Each level is read several times, so it is computed once."""
+        path = scratch_path(spark, label)
+        counts.write.parquet(path)
+        return spark.read.schema(counts.schema).parquet(path)
+
+    titles = store(counted, "counted-titles")
     everything = titles.agg(F.sum("n"), F.sum("judged"), F.sum("total")).first()
     listings, judged, total = everything[0] or 0, everything[1] or 0, everything[2] or 0.0
     often = F.col("n") * 100 >= listings * min_percent
     single = {r.word: r.n for r in titles.select(F.explode("words").alias("word"), "n").groupBy("word").agg(
         F.sum("n").alias("n")).where(often).collect()}
     frequent = F.array(*[F.lit(w) for w in sorted(single)]).cast("array<string>")
-    reduced = titles.select(F.array_sort(F.array_intersect("words", frequent)).alias("words"), "n", "judged", "total").groupBy(
-        "words").agg(*[F.sum(c).alias(c) for c in ("n", "judged", "total")]).where(F.size("words") > 1)
+    reduced = store(titles.select(F.array_sort(F.array_intersect("words", frequent)).alias("words"), "n", "judged", "total").groupBy(
+        "words").agg(*[F.sum(c).alias(c) for c in ("n", "judged", "total")]).where(F.size("words") > 1), "frequent-words")
 
-    pairs = _bundle_counts(reduced, _pairs(F.col("words"))).where(often)
+    pairs = store(_bundle_counts(reduced, _pairs(F.col("words"))).where(often), "frequent-pairs")
     ends = pairs.select(F.col("bundle")[0].alias("a"), F.col("bundle")[1].alias("b"))
     thirds = (ends.join(ends.select("a", F.col("b").alias("c")), "a").where("b < c")
               .join(ends.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"], "left_semi")
               .groupBy("a", "b").agg(F.collect_list("c").alias("thirds")))
+    # Without the hint, Spark may take the many pairs of all titles for the smaller side.
     held = reduced.withColumn("pair", F.explode(_pairs(F.col("words")))).join(
-        thirds, (F.col("pair")[0] == F.col("a")) & (F.col("pair")[1] == F.col("b")))
+        F.broadcast(thirds), (F.col("pair")[0] == F.col("a")) & (F.col("pair")[1] == F.col("b")))
     triples = _bundle_counts(held, F.transform(F.array_intersect("words", "thirds"), lambda c: F.array("a", "b", c))).where(often)
 
     shares = F.create_map(*[F.lit(x) for word, n in single.items() for x in (word, n / listings)]) if single else F.create_map(

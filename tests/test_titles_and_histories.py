@@ -86,6 +86,12 @@ def test_word_bundles(spark):
     assert titles.equipment_bundles(listings.limit(0)).count() == 0
 
 
+def test_word_bundles_send_only_frequent_pairs_to_every_task(spark):
+    listings = spark.createDataFrame([("klima_navi_tüv", Decimal(300), Decimal(500))], "name string, price decimal(18,2), model_price_median decimal(18,2)")
+    plan = titles.equipment_bundles(listings)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, .*pair.*rightHint=\(strategy=broadcast\)", plan)
+
+
 def made_up_sightings():
     """Few ads with many sightings in the same hours, ties in time, unreadable prices and repeated deliveries."""
     rng = random.Random(3)
