@@ -9,6 +9,7 @@ import statistics
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pytest
 
 from autotrove.operators import competition, deliveries, price_timing
@@ -142,6 +143,28 @@ def test_nearest_cheaper_cars(listings):
     assert found == expected
 
 
+def test_nearest_cheaper_search_in_a_crowded_group():
+    """Made-up cars of one peer group, many of them at the same places, some beside the date line and a pole."""
+    rng = np.random.default_rng(4)
+    for low, height, width in ((50, 1, 2), (50, 0.05, 0.05), (89.8, 0.2, 360)):
+        spots = np.stack([low + rng.random(300) * height, (359 + rng.random(300) * width) % 360 - 180], 1)
+        lat, lon = spots[(rng.random(900) ** 2 * 300).astype(int)].T.copy()
+        price = np.sort(rng.integers(1, 400, 900))
+        row, other, distance = competition._nearest_cheaper(price, lat, lon, 50.0, 3)
+        lat, lon = np.radians(lat), np.radians(lon)
+        km = competition.great_circle_km(lat[:, None], lon[:, None], lat, lon)
+        want = []
+        for i in range(900):
+            fits = np.flatnonzero((price < price[i]) & (km[i] <= 50))
+            want += [(i, j, km[i, j]) for j in fits[np.lexsort((fits, km[i, fits]))][:3]]
+        assert list(zip(row, other, distance)) == want
+
+
+def test_nearest_cheaper_cars_are_found_without_joining_places(listings):
+    plan = competition.nearest_cheaper_cars(listings)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan
+
+
 def test_silent_ads_from_files_in_any_order(spark, out_dir):
     """A made-up feed in seven files, stopped after some and restarted, with late and repeated deliveries."""
     rng = random.Random(8)
