@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from autotrove.operators import competition, deliveries, price_timing
@@ -205,6 +206,25 @@ def test_silent_ads_from_files_in_any_order(spark, out_dir):
     assert len(alerts) == len(set(alerts)) and set(alerts) == expected
 
 
+def test_silence_of_many_ads_at_once():
+    hour = 3_600_000_000
+    seen = pd.DataFrame([("a", 1, 0, 5, False), ("a", 2, 168 * hour, 5, False), ("b", 3, 0, 5, False), ("b", 4, 168 * hour - 1, 5, True),
+                         ("c", 5, hour, 9, False), ("c", 5, 0, 5, True)], columns=["ad_ref", "sighting_id", "at", "received", "removed"])
+    silent, still_open = silent_ads.silence(seen, 336 * hour - 1)
+    # The later delivery of sighting 5 says something else and does not count.
+    assert list(silent["sighting_id"]) == [1] and list(still_open["sighting_id"]) == [2]
+
+
+def test_silent_ads_are_handled_in_few_groups(spark, out_dir):
+    rows = [(i, f"ad-{i}", dt.datetime(2016, 3, 1), dt.datetime(2016, 3, 1), None, None, 200) for i in range(500)]
+    rows.append((999, "late", dt.datetime(2016, 4, 1), dt.datetime(2016, 4, 1), None, None, 200))
+    spark.createDataFrame(rows, SIGHTING_SCHEMA).write.parquet(f"{out_dir}/feed")
+    query = silent_ads.start_silent_ad_alerts(spark, f"{out_dir}/feed", f"{out_dir}/alerts", f"{out_dir}/checkpoint", shares=4)
+    run_to_completion(query)
+    assert spark.read.parquet(f"{out_dir}/alerts").count() == 500
+    assert max(op["numRowsUpdated"] for p in query.recentProgress for op in p["stateOperators"]) <= 4
+
+
 def test_delivery_differences_respect_copies(spark):
     before = [("a", 1), ("a", 1), ("b", None), ("c", 3), ("d", 4), ("d", 4), (None, None)]
     after = [("a", 1), ("b", None), ("b", None), ("c", 3), ("d", 4), ("d", 4), ("e", 5)]
