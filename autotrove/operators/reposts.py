@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autotrove.operators.components import connected_components
+from autotrove.session import scratch_path
 
 CAR_KEYS = ("brand", "model", "registration_year", "power_ps", "kilometer", "postal_code")
 
@@ -27,11 +28,12 @@ def _alike(titles: DataFrame) -> DataFrame:
     Two such titles share a word among the rarest ``floor(n / 2) + 1`` of each
     (n: its number of words), so only titles that meet in one of these are compared.
     """
-    words = titles.select("car", "title", F.size("words").alias("n"), F.explode("words").alias("word"))
-    uses = words.groupBy("car", "word").agg(F.count(F.lit(1)).alias("uses"))
-    rarest_first = Window.partitionBy("title").orderBy("uses", "word")
-    keys = (words.join(uses, ["car", "word"]).withColumn("rank", F.row_number().over(rarest_first))
-            .where((F.col("rank") <= F.floor(F.col("n") / 2) + 1) & (F.col("uses") > 1)))
+    words = titles.select("car", "title", F.size("words").alias("n"), F.explode("words").alias("word")).repartition("car")
+    # Both windows lie within a car, so the words move once.
+    uses = F.count(F.lit(1)).over(Window.partitionBy("car", "word"))
+    rarest_first = Window.partitionBy("car", "title").orderBy("uses", "word")
+    keys = (words.withColumn("uses", uses).withColumn("rank", F.row_number().over(rarest_first))
+            .where((F.col("rank") <= F.floor(F.col("n") / 2) + 1) & (F.col("uses") > 1)).drop("uses", "rank"))
     a, b = keys.alias("a"), keys.alias("b")
     near = (F.col("a.title") < F.col("b.title")) & (F.least("a.n", "b.n") * 2 >= F.greatest("a.n", "b.n"))
     met = a.join(b, ["car", "word"]).where(near).select(
@@ -51,14 +53,22 @@ def reposted_cars(clean: DataFrame) -> DataFrame:
     lacks a key or has no words in its title is a car of its own.
     """
     listings = clean.select("listing_id", F.struct(*CAR_KEYS).alias("car"), title_words(F.col("name")).alias("words"))
-    complete = F.size("words") > 0
+    complete = F.coalesce(F.size("words") > 0, F.lit(False))
     for key in CAR_KEYS:
         complete = complete & F.col(f"car.{key}").isNotNull()
-    titles = listings.where(complete).groupBy("car", "words").agg(F.min("listing_id").alias("title"))
+    spark = clean.sparkSession
+    path = scratch_path(spark, "car-titles")
+    car, title = Window.partitionBy("car"), Window.partitionBy("car", "words")
+    named = (listings.where(complete).repartition("car")
+             .withColumn("title", F.min("listing_id").over(title))
+             .select("listing_id", "title", F.min("title").over(car).alias("car"), F.max("title").over(car).alias("last"), "words"))
+    named.write.parquet(path)
+    named = spark.read.schema(named.schema).parquet(path)
+    # Most cars have one title, which has nothing to be compared with.
+    titles = named.where("listing_id = title AND car < last").select("car", "title", "words")
     cars = connected_components(_alike(titles)).withColumnsRenamed({"node": "title", "component": "car_id"})
-    named = (titles.join(cars, "title", "left")
-             .select("car", "words", F.coalesce("car_id", "title").alias("car_id")))
-    placed = (listings.join(named, ["car", "words"], "left")
-              .select("listing_id", F.coalesce("car_id", "listing_id").alias("car_id")))
+    placed = (named.select("listing_id", "title").join(cars, "title", "left")
+              .select("listing_id", F.coalesce("car_id", "title").alias("car_id"))
+              .union(listings.where(~complete).select("listing_id", F.col("listing_id").alias("car_id"))))
     sizes = placed.groupBy("car_id").agg(F.count(F.lit(1)).alias("posting_count"))
     return placed.join(sizes, "car_id").select("listing_id", "car_id", "posting_count")

@@ -62,6 +62,17 @@ def test_reposted_cars_equal_a_comparison_of_all_pairs(spark):
     assert got == {i: (c, sizes[c]) for i, c in want.items()}
 
 
+def test_titles_are_compared_by_short_car_numbers(spark):
+    rows = [(i, "vw", "golf", 2005, 75, 150000, 10115, "golf tüv") for i in (1, 2)]
+    df = spark.createDataFrame(rows, "listing_id bigint, brand string, model string, registration_year int, power_ps int, "
+                                     "kilometer int, postal_code int, name string")
+    found = reposts.reposted_cars(df)
+    # The words and keys of a listing move once, before; what is left to join are numbers.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join .*(words|car#)", plan)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 2), (2, 1, 2)}
+
+
 def _priced(spark, rows):
     return spark.createDataFrame(
         rows, "brand string, model string, vehicle_age int, kilometer int, power_ps int, gearbox string, "
