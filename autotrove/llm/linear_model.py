@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+ENTRIES = 1 << 19  # of sparse rows at a time, which bounds the arrays made beside them
+
 
 @dataclass
 class SparseRows:
@@ -19,8 +22,24 @@ class SparseRows:
     def rows(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
 
+    def between(self, first: int, end: int) -> SparseRows:
+        """The rows from ``first`` up to ``end``; they share the memory of these."""
+        a, b = self.starts[first], self.starts[end]
+        return SparseRows(self.starts[first:end + 1] - a, self.columns[a:b], self.values[a:b])
+
+    def parts(self) -> Iterator[tuple[slice, SparseRows]]:
+        """(which rows, those rows) of about ENTRIES entries at a time, or of one longer row."""
+        first, n = 0, len(self.starts) - 1
+        while first < n:
+            end = max(first + 1, int(np.searchsorted(self.starts, self.starts[first] + ENTRIES, "right")) - 1)
+            yield slice(first, end), self.between(first, end)
+            first = end
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], len(self.starts) - 1)
+        out = np.zeros(len(self.starts) - 1)
+        for at, part in self.parts():
+            out[at] = np.bincount(part.rows, part.values * weights[part.columns], len(part.starts) - 1)
+        return out
 
     def only(self, columns: np.ndarray) -> SparseRows:
         """The rows with these columns (ascending), renumbered from 0."""
@@ -60,11 +79,15 @@ def fit(rows: SparseRows, labels: np.ndarray, width: int, ridge: float, steps: i
     rate = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
     parameters[-1] = np.log(rate / (1 - rate))
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
-    of = rows.rows
     for step in range(1, steps + 1):
         w = parameters[:-1]
-        error = sigmoid(np.bincount(of, rows.values * w[rows.columns], n)[:len(y)] + parameters[-1]) - y
-        slope = np.append(np.bincount(rows.columns, rows.values * error[of], width) / n + 2 * ridge * w, error.sum() / n)
+        slope = np.zeros(width + 1)
+        for at, part in rows.parts():
+            error = sigmoid(part.dot(w) + parameters[-1]) - y[at]
+            slope[:-1] += np.bincount(part.columns, part.values * error[part.rows], width)
+            slope[-1] += error.sum()
+        slope /= n
+        slope[:-1] += 2 * ridge * w
         if equal is not None and len(equal.starts) > 1:
             gap = equal.dot(w)
             slope[:-1] += equal_weight * 2 / len(gap) * np.bincount(equal.columns, equal.values * gap[equal.rows], width)

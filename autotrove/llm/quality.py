@@ -129,6 +129,34 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    pa.array(shares, pa.list_(pa.float32()))], ["print", "label", "buckets", "shares"])
 
 
+def _gathered(batches: list[pa.RecordBatch]) -> tuple[SparseRows, np.ndarray, int]:
+    """(rows, labels, how many are for the calibration) of a sample; those for the calibration, a fifth, come first.
+
+    The rows are put in the order of their prints, so nothing depends on how the
+    sample came.  ``batches`` is emptied on the way: the sample is held only once.
+    """
+    prints, labels, sizes = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (
+        [b.column("print").to_numpy() for b in batches], [b.column("label").to_numpy() for b in batches],
+        [pc.list_value_length(b.column("columns")).to_numpy() for b in batches]))
+    order = np.argsort(prints, kind="stable")
+    fold = np.arange(len(order)) % 5 == 0
+    order = np.concatenate([order[fold], order[~fold]])
+    starts = _offsets(sizes[order])
+    begins = np.zeros(len(order), np.int64)
+    begins[order] = starts[:-1]
+    columns, values = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.float32)
+    end = len(order)
+    while batches:
+        batch = batches.pop()
+        end -= batch.num_rows
+        found, shares = (pc.list_flatten(batch.column(c)).to_numpy() for c in ("columns", "shares"))
+        at = 0
+        for begin, n in zip(begins[end:end + batch.num_rows].tolist(), sizes[end:end + batch.num_rows].tolist()):
+            columns[begin:begin + n], values[begin:begin + n] = found[at:at + n], shares[at:at + n]
+            at += n
+    return SparseRows(starts, columns, values), labels[order], int(fold.sum())
+
+
 def train(sample: DataFrame) -> QualityModel:
     """Fit on a bounded sample of (text, label), label 1 being good.  Without both labels, every text is taken as good.
 
@@ -150,26 +178,19 @@ def train(sample: DataFrame) -> QualityModel:
             yield pa.record_batch([batch.column("print"), batch.column("label"), pa.ListArray.from_arrays(starts, columns[columns >= 0]),
                                    pa.ListArray.from_arrays(starts, shares)], ["print", "label", "columns", "shares"])
 
-    # Neither fit nor calibration depends on the order in which the sample came.
-    table = features.mapInArrow(without_rare, "print long, label int, columns array<int>, shares array<float>").toArrow()
-    table = table.take(pc.sort_indices(table["print"]))
-    labels = table["label"].to_numpy().astype(np.int64)
+    batches = features.mapInArrow(without_rare, "print long, label int, columns array<int>, shares array<float>").toArrow().to_batches()
+    rows, labels, held = _gathered(batches)
     if not len(labels) or labels.min() == labels.max():
         return QualityModel(np.zeros(WIDTH), 5.0)
-    starts = _offsets(pc.list_value_length(table["columns"]).to_numpy())
-    columns, values = (pc.list_flatten(table[c]).to_numpy() for c in ("columns", "shares"))
-    del table
     # Each column is scaled to its usual size, so that rare signs count as much as letters.
-    size = np.sqrt(np.bincount(columns, values ** 2, len(common)) / seen)
-    rows = SparseRows(starts, columns, (values / size[columns]).astype(np.float32))
-    fold = np.arange(len(labels)) % 5 == 0  # for the calibration; the rows are in the order of a hash
-
-    def part(mask: np.ndarray) -> SparseRows:
-        inside = mask[rows.rows]
-        return SparseRows(_offsets(np.diff(rows.starts)[mask]), rows.columns[inside], rows.values[inside])
-
-    weights, bias = fit(part(~fold), labels[~fold], len(common), RIDGE, steps=120)
-    slope, shift = calibrate(part(fold).dot(weights) + bias, labels[fold])
+    size = np.zeros(len(common))
+    for _, part in rows.parts():
+        size += np.bincount(part.columns, part.values ** 2, len(common))
+    size = np.sqrt(size / seen)
+    for _, part in rows.parts():
+        part.values /= size[part.columns]
+    weights, bias = fit(rows.between(held, len(labels)), labels[held:], len(common), RIDGE, steps=120)
+    slope, shift = calibrate(rows.between(0, held).dot(weights) + bias, labels[:held])
     full = np.zeros(WIDTH)
     full[common] = weights / size
     return QualityModel(full, bias, slope, shift)

@@ -130,7 +130,6 @@ def train(sample: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of (text, label).  Without both labels, every text gets the labels' smoothed mean."""
     features = sample.mapInArrow(_features, "print long, label int, pieces array<int>, swaps array<array<int>>")
     table = features.toArrow()
-    table = table.take(pc.sort_indices(table["print"]))  # the fit does not depend on the order of the rows
     labels = table["label"].to_numpy().astype(np.int64)
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
@@ -138,8 +137,11 @@ def train(sample: DataFrame) -> ToxicityModel:
     counts = np.zeros((2, WIDTH))
     for label, text in zip(labels, table["pieces"]):
         counts[label, text.values.to_numpy()] += 1  # the pieces of a text are distinct
-    statistic, toxic = association(counts[1], counts[0], labels.sum(), len(labels) - labels.sum())
-    chosen = np.flatnonzero((statistic >= LEAST_ASSOCIATION) & toxic)
+    n1, n0 = labels.sum(), len(labels) - labels.sum()
+    often = np.flatnonzero(counts[1] * n0 > counts[0] * n1)
+    statistic, _ = association(counts[1, often], counts[0, often], n1, n0)
+    chosen = often[statistic >= LEAST_ASSOCIATION]
+    del counts
     wanted = np.zeros(WIDTH, bool)
     wanted[chosen] = True
 
@@ -147,8 +149,14 @@ def train(sample: DataFrame) -> ToxicityModel:
         found = pieces.values.to_numpy()
         return found[wanted[found]]
 
-    rows = _rows([known(text) for text in table["pieces"]]).only(chosen)
-    changes = [known(change) for swaps in table["swaps"] for change in swaps.values]
+    # The fit does not depend on the order in which the sample came; only what is known of it is put in order.
+    order = pc.sort_indices(table["print"]).to_pylist()
+    pieces = [known(text) for text in table["pieces"]]
+    swaps = [[known(change) for change in swaps.values] for swaps in table["swaps"]]
+    del table
+    labels = labels[order]
+    rows = _rows([pieces[i] for i in order]).only(chosen)
+    changes = [change for i in order for change in swaps[i]]
     lost, gained = changes[::2], changes[1::2]
     equal = _rows([np.concatenate(gap) for gap in zip(lost, gained)])
     equal.values[:] = np.concatenate([np.repeat([1.0, -1.0], [len(a), len(b)]) for a, b in zip(lost, gained)] or [np.zeros(0)])
