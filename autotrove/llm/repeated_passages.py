@@ -38,6 +38,7 @@ ANCHOR = 16
 HOT_DOCUMENTS = 20_000  # that share an anchor, before its strings are dealt one by one
 SHARD_BYTES = 1 << 18
 CACHED_BYTES = 1 << 17  # of text at a time, so that the arrays over it stay in the processor's cache
+ANCHOR_BITS = np.uint64(12)  # of the anchor that a piece's code shows
 PIECES_KNOWN = 500_000  # around hot anchors, that a task remembers and sends once
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -58,7 +59,8 @@ def anchored_pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...
     """(anchor, code, text, first, last) of the pieces around each anchor, within the texts that end at ``ends``.
 
     ``first`` and ``last`` are the places where a piece's first and last string
-    of LENGTH bytes begin.  ``code`` is a hash of the whole piece.
+    of LENGTH bytes begin.  ``code`` is a hash of the whole piece whose upper
+    ANCHOR_BITS are the lower ones of the anchor.
     """
     if len(data) < LENGTH:
         return *np.zeros((2, 0), np.uint64), *np.zeros((3, 0), np.int64)
@@ -87,7 +89,8 @@ def anchored_pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...
     for string in (first, last):
         for offset in (0, 16, 32, LENGTH - 16):
             code = mix(code * _MIX + runs[string + offset])
-    return least[first], code, text, first, last
+    anchor = least[first]
+    return anchor, (code >> ANCHOR_BITS) | (anchor << (np.uint64(64) - ANCHOR_BITS)), text, first, last
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +100,12 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pieces_by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, code, id, others): each piece once for about 4 MB of text, with its least id and the packed other ones."""
+    """(id, others, code, anchor): each piece once for about 4 MB of text, with its least id and the packed other ones.
+
+    Most of what is shuffled are these rows.  So the anchor is cut to the 32 bits
+    above those in the code, and pieces of one document follow each other, which
+    compresses better.
+    """
     for batch in batches:
         for part in slices(batch, "text", 4 << 20):
             found = []
@@ -115,8 +123,27 @@ def _pieces_by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             others = pa.Array.from_buffers(pa.binary(), len(first), [
                 pa.array(np.diff(offsets) > 0).buffers()[1], pa.py_buffer(offsets.astype(np.int32)),
                 pa.py_buffer(ids[other].astype("<i8").tobytes())])
-            yield pa.record_batch([pa.array(anchor[first].view(np.int64)), pa.array(code[first].view(np.int64)),
-                                   pa.array(ids[first]), others], ["anchor", "code", "id", "others"])
+            anchor = (anchor[first] >> ANCHOR_BITS).astype(np.uint32).view(np.int32)
+            yield pa.record_batch([pa.array(ids[first]), others, pa.array(code[first].view(np.int64)), pa.array(anchor)],
+                                  ["id", "others", "code", "anchor"]).take(pa.array(np.argsort(ids[first], kind="stable")))
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, size, packed): the texts compressed one by one, since all of them are shuffled."""
+    codec = pa.Codec("zstd", compression_level=1)
+    for batch in batches:
+        packed = [codec.compress(t.as_buffer(), asbytes=True) for t in batch.column("text")]
+        yield pa.record_batch([batch.column("id"), pc.binary_length(batch.column("text")), pa.array(packed, pa.binary())],
+                              ["id", "size", "packed"])
+
+
+def _unpacked(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``max_bytes`` of text, with the texts in a last column ``text``."""
+    codec = pa.Codec("zstd")
+    for part in slices(batch, "size", max_bytes):
+        texts = [codec.decompress(t.as_buffer(), n, asbytes=True) if n else b""
+                 for t, n in zip(part.column("packed"), part.column("size").to_pylist())]
+        yield part.append_column("text", pa.array(texts, pa.binary()))
 
 
 def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +181,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pieces to compare, and without text the passages that repeat whole pieces of a smaller id."""
     known: dict[bytes, int] = {}
     for batch in batches:
-        for small in slices(batch.sort_by("id"), "text", CACHED_BYTES):
+        for small in _unpacked(batch.sort_by("id"), CACHED_BYTES):
             if len(known) > PIECES_KNOWN:
                 known.clear()
             data, ends = _bytes(small.column("text"))
@@ -283,7 +310,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", 8 << 20):
+        for part in _unpacked(batch, 8 << 20):
             spans, kept = [], []
             for text, repeats in zip(part.column("text"), part.column("repeats")):
                 text = text.as_buffer()
@@ -319,21 +346,24 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     named = texts.where("id IS NOT NULL")
-    pieces = named.mapInArrow(_pieces_by_task, "anchor long, code long, id long, others binary")
+    packed, unnamed = (t.mapInArrow(_packed, "id long, size int, packed binary") for t in (named, texts.where("id IS NULL")))
+    packed = packed.where("id IS NOT NULL")  # as the inner join would ask; so both joins share one shuffle of the texts
+    pieces = named.mapInArrow(_pieces_by_task, "id long, others binary, code long, anchor int")
     # One row for each piece and task's slice of text, however many documents share it.  Dealt by anchor, they serve all windows.
-    shared = pieces.repartition("anchor").selectExpr("*", "min(id) OVER (PARTITION BY anchor, code) AS first").selectExpr(
-        "code", "id", "others", "first", "sum(1 + coalesce(octet_length(others), 0) DIV 8) OVER (PARTITION BY anchor) AS n",
-        "min(code) OVER (PARTITION BY anchor) < max(code) OVER (PARTITION BY anchor) AS several").where("n > 1").select(
+    shared = pieces.repartition("anchor").selectExpr("*", f"shiftrightunsigned(code, {64 - int(ANCHOR_BITS)}) AS rest").selectExpr(
+        "*", "min(id) OVER (PARTITION BY anchor, rest, code) AS first").selectExpr(
+        "code", "id", "others", "first", "sum(1 + coalesce(octet_length(others), 0) DIV 8) OVER (PARTITION BY anchor, rest) AS n",
+        "min(code) OVER (PARTITION BY anchor, rest) < max(code) OVER (PARTITION BY anchor, rest) AS several").where("n > 1").select(
         "code", "id", "others", "first", "several", (F.col("several") & (F.col("n") > HOT_DOCUMENTS)).alias("hot"))
     code, repeat, hot = F.col("code"), F.col("repeat"), F.col("hot")
     wanted = shared.mapInArrow(_by_document, "id long, code long, repeat boolean, hot boolean").groupBy("id").agg(
         F.collect_list(F.when(repeat, code)).alias("repeats"), F.collect_list(F.when(~repeat & ~hot, code)).alias("several"),
         F.collect_list(F.when(~repeat & hot, code)).alias("hot"))
-    pieces = named.join(wanted, "id").mapInArrow(_pieces, PIECE)
+    pieces = packed.join(wanted, "id").mapInArrow(_pieces, PIECE)
     repeats = pieces.repartition("key").sortWithinPartitions("key", "id").mapInArrow(
         _repeats, "id long, print long, start long, end long")
     by_id = repeats.groupBy("id").agg(F.collect_list(F.struct("print", "start", "end")).alias("repeats"))
-    return named.join(by_id, "id", "left").unionByName(texts.where("id IS NULL"), allowMissingColumns=True).mapInArrow(
+    return packed.join(by_id, "id", "left").unionByName(unnamed, allowMissingColumns=True).mapInArrow(
         _cut, "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 
 

@@ -71,10 +71,15 @@ def label_occurrences(hashes: np.ndarray) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``max_bytes`` of text, or one longer text; bounds working memory."""
+    """Cut a batch so that each part holds about ``max_bytes`` of text, or one longer text; bounds working memory.
+
+    ``text`` may also name a column with the texts' sizes.
+    """
     if not batch.num_rows:
         return
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    sizes = batch.column(text)
+    sizes = sizes if pa.types.is_integer(sizes.type) else pc.binary_length(sizes)
+    sizes = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0

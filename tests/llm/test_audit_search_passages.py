@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from autotrove.llm import filter_audit, lexical_search, repeated_passages
@@ -160,6 +161,25 @@ def test_repeated_passages_equal_a_search_for_every_string(spark):
     assert repeated_passages.without_repeated_passages(table(spark, [])).count() == 0
 
 
+def test_texts_are_shuffled_once_and_compressed(spark):
+    packed = next(repeated_passages._packed(iter([pa.record_batch(
+        [pa.array([1, 2, 3]), pa.array([prose(1, 400).encode(), b"", b"x"], pa.binary())], ["id", "text"])])))
+    assert packed.column("packed").nbytes < 0.7 * len(prose(1, 400))
+    parts = list(repeated_passages._unpacked(packed, 100))
+    assert [t.as_py() for p in parts for t in p.column("text")] == [prose(1, 400).encode(), b"", b"x"]
+    found = repeated_passages.without_repeated_passages(table(spark, documents()))
+    found.collect()
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_rows_of_pieces_are_short_and_follow_their_document():
+    texts = [prose(i, 300).encode() for i in range(6)]
+    pieces = next(repeated_passages._pieces_by_task(iter([pa.record_batch(
+        [pa.array([5, 3, 9, 1, 7, 2]), pa.array(texts, pa.binary())], ["id", "text"])])))
+    assert pieces.column("anchor").type == pa.int32()
+    assert pieces.column("id").to_pylist() == sorted(pieces.column("id").to_pylist())
+
+
 def test_pieces_of_one_anchor_in_many_shards():
     """Shards of a few bytes find the same repeats as one shard with everything."""
     rng = random.Random(4)
