@@ -67,7 +67,8 @@ def refresh_from_raw(spark: SparkSession, raw: DataFrame, output_root: str,
 
     clean_path = version_path(root, version, CLEAN_TABLE)
     number_listings(
-        spark, clean_listing_rows(raw, rules), staging_path=f"{staging_path(root, version)}/order"
+        spark, clean_listing_rows(raw, rules), staging_path=f"{staging_path(root, version)}/order",
+        rules=rules,
     ).write.mode("errorifexists").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
 

@@ -1,10 +1,13 @@
 """Gap-free ids from the distributed sort, previous-row lookups and skewed inputs."""
 
+import dataclasses
+
 import pandas as pd
 from pyspark.sql import functions as F
 
 from autotrove.operators import cleaning
 from autotrove.operators.sequence import with_sequence_numbers
+from autotrove.rules import DEFAULT_RULES
 from rawrows import raw_frame, raw_row
 
 
@@ -35,6 +38,18 @@ def test_ids_are_gap_free_when_one_row_is_repeated_a_thousand_times(spark, tmp_p
     assert sorted(hot_ids) == list(range(1, 1001))
 
 
+def test_numbering_stages_no_segments_and_adds_them_by_the_given_rules(spark, tmp_path):
+    # A made-up listing with a mileage of 90,000 km.
+    row = raw_row(dateCreated="2016-03-01 00:00:00", lastSeen="2016-03-02 00:00:00", yearOfRegistration="2010",
+                  price="5000", powerPS="100", kilometer="90000")
+    rules = dataclasses.replace(DEFAULT_RULES, reference_year=2020, high_mileage_km=80_000)
+    clean = cleaning.clean_listings(spark, raw_frame(spark, [row]), rules, staging_path=str(tmp_path / "s"))
+    staged = set(spark.read.parquet(str(tmp_path / "s")).columns)
+    assert staged.isdisjoint(set(cleaning.UNNUMBERED_COLUMNS) - set(cleaning.ID_ORDER))
+    assert clean.columns == ["listing_id", *cleaning.UNNUMBERED_COLUMNS]
+    assert clean.select("vehicle_age", "inventory_risk_segment").collect() == [(10, "High Mileage Risk")]
+
+
 def test_sessions_of_a_busy_ad(spark):
     import datetime as dt
 
