@@ -69,7 +69,7 @@ def merge_delivery(spark: SparkSession, output_root: str, delivery_raw: DataFram
 
     start = clean.agg(F.coalesce(F.max("listing_id"), F.lit(0))).first()[0]
     fresh = number_listings(spark, clean_listing_rows(delivery_raw, rules),
-                            staging_path=f"{staging}/order")
+                            staging_path=f"{staging}/order", rules=rules)
     fresh_path = f"{staging}/fresh"
     fresh.withColumn("listing_id", F.col("listing_id") + F.lit(start)).write.parquet(fresh_path)
     fresh = spark.read.parquet(fresh_path)
@@ -81,19 +81,17 @@ def merge_delivery(spark: SparkSession, output_root: str, delivery_raw: DataFram
 
     merged_clean = clean.unionByName(fresh)
     affected_rows = merged_clean.join(touched, keys, "left_semi")
-    new_peers = peer_price_percentiles(affected_rows, rules)
     kept_peers = peers.join(touched, keys, "left_anti")
-    merged_peers = kept_peers.unionByName(new_peers)
-
-    affected_opps = procurement_opportunity_list(affected_rows, new_peers, rules)
-    fresh_untouched = fresh.join(touched, keys, "left_anti")
-    fresh_opps = procurement_opportunity_list(fresh_untouched, peers, rules)
-    kept_opps = opps.join(touched, keys, "left_anti")
-    merged_opps = kept_opps.unionByName(affected_opps.select(*OPPORTUNITY_COLUMNS)).unionByName(
-        fresh_opps.select(*OPPORTUNITY_COLUMNS))
-
+    merged_peers = kept_peers.unionByName(peer_price_percentiles(affected_rows, rules))
     merged_clean.write.parquet(version_path(root, version, CLEAN_TABLE))
     merged_peers.write.parquet(version_path(root, version, PEERS_TABLE))
+
+    # The stored benchmarks are joined, so that laying out the list does not compute the quartiles again.
+    peers = spark.read.parquet(version_path(root, version, PEERS_TABLE))
+    changed_rows = affected_rows.unionByName(fresh.join(touched, keys, "left_anti"))
+    changed_opps = procurement_opportunity_list(changed_rows, peers, rules, peer_rows=peers.count())
+    kept_opps = opps.join(touched, keys, "left_anti")
+    merged_opps = kept_opps.unionByName(changed_opps.select(*OPPORTUNITY_COLUMNS))
     laid_out = clustered_layout(merged_opps, ["underpriced_flag"], [*keys, "listing_id"])
     laid_out.write.partitionBy("underpriced_flag").parquet(version_path(root, version, OPPORTUNITIES_TABLE))
 

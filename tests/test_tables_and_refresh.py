@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from autotrove.operators.quality import DuplicateKeyError, require_unique, unique_key_check
+from autotrove.plans import incremental
 from autotrove.plans.incremental import merge_delivery
 from autotrove.plans.refresh import (
     CLEAN_TABLE,
@@ -102,6 +103,20 @@ def test_merging_a_delivery_twice_equals_merging_it_once(spark, odd_dir, sf001,
     assert os.listdir(os.path.join(out_dir, "staging")) == []
 
 
+def test_merge_lays_out_the_list_from_stored_quartiles(spark, odd_dir, sf001, out_dir, monkeypatch):
+    refresh_listing_tables(spark, os.path.join(odd_dir, "car_listings.parquet"), out_dir)
+    delivery = read_raw_listings(spark, os.path.join(sf001, "car_listings.parquet")).where("brand = 'opel'")
+    plans = []
+
+    def layout(df, *keys):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return tables.clustered_layout(df, *keys)
+
+    monkeypatch.setattr(incremental, "clustered_layout", layout)
+    merge_delivery(spark, out_dir, delivery, "opel")
+    assert len(plans) == 1 and "percentile(" not in plans[0]
+
+
 def test_last_commit_is_current_and_a_stale_base_is_refused(spark, out_dir):
     started_first, started_later = tables.new_version(), tables.new_version()
     tables.commit_version(spark, out_dir, started_later)
